@@ -3,28 +3,23 @@
 Each job changes its table in one atomic step and gives the same table when run twice.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
-from tillroll.functions.clock import month_start
 from tillroll.functions.money import with_double_amounts
 from tillroll.functions.text import strip
 from tillroll.operators.cleaning import clean_lines
-from tillroll.operators.extracts import sold_between
 from tillroll.plans.joins import join_groups
-from tillroll.schema import FEED_SCHEMA, LINE_COLUMNS, RAW_COLUMNS, require_columns
+from tillroll.schema import FEED_SCHEMA, RAW_COLUMNS, SALE_DATE, require_columns
 from tillroll.sources.line_table import PARTITION_COLUMNS, LineTable
 from tillroll.sources.stored_table import StoredTable
 from tillroll.workspace import materialize
 
 UNNUMBERED = "_unnumbered"
 
-# A delivery that touches more months than this is compared with the whole table.
-MAX_DATE_FILTERS = 120
+# A delivery that touches more days than this is compared with the whole table.
+MAX_FILTER_DAYS = 1_000
 
 _MONTH = list(PARTITION_COLUMNS)
 _COVERED_VERSION = "line_table_version"
@@ -39,7 +34,7 @@ def append_new_lines(delivery: DataFrame, table_path: str) -> DataFrame:
     table = LineTable(delivery.sparkSession, table_path)
     lines = materialize(clean_lines(delivery))
     if table.exists:
-        nearby = table.lines().where(_on_the_days_of(lines)).select(*RAW_COLUMNS)
+        nearby = table.lines(SALE_DATE).where(_on_the_days_of(lines)).select(*RAW_COLUMNS)
         # In this direction a small delivery is broadcast, and the table is never shuffled.
         known = join_groups(nearby, lines.select(*RAW_COLUMNS), RAW_COLUMNS, "left_semi").distinct()
         lines = materialize(join_groups(lines, known, RAW_COLUMNS, "left_anti"))
@@ -49,14 +44,10 @@ def append_new_lines(delivery: DataFrame, table_path: str) -> DataFrame:
 
 
 def _on_the_days_of(lines: DataFrame) -> Column:
-    """A filter that passes, of each month, the span of days on which ``lines`` were sold."""
-    time = F.col("invoice_date")
-    day = time.cast("date").cast("string")
-    spans = lines.groupBy(month_start(time)).agg(F.min(day), F.max(day)).take(MAX_DATE_FILTERS + 1)
-    if len(spans) > MAX_DATE_FILTERS:
-        return F.lit(True)
-    filters = (sold_between(first, last) for _, first, last in spans)
-    return reduce(operator.or_, filters, F.lit(False))
+    """A filter for the stored lines of the days on which ``lines`` were sold."""
+    days = lines.select(F.col("invoice_date").cast("date")).distinct().limit(MAX_FILTER_DAYS + 1)
+    listed = [day for (day,) in days.collect()]
+    return F.col(SALE_DATE).isin(listed) if len(listed) <= MAX_FILTER_DAYS else F.lit(True)
 
 
 def upsert_resent_invoices(feed: DataFrame, table_path: str) -> DataFrame:
@@ -77,22 +68,19 @@ def upsert_resent_invoices(feed: DataFrame, table_path: str) -> DataFrame:
     sending = ["invoice_no", "sent_at"]
     numbered = messages.withColumn("number", number).where(F.col("number").isNotNull())
     latest = numbered.groupBy("number").agg(F.max("sent_at")).toDF(*sending)
-    applied = table.read().where(F.col("sent_at").isNotNull()) if table.exists else None
-    due = materialize(latest if applied is None else _not_superseded(latest, applied))
+    due = materialize(_not_superseded(latest, table) if table.exists else latest)
 
     chosen = numbered.join(due.toDF("number", "sent_at"), ["number", "sent_at"], "left_semi")
-    lines = clean_lines(chosen).join(due, "invoice_no").select(*LINE_COLUMNS, "sent_at")
-    if applied is not None:
-        first_parts = table.lines("sent_at").join(due, sending, "left_semi")
+    lines = clean_lines(chosen)
+    if table.exists:
+        first_parts = table.lines("sent_at").join(due, sending, "left_semi").drop("sent_at")
         lines = lines.unionByName(first_parts).distinct()
-    lines = materialize(lines)
-
-    voided = due.join(lines.select("invoice_no").distinct(), "invoice_no", "left_anti")
-    table.upsert(lines.unionByName(voided, allowMissingColumns=True), key=["invoice_no"])
+    table.replace_invoices(due, materialize(lines))
     return table.lines("sent_at")
 
 
-def _not_superseded(sendings: DataFrame, applied: DataFrame) -> DataFrame:
+def _not_superseded(sendings: DataFrame, table: LineTable) -> DataFrame:
+    applied = table.read().where(F.col("sent_at").isNotNull())
     in_force = applied.groupBy("invoice_no").agg(F.max("sent_at").alias("in_force"))
     return (
         sendings.join(in_force, "invoice_no", "left")

@@ -85,7 +85,7 @@ def run_analysis_report(spark: SparkSession, table_path: str, report_folder: str
     Sixteen of them share one scan, which condenses the lines to about one row per invoice.
     Returns the ``row_count`` and ``column_count`` of each saved result.
     """
-    lines = read_lines(spark, table_path)
+    lines = read_lines(spark, table_path, with_sale_date=True)
     invoices = materialize(condense(lines, *INVOICE_COLUMNS))
     questions = _applied(LINE_QUESTIONS, lines) | _applied(INVOICE_QUESTIONS, invoices)
     sizes = [

@@ -1,7 +1,6 @@
 """Customer groups learned from recency, frequency and spend, as an alternative to fixed rules."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +10,30 @@ from tillroll.models.regression import log_amount
 from tillroll.operators.segments import RFM_MEASURES, customer_rfm
 from tillroll.workspace import materialize
 
+# A measure that varies less than this is constant but for rounding noise.
+MIN_SPREAD = 1e-12
+
 
 def cluster_customers(lines: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
     """Give every customer a ``cluster_no`` by k-means on their standardised, logged RFM measures.
 
-    Customers with equal measures are fitted as one weighted point, so a crowd of one-time buyers
+    Customers at the same point are fitted as one weighted point, so a crowd of one-time buyers
     can't take up all the starting centres.
     """
-    customers = materialize(customer_rfm(lines).transform(with_double_amounts))
-    if customers.isEmpty():
+    customers = customer_rfm(lines).transform(with_double_amounts)
+    logged = {f"logged_{name}": log_amount(F.col(name)) for name in RFM_MEASURES}
+    placed = customers.withColumns(logged)
+    moments = placed.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in logged)).first()
+    if not any(spread and spread > MIN_SPREAD for _, spread in moments):
         return customers.withColumn("cluster_no", F.lit(0))
 
-    logged = F.array(*(log_amount(F.col(name)) for name in RFM_MEASURES))
-    points = customers.withColumn("logged", array_to_vector(logged))
-    scaler = StandardScaler(inputCol="logged", outputCol="features", withMean=True).fit(points)
-    distinct_points = materialize(customers.groupBy(*RFM_MEASURES).agg(F.count("*").alias("weight")))
+    standardised = [
+        (F.col(name) - mean) / spread if spread > MIN_SPREAD else F.lit(0.0)
+        for name, (mean, spread) in zip(logged, moments)
+    ]
+    features = array_to_vector(F.array(*standardised))
+    points = materialize(placed.groupBy(*logged).agg(F.count("*").alias("weight")))
     model = KMeans(
         k=clusters, seed=seed, maxIter=50, tol=0.01, weightCol="weight", predictionCol="cluster_no"
-    ).fit(scaler.transform(distinct_points.withColumn("logged", array_to_vector(logged))))
-    return model.transform(scaler.transform(points)).select(*customers.columns, "cluster_no")
+    ).fit(points.withColumn("features", features))
+    return model.transform(placed.withColumn("features", features)).drop("features", *logged)

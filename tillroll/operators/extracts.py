@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.plans.ranking import first_rows
+from tillroll.schema import SALE_DATE
 
 DEFAULT_VIEW = "sales_lines"
 
@@ -20,7 +21,7 @@ def _wall_clock(moment: str | date | datetime) -> Column:
 
 def preview(lines: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` lines, with all their columns."""
-    return lines.limit(n)
+    return lines.drop(SALE_DATE).limit(n)
 
 
 def country_lines(lines: DataFrame, country: str = "Germany", n: int | None = 50) -> DataFrame:
@@ -61,8 +62,11 @@ def lines_between(
     end: str | date | datetime = "2011-12-31",
 ) -> DataFrame:
     """The lines of a closed time range, oldest first. A bare date is the start of that day."""
+    first, last = _wall_clock(start), _wall_clock(end)
+    if SALE_DATE in lines.columns:
+        lines = lines.where(F.col(SALE_DATE).between(first.cast("date"), last.cast("date")))
     return (
-        lines.where(F.col("invoice_date").between(_wall_clock(start), _wall_clock(end)))
+        lines.where(F.col("invoice_date").between(first, last))
         .select("invoice_no", "invoice_date", "customer_id", "total_line_value")
         .orderBy("invoice_date")
     )
@@ -73,19 +77,13 @@ def weekday_customers(lines: DataFrame, day: str = "Friday") -> DataFrame:
     return lines.where(F.col("day_of_week") == day).select("customer_id", "country").distinct()
 
 
-def sold_between(first_day: str | date, last_day: str | date) -> Column:
-    """Whether a line was sold in that span of whole days, in a form that Parquet can skip by."""
-    time = F.col("invoice_date")
-    end = _wall_clock(last_day) + F.expr("INTERVAL 1 DAY")
-    return (time >= _wall_clock(first_day)) & (time < end)
-
-
 def look_up(lines: DataFrame, column: str, value: str | None) -> DataFrame:
     """The lines with exactly ``value`` in ``column``; for ``invoice_date``, those of that day."""
     if value is None:
         return lines.limit(0)
     if column == "invoice_date":
-        return lines.where(sold_between(value, value))
+        day = F.col(SALE_DATE if SALE_DATE in lines.columns else column).cast("date")
+        return lines.where(day == F.lit(value).cast("date"))
     return lines.where(F.col(column) == value)
 
 

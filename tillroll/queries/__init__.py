@@ -6,3 +6,41 @@ parameters. Queries that write do so in a new folder under ``spark.checkpoint.di
 Where SQL can state a result, a ``*_SQL`` constant follows the query. It is written for DuckDB, over
 views named like the tables, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+# The modules whose public functions are queries, in the order in which data passes through them.
+TOPICS = (
+    "deliveries",
+    "cleaning",
+    "quality",
+    "storage",
+    "extracts",
+    "markets",
+    "customers",
+    "baskets",
+    "trends",
+    "products",
+    "segments",
+    "dashboards",
+    "reports",
+    "models",
+    "streams",
+)
+
+
+def catalogue() -> dict[str, Query]:
+    """All queries by name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -57,6 +57,10 @@ OPTIONAL_COLUMNS = ("invoice_no", "stock_code", "description", "country")
 # The columns by which people look up stored lines.
 LOOKUP_COLUMNS = ("customer_id", "invoice_no", "invoice_date", "stock_code", "country")
 
+# An extra column of the analysis table: the date of the sale. Spark skips Parquet data by dates,
+# but not by times without a zone.
+SALE_DATE = "sale_date"
+
 # What each column is called in the header of a workbook or CSV file.
 FILE_HEADERS = {
     "invoice_no": "InvoiceNo",

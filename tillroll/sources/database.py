@@ -1,6 +1,7 @@
 """Relational databases, reached through JDBC."""
 
 import logging
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -24,6 +25,9 @@ LOAD_ATTEMPTS = 2
 # The widest text that common databases index whole.
 INDEXABLE_WIDTH = 255
 
+# The databases whose floating-point types hold NaN and infinities.
+_STORES_NON_FINITE = ("postgresql", "h2")
+
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 
 
@@ -127,10 +131,12 @@ def replace_table(
 
     Each task inserts in one transaction, so a task that dies adds nothing. One that dies right
     after committing adds its rows twice when Spark reruns it; the count shows that, and the load
-    is repeated.
+    is repeated. Where the database has no way to store NaN and infinities, they become null.
     """
     spark = rows.sparkSession
     check_connection(spark, database)
+    if database.vendor not in _STORES_NON_FINITE:
+        rows = _only_finite(rows)
     expected, column_types = _count_and_column_types(rows, database, indexed)
     writer = rows.write.format("jdbc").options(
         **database.options(),
@@ -189,6 +195,11 @@ def _read(spark: SparkSession, database: Database, source: str, **options: str |
     return reader.options(**database.options(), dbtable=source, **options).load()
 
 
+def _only_finite(rows: DataFrame) -> DataFrame:
+    doubles = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles})
+
+
 def _count_and_column_types(
     rows: DataFrame, database: Database, indexed: Sequence[str]
 ) -> tuple[int, str]:

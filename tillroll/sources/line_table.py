@@ -1,9 +1,9 @@
 """The analysis table: clean lines, laid out so that lookups skip most of the files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schema import LINE_COLUMNS, require_columns
+from tillroll.schema import LINE_COLUMNS, SALE_DATE, require_columns
 from tillroll.sources import folders
 from tillroll.sources.stored_table import StoredTable
 
@@ -20,24 +20,29 @@ _PARQUET_OPTIONS = {
 class LineTable(StoredTable):
     """A stored table of clean lines.
 
-    Besides the 15 columns, each row has the ``sent_at`` of the sending that put it there, if one
-    did. A voided invoice leaves a marker with only its number and ``sent_at``, so that an older
-    sending that arrives late can't bring it back.
+    Besides the 15 columns, each row has its ``sale_date``, and the ``sent_at`` of the sending that
+    put it there, if one did. A voided invoice leaves a marker with only its number and ``sent_at``,
+    so that an older sending that arrives late can't bring it back.
     """
 
     def lines(self, *extra_columns: str) -> DataFrame:
         """The stored lines, without the markers of voided invoices."""
-        return self.read().where(F.col("invoice_year").isNotNull()).select(
-            *LINE_COLUMNS, *extra_columns
-        )
+        is_line = F.col("invoice_year").isNotNull()
+        return self.read().where(is_line).select(*LINE_COLUMNS, *extra_columns)
 
     def replace_lines(self, lines: DataFrame) -> None:
         """Make ``lines`` the whole table."""
-        self.replace(_unsent(lines))
+        self.replace(_as_stored(lines, sent_at=F.lit(None)))
 
     def append_lines(self, lines: DataFrame, marks: dict[str, int] | None = None) -> None:
         """Add ``lines`` as they are."""
-        self.append(_unsent(lines), marks)
+        self.append(_as_stored(lines, sent_at=F.lit(None)), marks)
+
+    def replace_invoices(self, sendings: DataFrame, lines: DataFrame) -> None:
+        """Give each invoice in ``sendings`` (``invoice_no, sent_at``) just its ``lines``, if any."""
+        voided = sendings.join(lines.select("invoice_no").distinct(), "invoice_no", "left_anti")
+        rows = lines.join(sendings, "invoice_no").unionByName(voided, allowMissingColumns=True)
+        self.upsert(_as_stored(rows, sent_at=F.col("sent_at")), key=["invoice_no"])
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Give each lookup column something to skip by, in place of an index.
@@ -49,8 +54,7 @@ class LineTable(StoredTable):
         The last range key is the input partition, which lets a mass of equal lines split. Unlike
         a random salt, it is the same when a task runs again.
         """
-        day = F.col("invoice_date").cast("date")
-        ranges = [*PARTITION_COLUMNS, day, "country", "customer_id", "stock_code", "_origin"]
+        ranges = [*PARTITION_COLUMNS, SALE_DATE, "country", "customer_id", "stock_code", "_origin"]
         (
             rows.withColumn("_origin", F.spark_partition_id())
             .repartitionByRange(*ranges)
@@ -62,14 +66,21 @@ class LineTable(StoredTable):
         )
 
 
-def _unsent(lines: DataFrame) -> DataFrame:
-    require_columns(lines, LINE_COLUMNS, "the lines to store")
-    return lines.select(*LINE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("sent_at"))
+def _as_stored(lines: DataFrame, sent_at: Column) -> DataFrame:
+    return require_columns(lines, LINE_COLUMNS, "the lines to store").select(
+        *LINE_COLUMNS,
+        F.col("invoice_date").cast("date").alias(SALE_DATE),
+        sent_at.cast("timestamp_ntz").alias("sent_at"),
+    )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The clean lines at ``path``, which holds a ``LineTable`` or plain Parquet."""
+def read_lines(spark: SparkSession, path: str, *, with_sale_date: bool = False) -> DataFrame:
+    """The clean lines at ``path``, which holds a ``LineTable`` or plain Parquet.
+
+    ``with_sale_date`` adds that column where it is stored, for filters on time to skip by.
+    """
     folders.require_input(spark, path, "table of clean lines")
     if folders.exists(spark, f"{path}/rows"):
-        return LineTable(spark, path).lines()
+        table = LineTable(spark, path)
+        return table.lines(SALE_DATE) if with_sale_date else table.lines()
     return require_columns(spark.read.parquet(path), LINE_COLUMNS, path).select(*LINE_COLUMNS)
