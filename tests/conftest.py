@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.conf.set(SHARED_FOLDER_SETTING, str(scratch / "shared"))
+        session.sparkContext.setCheckpointDir(str(scratch / "shared"))
     return session
 
 

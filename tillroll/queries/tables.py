@@ -41,14 +41,12 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines, spread out if the table is too small to occupy the cores by itself.
-
-    Cleaning leaves the two spreading columns alone, so deduplication needs no second shuffle.
-    """
-    raw = raw_lines(spark, data_dir)
-    if folders.size_of(spark, path_of(data_dir, "raw_lines")) > ONE_TASK_BYTES:
-        return raw
-    return raw.repartition(spark.sparkContext.defaultParallelism, "quantity", "unit_price")
+    """The raw lines, dealt out evenly if the table is too small to occupy the cores by itself."""
+    raw, cores = raw_lines(spark, data_dir), spark.sparkContext.defaultParallelism
+    is_small = folders.size_of(spark, path_of(data_dir, "raw_lines")) <= ONE_TASK_BYTES
+    if is_small and len(raw.inputFiles()) < cores:
+        return raw.repartition(cores, F.col("_metadata.row_index"))
+    return raw
 
 
 def posted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
