@@ -34,10 +34,10 @@ def write_files(folder: Path, files: dict[str, bytes | str]) -> str:
     return str(folder)
 
 
-def archive(members: Iterable[tuple[str, bytes | str]]) -> bytes:
-    """An uncompressed ZIP file. Member names may repeat."""
+def archive(members: Iterable[tuple[str, bytes | str]], method: int = zipfile.ZIP_STORED) -> bytes:
+    """A ZIP file, by default uncompressed. Member names may repeat."""
     buffer = io.BytesIO()
-    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w") as target:
+    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w", method) as target:
         for name, content in members:
             target.writestr(name, content)
     return buffer.getvalue()
@@ -115,7 +115,8 @@ def plain_workbook_rows(content: bytes) -> Iterator[tuple]:
         stored = re.search(r"<v>(.*?)</v>", xml)
         if stored and not xml.startswith(' t="s"'):
             return float(stored[1])
-        runs = re.findall(r"(?s)<t(?: [^>]*)?>(.*?)</t>", strings[int(stored[1])] if stored else xml)
+        item = strings[int(stored[1])] if stored else xml
+        runs = re.findall(r"(?s)<t(?: [^>]*)?>(.*?)</t>", item)
         return unescape("".join(runs)) or None
 
     def typed(header: str, cell: str | float | None) -> str | float | None:

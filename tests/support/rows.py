@@ -102,6 +102,7 @@ HAND_LINES = [
 ]
 
 _NAMES = ["Mug", 'Frame 7", Oak', "Two\nLines", "Cr\r\nLf", "A5\\A6", "NA", "", " Pad ", "🎁" * 45]
+_RAW_PRICES = [None, NAN, 0.0, -1.0, 0.001, 0.125, 1.015, 2.5, 2.5, 9.99, 1e30]
 _COUNTRIES = [UK] * 8 + ["Germany"] * 3 + ["GERMANY", "Åland", "\uff21", "🏳", "", None]
 
 
@@ -125,7 +126,9 @@ def odd_lines(count: int = 900, seed: int = 1) -> list[dict]:
             quantity=pick.choice([0, 1, 1, 2, 7, 60, -3, 2**31 - 1]),
             invoice_date=_odd_time(pick),
             unit_price=pick.choice([0.001, 0.125, 1.015, 2.5, 1e7, -1.0, NAN, float("inf")]),
-            customer_id=pick.choice(["70000", f"{pick.randrange(25):05d}", str(pick.randrange(300))]),
+            customer_id=pick.choice(
+                ["70000", f"{pick.randrange(25):05d}", str(pick.randrange(300))]
+            ),
             country=pick.choice(_COUNTRIES),
         )
         if pick.random() < 0.02:
@@ -145,7 +148,7 @@ def odd_raw_lines(count: int = 900, seed: int = 2) -> list[dict]:
             description=pick.choice([*_NAMES, None, "BAKER'S x-large 3d", "茶TEA ЗИМА"]),
             quantity=pick.choice([None, 0, -2, 1, 1, 1, 3, 3, 12, 2**31 - 1, -(2**31)]),
             invoice_date=pick.choice(bad_times) if pick.random() < 0.1 else _odd_time(pick),
-            unit_price=pick.choice([None, NAN, 0.0, -1.0, 0.001, 0.125, 1.015, 2.5, 2.5, 9.99, 1e30]),
+            unit_price=pick.choice(_RAW_PRICES),
             customer_id=pick.choice([None, "", "7", "-7", "00007", "\u30007", "123456", "staff"]),
             country=pick.choice([*_COUNTRIES, " Germany"]),
         )

@@ -34,7 +34,8 @@ def test_pairs_are_exact_however_baskets_are_cut(spark, as_on_a_cluster, min_bas
 def test_giant_baskets_count_without_being_expanded(spark):
     """Four baskets with 60,000 codes each have 7 billion pairs; one small basket adds a fifth."""
     codes = spark.range(60_000).select(
-        F.format_string("S%05d", "id").alias("stock_code"), (F.col("id") / 2).cast("int").alias("two")
+        F.format_string("S%05d", "id").alias("stock_code"),
+        (F.col("id") / 2).cast("int").alias("two"),
     )
     invoices = F.array(*map(F.lit, "ABCD"), F.col("two").cast("string"))
     pairs = affinity.product_pair_affinity(codes.withColumn("invoice_no", F.explode(invoices)))

@@ -93,7 +93,8 @@ def test_a_customer_competes_once_per_country_but_charts_as_one(lines):
         ("00123", "Germany", 70.0),
         ("20000", UK, 1.01),
     ]
-    assert rows(charts.customer_leaderboard(lines, 2)) == [(1, "123456", 505.0), (2, "00123", 570.0)]
+    leaders = charts.customer_leaderboard(lines, 2)
+    assert rows(leaders) == [(1, "123456", 505.0), (2, "00123", 570.0)]
 
 
 def test_product_labels_are_cut_after_grouping(lines):
@@ -123,7 +124,8 @@ def test_an_invoice_with_two_times_is_one_basket_or_two(lines):
 
 
 def test_basket_value_rounds_to_even_and_units_round_up(spark):
-    eight = [line("0.00", invoice_no=str(number), quantity=0) for number in range(7)] + [line("1.00")]
+    free = [line("0.00", invoice_no=str(number), quantity=0) for number in range(7)]
+    eight = [*free, line("1.00")]
     summary = baskets.basket_summary(line_frame(spark, eight))
     assert rows(summary, "mean_basket_value", "mean_basket_units") == [(0.12, 0.13)]
 

@@ -56,7 +56,8 @@ def test_times_may_be_typed_already_or_in_another_format(spark):
         "invoice_date", F.col("invoice_date").cast("timestamp_ntz")
     )
     day_first = raw_frame(spark, [raw(invoice_date="27.03.2011 01:30"), raw()])
-    for cleaned in (cleaning.clean_lines(typed), cleaning.clean_lines(day_first, "dd.MM.yyyy HH:mm")):
+    for given, time_format in [(typed, None), (day_first, "dd.MM.yyyy HH:mm")]:
+        cleaned = cleaning.clean_lines(given, time_format)
         assert rows(cleaned, "invoice_date", "invoice_hour") == [(datetime(2011, 3, 27, 1, 30), 1)]
 
 

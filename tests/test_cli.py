@@ -90,6 +90,10 @@ def test_tasks_run_where_the_library_is_not_installed(tmp_path):
     )
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     finished = subprocess.run(
-        [sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, timeout=300
+        [sys.executable, "-c", script],
+        cwd=tmp_path,
+        env=environment,
+        capture_output=True,
+        timeout=300,
     )
     assert finished.stdout.split()[-1:] == [b"16"], finished.stderr[-2_000:]

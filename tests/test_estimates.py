@@ -28,7 +28,8 @@ def test_distinct_counts(spark, data_dir):
         """,
         data_dir,
     )
-    estimates = {row[:3]: row[3:] for row in rows(dashboards.approx_distinct_counts(spark, data_dir))}
+    result = dashboards.approx_distinct_counts(spark, data_dir)
+    estimates = {row[:3]: row[3:] for row in rows(result)}
     assert len(estimates) == exact.num_rows
     for row in rows(exact):
         assert estimates[row[:3]] == pytest.approx(row[3:], rel=0.04)
@@ -46,7 +47,8 @@ def test_quantiles(spark, data_dir):
         """,
         data_dir,
     )
-    estimates = {row[:2]: row[2:] for row in rows(dashboards.approx_value_quantiles(spark, data_dir))}
+    result = dashboards.approx_value_quantiles(spark, data_dir)
+    estimates = {row[:2]: row[2:] for row in rows(result)}
     assert len(estimates) == exact.num_rows
     for country, kind, values in rows(exact):
         count, *quantiles = estimates[country, kind]

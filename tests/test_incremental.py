@@ -84,7 +84,7 @@ def test_a_late_older_sending_does_not_revive_a_voided_invoice(spark, store):
     assert rows(result, "invoice_no") == [("other",)]
 
 
-def test_summary_after_batches_a_stop_and_a_repeat(spark, store, data_dir, tmp_path, stop_at_commit):
+def test_summary_after_stops_and_a_repeat(spark, store, data_dir, tmp_path, stop_at_commit):
     table, summary = store(POSTED), str(tmp_path / "summary")
     incremental.refresh_monthly_summary(spark, table, summary)
     for half in HALVES:

@@ -64,7 +64,8 @@ def test_the_report_saves_what_each_question_answers_alone(spark, tmp_path):
     listed = {name: size for name, *size in rows(sizes)}
     assert len(listed) == 25
     for name, question in questions.items():
-        saved, alone = spark.read.parquet(str(tmp_path / "report" / name)), question(lines).toArrow()
+        saved = spark.read.parquet(str(tmp_path / "report" / name))
+        alone = question(lines).toArrow()
         assert listed[name] == [alone.num_rows, alone.num_columns]
         if name != "preview_lines":
             assert_same_rows(rows(saved), rows(alone))

@@ -56,7 +56,7 @@ def test_spend_beats_the_previous_period_and_any_constant(spark, sample_dir, sal
     result = models.predict_customer_spend(spark, sample_dir).toPandas().set_index("customer_id")
     for column, days in {"previous_spend": (-90, 0), "actual_spend": (0, 90)}.items():
         spent = in_days(sales, CUSTOMER_CUTOFF, *days).groupby("customer_id").total_line_value.sum()
-        assert result[column].to_dict() == {name: float(spent.get(name, 0)) for name in result.index}
+        assert result[column].tolist() == [float(spent.get(name, 0)) for name in result.index]
 
     error = log_error(result.predicted_spend, result.actual_spend)
     assert error < log_error(result.previous_spend, result.actual_spend)
@@ -176,7 +176,8 @@ def test_slipped_digits_are_flagged_and_little_else(spark, sample_dir, sales):
 def test_a_basket_is_judged_by_its_own_customer(spark):
     def order(customer: str, number: int, quantity: int) -> dict:
         value = Decimal("2.50") * quantity
-        return line(value, customer_id=customer, invoice_no=f"{customer}{number}", quantity=quantity)
+        invoice = f"{customer}{number}"
+        return line(value, customer_id=customer, invoice_no=invoice, quantity=quantity)
 
     sold = [order("shop", number, 10 + number % 5) for number in range(200)]
     sold += [order("chain", number, 1_000 + number) for number in range(20)]

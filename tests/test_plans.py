@@ -60,7 +60,8 @@ def test_top_groups_keep_all_their_rows_and_break_ties_by_key(spark):
 def test_groups_join_on_null(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "key string, x int")
     right = spark.createDataFrame([(None, 9)], "key string, y int")
-    assert_same_rows(rows(join_groups(left, right, ["key"], "left")), [(None, 1, 9), ("a", 2, None)])
+    joined = join_groups(left, right, ["key"], "left")
+    assert_same_rows(rows(joined), [(None, 1, 9), ("a", 2, None)])
 
 
 def test_latest_event_is_found_within_and_across_days(spark):
@@ -90,7 +91,8 @@ def test_latest_event_is_found_within_and_across_days(spark):
 
 def test_components_of_a_long_chain_and_a_hub_take_few_passes(spark, monkeypatch):
     chain = random.Random(3).sample(range(1_000, 2_000), 300)
-    links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(10, 90)), (5, 5), (7, 6), (6, 7)]
+    hub = [(99, leaf) for leaf in range(10, 90)]
+    links = [*zip(chain, chain[1:]), *hub, (5, 5), (7, 6), (6, 7)]
     passes = []
     write_down = components.materialize
     monkeypatch.setattr(components, "materialize", lambda f: passes.append(f) or write_down(f))

@@ -1,5 +1,6 @@
 """Reading workbooks. The damaged files are made up for the tests."""
 
+import zipfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -39,6 +40,7 @@ def test_text_cells(spark, tmp_path, shared):
         (12345.0, "12345"),
         (1e15, "1000000000000000"),
         (12.5, "12.5"),
+        (0.0005, "0.0005"),
         (12345678.25, "12345678.25"),
         (CellXml(f't="inlineStr"><is>{runs}</is>'), "RED MUG"),
         (CellXml('t="str"><f>A1</f><v>worked out</v>'), "worked out"),
@@ -85,12 +87,15 @@ def test_unreadable_workbooks_are_listed_and_give_no_lines(spark, tmp_path):
         "text.xlsx": b"Try again later",
         "cut.xlsx": sound[:-30],
         "checksum.xlsx": sound.replace(b"MUG", b"JUG"),
+        "bzip2.xlsx": archive([("xl/workbook.xml", "x")], zipfile.ZIP_BZIP2).replace(b"BZ", b"XX"),
+        "far_row.xlsx": workbook([HEADER], ending='<row r="99999999999"/></sheetData></worksheet>'),
         "no_book.xlsx": archive([("notes.txt", "hello")]),
         "no_header.xlsx": workbook([]),
         "no_country.xlsx": workbook([HEADER[:-1], list(raw().values())]),
         "breaks_off.xlsx": workbook([HEADER] + [list(raw().values())] * 500, ending="<row><c"),
     }
-    read = read_workbooks(spark, write_files(tmp_path, damaged | {"sound.xlsx": sound, "x.txt": ""}))
+    folder = write_files(tmp_path, damaged | {"sound.xlsx": sound, "x.txt": ""})
+    read = read_workbooks(spark, folder)
     assert [Path(file).name for (file,) in rows(read.lines, "file")] == ["sound.xlsx"]
     problems = {Path(file).name: problem for file, problem in rows(read.unreadable)}
     assert set(problems) == set(damaged) and "Country" in problems["no_country.xlsx"]

@@ -1,5 +1,7 @@
 """Text normalisation. Spark's ``trim``, ``lpad`` and ``initcap`` each fall short on their own."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Cased letters and spaces, up to and including the first character that is neither.
-_WORD_RUN = r"(?s)[A-Za-z \p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]*+.?"
+# Cased letters and spaces, up to and including the first character that is neither. Java tests
+# characters that are listed one by one much faster than properties, so those are tried first.
+_PLAIN = f"{string.ascii_letters} "
+_WORD_RUN = rf"(?s)(?=.)[{_PLAIN}]*[{_PLAIN}\p{{IsLowercase}}\p{{IsUppercase}}\p{{IsTitlecase}}]*.?"
 
 
 def strip(text: Column) -> Column:

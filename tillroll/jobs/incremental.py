@@ -11,7 +11,7 @@ from tillroll.functions.money import with_double_amounts
 from tillroll.functions.text import strip
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans.joins import join_groups
-from tillroll.schema import FEED_SCHEMA, RAW_COLUMNS, SALE_DATE, require_columns
+from tillroll.schema import FEED_SCHEMA, LINE_COLUMNS, RAW_COLUMNS, SALE_DATE, require_columns
 from tillroll.sources.line_table import PARTITION_COLUMNS, LineTable
 from tillroll.sources.stored_table import StoredTable
 from tillroll.workspace import materialize
@@ -38,9 +38,8 @@ def append_new_lines(delivery: DataFrame, table_path: str) -> DataFrame:
         # In this direction a small delivery is broadcast, and the table is never shuffled.
         known = join_groups(nearby, lines.select(*RAW_COLUMNS), RAW_COLUMNS, "left_semi").distinct()
         lines = materialize(join_groups(lines, known, RAW_COLUMNS, "left_anti"))
-    if not table.exists or not lines.isEmpty():
-        table.append_lines(lines)
-    return lines
+    table.append_lines(lines)
+    return table.last_batch().select(*LINE_COLUMNS)
 
 
 def _on_the_days_of(lines: DataFrame) -> Column:
@@ -75,7 +74,7 @@ def upsert_resent_invoices(feed: DataFrame, table_path: str) -> DataFrame:
     if table.exists:
         first_parts = table.lines("sent_at").join(due, sending, "left_semi").drop("sent_at")
         lines = lines.unionByName(first_parts).distinct()
-    table.replace_invoices(due, materialize(lines))
+    table.replace_invoices(due, lines)
     return table.lines("sent_at")
 
 

@@ -33,7 +33,9 @@ class Warehouse(NamedTuple):
         return cls(*(f"{folder}/{part}" for part in cls._fields))
 
 
-def refresh_from_archives(spark: SparkSession, archive_folder: str, output_folder: str) -> DataFrame:
+def refresh_from_archives(
+    spark: SparkSession, archive_folder: str, output_folder: str
+) -> DataFrame:
     """Unpack, clean, load and report on all deliveries; return sales per country and month.
 
     Unpacking resumes where it stopped, and every later stage replaces its output as a whole. A run

@@ -30,7 +30,8 @@ def _histories(lines: DataFrame, cutoff: str, horizon_days: int) -> DataFrame:
     )
     earlier = [horizon_days + DAYS_BETWEEN_TRAINING_DATES * step for step in range(TRAINING_DATES)]
     age = F.col("days_before") - F.col("days_back")
-    known, recent, following = age > 0, age.between(1, horizon_days), age.between(1 - horizon_days, 0)
+    known, recent = age > 0, age.between(1, horizon_days)
+    following = age.between(1 - horizon_days, 0)
 
     count, silent_days, known_days = F.col("visits"), F.col("silent_days"), F.col("known_days")
     return materialize(

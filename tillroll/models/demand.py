@@ -4,7 +4,7 @@ Most codes sell too irregularly for a model of their own. One regression over al
 how to weigh a code's short- and long-term levels, from forecasts made at earlier dates.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
@@ -15,6 +15,8 @@ from tillroll.workspace import materialize
 LEVEL_WEEKS = (1, 4, 13, 26)
 TRAINING_DATES = 2
 
+_FEATURES = [f"level_{span}" for span in LEVEL_WEEKS]
+
 
 def forecast_product_demand(lines: DataFrame, cutoff: str, weeks: int = 4) -> DataFrame:
     """Forecast the units of every code sold before ``cutoff`` for each of the next ``weeks``.
@@ -30,25 +32,10 @@ def forecast_product_demand(lines: DataFrame, cutoff: str, weeks: int = 4) -> Da
         .groupBy("stock_code", week)
         .agg(measures.units().alias("units"))
     )
-
-    # Weeks without sales have no row; their logged units are 0, so they add nothing to a sum.
-    relative, logged = week + F.col("weeks_back"), log_amount(F.col("units"))
-    spans = {f"level_{span}": (-span, -1) for span in LEVEL_WEEKS}
-    means = [
-        (F.sum(F.when(relative.between(first, last), logged).otherwise(0)) / (last - first + 1)).alias(name)
-        for name, (first, last) in (spans | {"following": (0, weeks - 1)}).items()
-    ]
-    origins = [weeks * step for step in range(TRAINING_DATES + 1)]
-    levels = materialize(
-        weekly.where(week < 0)
-        .withColumn("weeks_back", F.explode(F.lit(origins)))
-        .groupBy("stock_code", "weeks_back")
-        .agg(F.min(relative).alias("first_week"), *means)
-        .where(F.col("first_week") < 0)
-    )
+    levels = materialize(_levels(weekly.where(week < 0), weeks))
 
     is_example = F.col("weeks_back") > 0
-    estimate = fit_linear(levels.where(is_example), list(spans), F.col("following"))
+    estimate = fit_linear(levels.where(is_example), _FEATURES, F.col("following"))
     if estimate is None:
         estimate = F.col("level_1")
     return (
@@ -62,3 +49,25 @@ def forecast_product_demand(lines: DataFrame, cutoff: str, weeks: int = 4) -> Da
             F.coalesce("units", F.lit(0)).alias("actual_units"),
         )
     )
+
+
+def _levels(history: DataFrame, weeks: int) -> DataFrame:
+    """Each code's mean logged units before, and ``following``, a date ``weeks_back`` in time."""
+    week = F.col("week") + F.col("weeks_back")
+
+    def level(first: int, count: int) -> Column:
+        # Weeks without sales have no row; their logged units are 0 and add nothing to the sum.
+        logged = F.when(week.between(first, first + count - 1), log_amount(F.col("units")))
+        return F.sum(logged.otherwise(0)) / count
+
+    origins = [weeks * step for step in range(TRAINING_DATES + 1)]
+    return (
+        history.withColumn("weeks_back", F.explode(F.lit(origins)))
+        .groupBy("stock_code", "weeks_back")
+        .agg(
+            F.min(week).alias("first_week"),
+            level(0, weeks).alias("following"),
+            *(level(-span, span).alias(name) for name, span in zip(_FEATURES, LEVEL_WEEKS)),
+        )
+        .where(F.col("first_week") < 0)
+    )

@@ -4,12 +4,12 @@ A product points to those that often share its baskets, and a customer is offere
 purchases point to most. Customers are never scored against the whole range.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.operators.affinity import product_pair_affinity
-from tillroll.plans.ranking import with_running_totals
+from tillroll.plans.ranking import first_in_groups, with_running_totals
 from tillroll.workspace import materialize
 
 MIN_SHARED_BASKETS = 2
@@ -17,6 +17,8 @@ MIN_SHARED_BASKETS = 2
 # Added to a product's baskets, so that a link seen in two of two baskets isn't taken as certain.
 SMOOTHING_BASKETS = 5
 
+_PURCHASE = ["customer_id", "stock_code"]
+
 
 def recommend_products(
     lines: DataFrame, cutoff: str, n: int = 10, neighbours: int = 20
@@ -31,34 +33,31 @@ def recommend_products(
     is_history = F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz")
     history = coded.where(is_history)
     owned = materialize(
-        history.groupBy("customer_id", "stock_code").agg(measures.orders().alias("orders"))
+        history.groupBy(*_PURCHASE).agg(measures.orders().alias("orders"))
     )
 
+    nearest = materialize(_nearest_products(history, neighbours))
     related = materialize(
-        owned.join(_nearest_products(history, neighbours), "stock_code")
+        owned.join(nearest, "stock_code")
         .groupBy("customer_id", F.col("neighbour").alias("stock_code"))
         .agg(F.sum(F.greatest("orders", F.lit(1)) * F.col("closeness")).alias("score"))
-        .join(owned, ["customer_id", "stock_code"], "left_anti")
-        .transform(_best, "customer_id", n, F.desc("score"), F.col("stock_code"))
+        .join(owned, _PURCHASE, "left_anti")
+        .transform(first_in_groups, "customer_id", n, F.desc("score"), "stock_code")
     )
     offers = (
         related.drop("place")
         .unionByName(_popular_fillers(owned, related, n))
-        .groupBy("customer_id", "stock_code")
+        .groupBy(*_PURCHASE)
         .agg(F.max("score").alias("score"))
-        .transform(_best, "customer_id", n, F.desc("score"), F.col("stock_code"))
+        .transform(first_in_groups, "customer_id", n, F.desc("score"), "stock_code")
     )
 
-    later = coded.where(~is_history).select("customer_id", "stock_code").distinct()
-    return offers.join(
-        later.withColumn("bought", F.lit(True)), ["customer_id", "stock_code"], "left"
-    ).select("customer_id", "place", "stock_code", F.col("bought").isNotNull().alias("bought_later"))
-
-
-def _best(frame: DataFrame, group: str, n: int, *order: Column) -> DataFrame:
-    """The first ``n`` rows of each group. Spark applies this limit before the shuffle as well."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return frame.withColumn("place", place).where(F.col("place") <= n)
+    later = coded.where(~is_history).select(*_PURCHASE).distinct()
+    return (
+        offers.join(later.withColumn("bought_later", F.lit(True)), _PURCHASE, "left")
+        .fillna({"bought_later": False})
+        .select("customer_id", "place", "stock_code", "bought_later")
+    )
 
 
 def _nearest_products(history: DataFrame, neighbours: int) -> DataFrame:
@@ -75,9 +74,11 @@ def _nearest_products(history: DataFrame, neighbours: int) -> DataFrame:
             closeness.alias("closeness"),
         )
 
-    both_ways = F.array(link("code_a", "code_b", "baskets_a"), link("code_b", "code_a", "baskets_b"))
+    both_ways = F.array(
+        link("code_a", "code_b", "baskets_a"), link("code_b", "code_a", "baskets_b")
+    )
     links = product_pair_affinity(history, MIN_SHARED_BASKETS).select(F.inline(both_ways))
-    return _best(links, "stock_code", neighbours, F.desc("closeness"), F.col("neighbour"))
+    return first_in_groups(links, "stock_code", neighbours, F.desc("closeness"), "neighbour")
 
 
 def _popular_fillers(owned: DataFrame, related: DataFrame, n: int) -> DataFrame:
@@ -96,6 +97,6 @@ def _popular_fillers(owned: DataFrame, related: DataFrame, n: int) -> DataFrame:
         .join(related.where(F.col("place") == n), "customer_id", "left_anti")
         .withColumn("popular_place", F.explode(F.sequence(F.lit(1), F.col("owned_codes") + n)))
         .join(popularity, "popular_place")
-        .join(owned, ["customer_id", "stock_code"], "left_anti")
+        .join(owned, _PURCHASE, "left_anti")
         .select("customer_id", "stock_code", (-F.col("popular_place")).alias("score"))
     )

@@ -23,12 +23,12 @@ def from_log_amount(logged: Column) -> Column:
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], target: Column) -> Column | None:
-    """The fitted estimate of ``target`` as an expression over ``features``; None without examples."""
+    """An estimate of ``target`` as an expression over ``features``; None without examples."""
     return _fit(LinearRegression(regParam=RIDGE), examples, features, target)
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], outcome: Column) -> Column | None:
-    """The fitted chance of ``outcome`` as an expression over ``features``; None without examples."""
+    """The chance of ``outcome`` as an expression over ``features``; None without examples."""
     learner = LogisticRegression(regParam=RIDGE, family="binomial", tol=1e-4)
     log_odds = _fit(learner, examples, features, outcome)
     return None if log_odds is None else 1 / (1 + F.exp(-log_odds))

@@ -36,40 +36,41 @@ def flag_unusual_baskets(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
             F.max(finite_price).alias("highest_price"),
         )
     )
-    logged = {name: log_amount(F.col(name)) for name in SIGNALS}
-
-    def moments(aggregate) -> Column:
-        return F.struct(
-            *(
-                F.struct(aggregate(value).alias("first"), aggregate(value**2).alias("second")).alias(name)
-                for name, value in logged.items()
-            )
-        )
-
-    habits = baskets.groupBy("customer_id").agg(F.count("*").alias("n"), moments(F.sum).alias("own"))
-    everyone = baskets.agg(moments(F.avg)).scalar()
-
-    def expected(name: str, moment: str, own_part: Column) -> Column:
-        others = F.col("own")[name][moment] - own_part
-        prior = F.col("everyone")[name][moment] * PRIOR_BASKETS
-        return (others + prior) / (F.col("n") - 1 + PRIOR_BASKETS)
-
-    def excess(name: str) -> Column:
-        mean = expected(name, "first", logged[name])
-        variance = expected(name, "second", logged[name] ** 2) - mean**2
-        score = (logged[name] - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)))
-        return F.struct(score.alias("score"), F.lit(name).alias("signal"))
-
-    usual_value = from_log_amount(expected("basket_value", "first", logged["basket_value"]))
+    moments = {f"{name}_{power}": _logged(name) ** power for name in SIGNALS for power in (1, 2)}
+    own_sums = F.struct(*(F.sum(value).alias(name) for name, value in moments.items()))
+    overall_means = F.struct(*(F.avg(value).alias(name) for name, value in moments.items()))
+    habits = baskets.groupBy("customer_id").agg(
+        F.count("*").alias("own_baskets"), own_sums.alias("own_sums")
+    )
     return (
         baskets.join(habits, "customer_id")
-        .withColumn("everyone", everyone)
-        .withColumn("worst", F.greatest(*map(excess, SIGNALS)))
+        .withColumn("overall_means", baskets.agg(overall_means).scalar())
+        .withColumn("worst", F.greatest(*map(_excess, SIGNALS)))
         .select(
             *baskets.columns,
-            F.round(usual_value, 2).alias("usual_basket_value"),
+            F.round(from_log_amount(_expected("basket_value", 1)), 2).alias("usual_basket_value"),
             F.round("worst.score", 4).alias("anomaly_score"),
             F.col("worst.signal").alias("main_signal"),
         )
         .withColumn("is_unusual", F.col("anomaly_score") > threshold)
     )
+
+
+def _logged(signal: str) -> Column:
+    return log_amount(F.col(signal))
+
+
+def _expected(signal: str, power: int) -> Column:
+    """The mean power of a logged signal over the customer's other baskets and the prior ones."""
+    moment = f"{signal}_{power}"
+    others = F.col("own_sums")[moment] - _logged(signal) ** power
+    prior = F.col("overall_means")[moment] * PRIOR_BASKETS
+    return (others + prior) / (F.col("own_baskets") - 1 + PRIOR_BASKETS)
+
+
+def _excess(signal: str) -> Column:
+    """By how many standard deviations a signal exceeds what is expected, and the signal's name."""
+    mean = _expected(signal, 1)
+    variance = F.greatest(_expected(signal, 2) - mean**2, F.lit(MIN_SPREAD**2))
+    score = (_logged(signal) - mean) / F.sqrt(variance)
+    return F.struct(score.alias("score"), F.lit(signal).alias("signal"))

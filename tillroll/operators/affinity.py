@@ -7,14 +7,15 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
+from tillroll.plans.ranking import first_in_groups
 from tillroll.workspace import materialize
 
 # A basket with more codes than this is large: it is never expanded in one piece.
-TILE_WIDTH = 128
+TILE_WIDTH = 512
 
 PAIR = ["code_a", "code_b"]
 
@@ -33,64 +34,77 @@ def product_pair_affinity(
 ) -> DataFrame:
     """Pairs of codes that share at least ``min_baskets`` baskets, with confidence and lift.
 
-    This is a set-similarity join with prefix filtering (Chaudhuri et al., 2006). Codes too rare to
-    qualify go first. Then each code sets its ``min_baskets - 1`` largest large baskets aside: a
-    qualifying pair shares one basket more than that, so it is still found in the others. Only the
-    pairs found are looked up in the baskets set aside, and a giant basket yields no pairs at all.
+    Codes too rare to qualify are dropped first. Pairs are formed only within tiles of bounded
+    width, and are counted in the task that forms them.
     """
     items = _basket_items(lines)
     codes = _frequent_codes(items, min_baskets)
     usable = items.join(codes, "stock_code", "left_semi")
-    sizes = usable.groupBy("invoice_no").agg(F.count("*").alias("size"))
-    large_baskets = materialize(sizes.where(F.col("size") > tile_width))
-    in_small = usable.join(large_baskets, "invoice_no", "left_anti")
-    in_large = usable.join(large_baskets, "invoice_no")
+    sizes = items.groupBy("invoice_no").agg(F.count("*").alias("size"))
+    is_large = F.col("size") > tile_width
+    all_baskets, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
+    if large_count:
+        large_baskets = materialize(sizes.where(is_large))
+        pairs = _count_pairs_with_prefix_filter(usable, large_baskets, min_baskets, tile_width)
+    else:
+        pairs = _count_pairs(_whole_tiles(usable))
 
-    largest_first = Window.partitionBy("stock_code").orderBy(F.desc("size"), "invoice_no")
+    both, with_a, with_b = F.col("pair_baskets"), F.col("baskets_a"), F.col("baskets_b")
+    return (
+        pairs.where(both >= min_baskets)
+        .join(codes.toDF("code_a", "baskets_a"), "code_a")
+        .join(codes.toDF("code_b", "baskets_b"), "code_b")
+        .select(
+            *PAIR,
+            both,
+            with_a,
+            with_b,
+            ratio(both, with_a).alias("confidence_a_to_b"),
+            ratio(both, with_b).alias("confidence_b_to_a"),
+            ratio(both * float(all_baskets), with_a.cast("double") * with_b).alias("lift"),
+        )
+    )
+
+
+def _count_pairs_with_prefix_filter(
+    items: DataFrame, large_baskets: DataFrame, min_baskets: int, tile_width: int
+) -> DataFrame:
+    """Exact counts for at least the pairs that reach ``min_baskets``, sparing the largest baskets.
+
+    Each code sets its ``min_baskets - 1`` largest large baskets aside. A qualifying pair shares one
+    basket more than that, so it is still found in the others (prefix filtering; Chaudhuri et al.,
+    2006). Only the pairs found are looked up in the baskets set aside, and so a giant basket forms
+    no pairs at all.
+    """
+    in_small = items.join(large_baskets, "invoice_no", "left_anti")
+    in_large = materialize(items.join(large_baskets, "invoice_no"))
     set_aside = materialize(
-        in_large.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_baskets)
-        .select("invoice_no", "stock_code")
+        first_in_groups(in_large, "stock_code", min_baskets - 1, F.desc("size"), "invoice_no")
     )
     remaining = in_large.join(set_aside, ["invoice_no", "stock_code"], "left_anti")
     tiles = _whole_tiles(in_small).unionByName(_split_tiles(remaining, tile_width))
 
-    unchecked = set_aside.groupBy("stock_code").agg(F.collect_list("invoice_no").alias("unchecked"))
-    about = codes.join(unchecked, "stock_code", "left").withColumn(
-        "unchecked", F.coalesce("unchecked", F.array())
-    )
+    aside = set_aside.groupBy("stock_code").agg(F.collect_list("invoice_no"))
+    unchecked = F.array_union(F.coalesce("aside_a", F.array()), F.coalesce("aside_b", F.array()))
     candidates = materialize(
         _count_pairs(tiles)
-        .join(about.toDF("code_a", "baskets_a", "unchecked_a"), "code_a")
-        .join(about.toDF("code_b", "baskets_b", "unchecked_b"), "code_b")
-        .withColumn("unchecked", F.array_union("unchecked_a", "unchecked_b"))
-        .where(F.col("seen") + F.size("unchecked") >= min_baskets)
-        .drop("unchecked_a", "unchecked_b")
+        .join(aside.toDF("code_a", "aside_a"), "code_a", "left")
+        .join(aside.toDF("code_b", "aside_b"), "code_b", "left")
+        .select(*PAIR, "pair_baskets", unchecked.alias("unchecked"))
+        .where(F.col("pair_baskets") + F.size("unchecked") >= min_baskets)
     )
     members = in_large.select("invoice_no", "stock_code")
     confirmed = (
         candidates.select(*PAIR, F.explode("unchecked").alias("invoice_no"))
         .join(members.toDF("invoice_no", "code_a"), ["invoice_no", "code_a"], "left_semi")
         .join(members.toDF("invoice_no", "code_b"), ["invoice_no", "code_b"], "left_semi")
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("confirmed"))
+        .select(*PAIR, F.lit(1).alias("pair_baskets"))
     )
-
-    both, with_a, with_b = F.col("pair_baskets"), F.col("baskets_a"), F.col("baskets_b")
-    all_baskets = items.agg(F.count_distinct("invoice_no").cast("double")).scalar()
     return (
-        candidates.join(confirmed, PAIR, "left")
-        .withColumn("pair_baskets", F.col("seen") + F.coalesce("confirmed", F.lit(0)))
-        .where(both >= min_baskets)
-        .select(
-            *PAIR,
-            both,
-            with_a,
-            with_b,
-            ratio(both, with_a).alias("confidence_a_to_b"),
-            ratio(both, with_b).alias("confidence_b_to_a"),
-            ratio(both * all_baskets, with_a.cast("double") * with_b).alias("lift"),
-        )
+        candidates.drop("unchecked")
+        .unionByName(confirmed)
+        .groupBy(*PAIR)
+        .agg(F.sum("pair_baskets").alias("pair_baskets"))
     )
 
 
@@ -130,7 +144,7 @@ def _split_tiles(items: DataFrame, width: int) -> DataFrame:
 
 
 def _count_pairs(tiles: DataFrame) -> DataFrame:
-    """In how many tiles each pair is ``seen``. Pairs are counted in the task that forms them."""
+    """The number of tiles in which each pair occurs."""
     later_codes = F.slice("codes", F.col("position") + 2, F.size("codes"))
     return (
         tiles.select("codes", "others", F.posexplode("codes").alias("position", "code"))
@@ -138,7 +152,7 @@ def _count_pairs(tiles: DataFrame) -> DataFrame:
         .groupBy(
             F.least("code", "other").alias("code_a"), F.greatest("code", "other").alias("code_b")
         )
-        .agg(F.count("*").alias("seen"))
+        .agg(F.count("*").alias("pair_baskets"))
     )
 
 

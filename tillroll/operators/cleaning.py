@@ -68,8 +68,10 @@ def coerce_numbers(raw: DataFrame) -> DataFrame:
 
 def parse_timestamps(raw: DataFrame, time_format: str | None = None) -> DataFrame:
     """Turn ``invoice_date`` into a time and drop the lines where that fails."""
-    timed = raw.withColumn("invoice_date", sale_time(raw, time_format))
-    return timed.where(F.col("invoice_date").isNotNull())
+    time = sale_time(raw, time_format)
+    # Once the standard format has been checked, a cast reads it without checking it again.
+    checked = time if time_format else F.col("invoice_date").try_cast("timestamp_ntz")
+    return raw.where(time.isNotNull()).withColumn("invoice_date", checked)
 
 
 def normalize_text(raw: DataFrame) -> DataFrame:

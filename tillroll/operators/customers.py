@@ -66,7 +66,8 @@ def customer_country_rank(lines: DataFrame, n: int | None = 50) -> DataFrame:
     Whoever outranks a listed customer is listed too, so only those ``n`` rows need ranking.
     """
     if n is None:
-        return all_customer_country_ranks(lines).orderBy("country", "rank_in_country", "customer_id")
+        everyone = all_customer_country_ranks(lines)
+        return everyone.orderBy("country", "rank_in_country", "customer_id")
     listing = ["country", F.desc("total_revenue"), "customer_id"]
     by_revenue = Window.partitionBy("country").orderBy(F.desc("total_revenue"))
     ranked = first_rows(_revenue_by_country(lines), n, *listing).withColumn(

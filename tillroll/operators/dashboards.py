@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.functions.clock import month_start, year_month
+from tillroll.functions.money import with_double_amounts
 
 CUBE_DIMENSIONS = ("country", "stock_code", "month")
 
@@ -22,26 +23,65 @@ def revenue_cube(lines: DataFrame) -> DataFrame:
     ``total_level`` adds 4 where the country is totalled over, 2 for the stock code and 1 for the
     month, which tells subtotals from null values. Distinct counts are exact at every level.
     """
-    return (
-        _with_month(lines)
+    facts = _with_month(lines)
+    sums = (
+        measures.condense(facts, *CUBE_DIMENSIONS)
         .cube(*CUBE_DIMENSIONS)
         .agg(
             F.grouping_id().cast("int").alias("total_level"),
-            measures.orders().alias("order_count"),
-            measures.customers().alias("customer_count"),
             measures.units().alias("units"),
-            measures.revenue().cast("double").alias("revenue"),
+            measures.revenue().alias("revenue"),
         )
-        .select(
-            "total_level",
-            "country",
-            "stock_code",
-            year_month(F.col("month")).alias("year_month"),
-            "order_count",
-            "customer_count",
-            "units",
-            "revenue",
+    )
+    orders = _distinct_per_cell(facts, "invoice_no", "order_count")
+    customers = _distinct_per_cell(facts, "customer_id", "customer_count")
+    totals = ("order_count", "customer_count", "units", "revenue")
+    return (
+        sums.unionByName(orders, allowMissingColumns=True)
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy("total_level", *CUBE_DIMENSIONS)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals))
+        .withColumn("month", year_month(F.col("month")))
+        .withColumnRenamed("month", "year_month")
+        .transform(with_double_amounts)
+    )
+
+
+def _distinct_per_cell(facts: DataFrame, column: str, name: str) -> DataFrame:
+    """The number of distinct values of ``column`` in each cell of the cube.
+
+    ``cube`` with distinct counts would shuffle each line once per level. Here a value is shuffled
+    once per stock code, and once for all codes, with its *footprint*: the countries and months in
+    which it occurs, of which there are only so many. Values with equal footprints are counted
+    together, and only the footprints are expanded to their subtotals.
+    """
+    counted = facts.where(F.col(column).isNotNull())
+    footprint = F.sort_array(F.collect_set(F.struct("country", "month"))).alias("footprint")
+    per_code = counted.groupBy(column, "stock_code").agg(footprint, F.lit(0).alias("code_level"))
+    all_codes = (
+        counted.select(column, "country", "month")
+        .distinct()
+        .groupBy(column)
+        .agg(footprint, F.lit(2).alias("code_level"))
+    )
+
+    def with_subtotals(place: Column) -> Column:
+        country, month, total = place["country"], place["month"], F.lit(None)
+        cells = [(0, country, month), (1, country, total), (4, total, month), (5, total, total)]
+        return F.array(
+            *(
+                F.struct(F.lit(level).alias("level"), where.alias("country"), when.alias("month"))
+                for level, where, when in cells
+            )
         )
+
+    cells = F.array_distinct(F.flatten(F.transform("footprint", with_subtotals)))
+    return (
+        per_code.unionByName(all_codes, allowMissingColumns=True)
+        .groupBy("code_level", "stock_code", "footprint")
+        .agg(F.count("*").alias(name))
+        .select("*", F.inline(cells))
+        .select((F.col("level") + F.col("code_level")).alias("total_level"), *CUBE_DIMENSIONS, name)
     )
 
 

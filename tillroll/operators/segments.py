@@ -32,7 +32,9 @@ def exact_cut_points(customers: DataFrame, names: Sequence[str]) -> DataFrame:
         value_distribution(values, "value", within=["measure"])
         .groupBy("measure")
         .agg(F.array(*cuts).alias("cuts"))
-        .agg(*(F.max(F.when(F.col("measure") == name, F.col("cuts"))).alias(name) for name in names))
+        .groupBy()
+        .pivot("measure", list(names))
+        .agg(F.first("cuts"))
     )
 
 
@@ -176,15 +178,15 @@ def rfm_segment_migration(lines: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
-def _favourite(lines: DataFrame, column: str, name: str) -> DataFrame:
-    """Per customer, the non-null value of ``column`` with their highest revenue."""
+def _favourite(lines: DataFrame, column: str) -> DataFrame:
+    """Per customer, the non-null value of ``column`` with their highest revenue, of how many."""
     best = F.min(F.struct(-F.col("revenue"), column))
     return (
         lines.where(F.col(column).isNotNull())
         .groupBy("customer_id", column)
         .agg(measures.revenue().alias("revenue"))
         .groupBy("customer_id")
-        .agg(best[column].alias(name))
+        .agg(best[column].alias(column), F.count("*").alias(f"{column}_count"))
     )
 
 
@@ -204,12 +206,10 @@ def customer_mart(lines: DataFrame) -> DataFrame:
             mean_basket_value().alias("avg_basket_value"),
         )
     )
-    assortment = lines.groupBy("customer_id").agg(measures.products().alias("product_count"))
     return (
         _with_scores(totals.withColumn("recency", _days_before_latest(totals, "last_purchase")))
-        .join(assortment, "customer_id")
-        .join(_favourite(lines, "country", "main_country"), "customer_id", "left")
-        .join(_favourite(lines, "stock_code", "top_stock_code"), "customer_id", "left")
+        .join(_favourite(lines, "country"), "customer_id", "left")
+        .join(_favourite(lines, "stock_code"), "customer_id", "left")
         .select(
             "customer_id",
             "first_purchase",
@@ -217,9 +217,9 @@ def customer_mart(lines: DataFrame) -> DataFrame:
             F.col("frequency").alias("order_count"),
             F.col("monetary").alias("lifetime_value"),
             "avg_basket_value",
-            "product_count",
-            "main_country",
-            "top_stock_code",
+            F.coalesce("stock_code_count", F.lit(0)).alias("product_count"),
+            F.col("country").alias("main_country"),
+            F.col("stock_code").alias("top_stock_code"),
             _segment().alias("segment"),
         )
         .transform(with_double_amounts)

@@ -15,6 +15,15 @@ def first_rows(frame: DataFrame, n: int | None, *order: str | Column) -> DataFra
     return ordered if n is None else ordered.limit(n)
 
 
+def first_in_groups(frame: DataFrame, group: str, n: int, *order: str | Column) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, numbered in ``place``.
+
+    For ``n`` up to 1,000, Spark applies the limit before the shuffle as well.
+    """
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= n)
+
+
 def rows_of_top_groups(
     frame: DataFrame, keys: Sequence[str], measure: Column, n: int | None
 ) -> DataFrame:

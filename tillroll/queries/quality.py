@@ -91,7 +91,7 @@ FROM (SELECT *, CAST(CAST(total_line_value AS DECIMAL(38, 2)) * 100 AS DOUBLE) A
 
 def residual_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that still hold nulls after cleaning."""
-    return quality.residual_nulls(clean_lines(spark, data_dir))
+    return quality.nulls_left_by_cleaning(tables.raw_lines(spark, data_dir))
 
 
 RESIDUAL_NULLS_SQL = f"""

@@ -1,4 +1,4 @@
-"""The streams, each run until it has caught up with its input. Every query returns a stored table."""
+"""The streams, each run until it has caught up with its input, and the tables that they keep."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,14 +1,20 @@
 """The analysis table: clean lines, laid out so that lookups skip most of the files."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import LINE_COLUMNS, SALE_DATE, require_columns
 from tillroll.sources import folders
 from tillroll.sources.stored_table import StoredTable
+from tillroll.workspace import materialize
 
 PARTITION_COLUMNS = ("invoice_year", "invoice_month")
 
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 8_000_000
+
 _PARQUET_OPTIONS = {
     "parquet.bloom.filter.enabled#invoice_no": "true",
     "parquet.bloom.filter.enabled#customer_id": "true",
@@ -39,9 +45,10 @@ class LineTable(StoredTable):
         self.append(_as_stored(lines, sent_at=F.lit(None)), marks)
 
     def replace_invoices(self, sendings: DataFrame, lines: DataFrame) -> None:
-        """Give each invoice in ``sendings`` (``invoice_no, sent_at``) just its ``lines``, if any."""
-        voided = sendings.join(lines.select("invoice_no").distinct(), "invoice_no", "left_anti")
-        rows = lines.join(sendings, "invoice_no").unionByName(voided, allowMissingColumns=True)
+        """Leave each invoice of ``sendings`` (``invoice_no, sent_at``) just its ``lines``."""
+        sent = materialize(lines.join(sendings, "invoice_no"))
+        voided = sendings.join(sent.select("invoice_no").distinct(), "invoice_no", "left_anti")
+        rows = sent.unionByName(voided, allowMissingColumns=True)
         self.upsert(_as_stored(rows, sent_at=F.col("sent_at")), key=["invoice_no"])
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
@@ -57,7 +64,7 @@ class LineTable(StoredTable):
         ranges = [*PARTITION_COLUMNS, SALE_DATE, "country", "customer_id", "stock_code", "_origin"]
         (
             rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(*ranges)
+            .repartitionByRange(_writing_tasks(rows), *ranges)
             .drop("_origin")
             .sortWithinPartitions(*PARTITION_COLUMNS, "stock_code")
             .write.partitionBy(*PARTITION_COLUMNS)
@@ -66,6 +73,12 @@ class LineTable(StoredTable):
         )
 
 
+def _writing_tasks(rows: DataFrame) -> int:
+    """Size the write by rows. Spark would go by bytes, and equal lines compress to nothing."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, count // MIN_ROWS_PER_TASK), math.ceil(count / MAX_ROWS_PER_TASK))
+
+
 def _as_stored(lines: DataFrame, sent_at: Column) -> DataFrame:
     return require_columns(lines, LINE_COLUMNS, "the lines to store").select(
         *LINE_COLUMNS,

@@ -61,6 +61,10 @@ class StoredTable:
             rows = self._join_superseding(rows, self.version.upserts, "left_anti")
         return rows.drop("batch")
 
+    def last_batch(self) -> DataFrame:
+        """The rows that the latest change wrote."""
+        return self._scan(self.version.batches[-1:]).drop("batch")
+
     def changed_since(self, number: int) -> DataFrame | None:
         """Rows added or superseded after version ``number``; None if the table was rewritten."""
         older = [batch for batch in self.version.batches if _version_of(batch) <= number]

@@ -32,7 +32,7 @@ _CALENDAR_SPAN = (-693_593, 2_958_466)
 
 
 class Workbooks(NamedTuple):
-    """``lines`` has ``file``, ``sheet_row`` and the raw columns; ``unreadable`` says what failed."""
+    """``lines`` has ``file``, ``sheet_row`` and the raw columns; ``unreadable`` has problems."""
 
     lines: DataFrame
     unreadable: DataFrame
@@ -85,8 +85,8 @@ def _as_text(text: Column, number: Column) -> Column:
 
 
 def _plain_notation(number: Column) -> Column:
-    """A large fraction without the exponent that a cast to text would give it."""
-    padded = F.when(F.abs(number) >= 1, number.try_cast("decimal(38,18)"))
+    """A fraction without the exponent that a cast to text would give it."""
+    padded = F.when(F.abs(number) >= 1e-4, number.try_cast("decimal(38,21)"))
     return F.rtrim(padded.cast("string"), F.lit("0"))
 
 

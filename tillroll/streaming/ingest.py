@@ -1,4 +1,4 @@
-"""Streams that fill the analysis table: from the raw feed, or from a landing folder of CSV files."""
+"""Streams that fill the analysis table, from the raw feed or a landing folder of CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
