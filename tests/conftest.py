@@ -3,8 +3,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from tillroll.session import session_builder
 from tillroll.sources import folders
 from tillroll.workspace import SHARED_FOLDER_SETTING
 
@@ -16,12 +16,12 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any use of the zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[4]")
+        session_builder("tests")
+        .master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Europe/London")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))

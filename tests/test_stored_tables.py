@@ -1,9 +1,8 @@
 """Stored tables change in whole steps, and the line table lets lookups skip files."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows
 from tests.support.rows import line, line_frame
@@ -11,6 +10,7 @@ from tillroll.errors import ConcurrentWriteError, MissingInputError, SchemaError
 from tillroll.jobs.load import publish_lines
 from tillroll.operators.extracts import look_up
 from tillroll.queries.tables import posted_lines
+from tillroll.schema import LINE_SCHEMA
 from tillroll.sources.line_table import read_lines
 from tillroll.sources.stored_table import StoredTable
 
@@ -106,7 +106,9 @@ def test_each_lookup_reads_a_small_part_of_the_table(spark, data_root, tmp_path)
     assert 0 < rows_scanned(look_up(stored, "invoice_date", "2011-06-15")) < total / 3
 
 
-def test_a_mass_of_equal_lines_is_written_by_several_tasks(spark, as_on_a_cluster, tmp_path):
-    publish_lines(line_frame(spark, [line()] * 4_000).repartition(4), str(tmp_path))
-    sizes = [pq.read_metadata(path).num_rows for path in Path(tmp_path).rglob("*.parquet")]
-    assert sum(sizes) == 4_000 and max(sizes) <= 1_000
+def test_a_mass_of_equal_lines_is_written_by_several_tasks(spark, tmp_path):
+    one_per_partition = spark.createDataFrame([line()] * 4, LINE_SCHEMA)
+    copies = one_per_partition.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    publish_lines(copies, str(tmp_path))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
+    assert sum(sizes) == 400_000 and max(sizes) <= 100_000

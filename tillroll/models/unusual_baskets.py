@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.models.regression import from_log_amount, log_amount
+from tillroll.plans.joins import join_groups
 from tillroll.workspace import materialize
 
 # A slipped digit or decimal point shows in one of these.
@@ -43,7 +44,7 @@ def flag_unusual_baskets(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
         F.count("*").alias("own_baskets"), own_sums.alias("own_sums")
     )
     return (
-        baskets.join(habits, "customer_id")
+        join_groups(baskets, habits, ["customer_id"])
         .withColumn("overall_means", baskets.agg(overall_means).scalar())
         .withColumn("worst", F.greatest(*map(_excess, SIGNALS)))
         .select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
+from tillroll.plans.joins import join_groups
 from tillroll.plans.ranking import first_in_groups
 from tillroll.workspace import materialize
 
@@ -88,8 +89,8 @@ def _count_pairs_with_prefix_filter(
     unchecked = F.array_union(F.coalesce("aside_a", F.array()), F.coalesce("aside_b", F.array()))
     candidates = materialize(
         _count_pairs(tiles)
-        .join(aside.toDF("code_a", "aside_a"), "code_a", "left")
-        .join(aside.toDF("code_b", "aside_b"), "code_b", "left")
+        .transform(join_groups, aside.toDF("code_a", "aside_a"), ["code_a"], "left")
+        .transform(join_groups, aside.toDF("code_b", "aside_b"), ["code_b"], "left")
         .select(*PAIR, "pair_baskets", unchecked.alias("unchecked"))
         .where(F.col("pair_baskets") + F.size("unchecked") >= min_baskets)
     )
@@ -193,7 +194,7 @@ def frequent_product_sets(
         grown = F.array_append("stock_codes", F.col("code"))
         found.append(additions.select(grown.alias("stock_codes"), "baskets"))
         frequent = additions.groupBy("stock_codes").agg(F.collect_list("code").alias("frequent"))
-        projections = projections.join(frequent, "stock_codes").select(
+        projections = join_groups(projections, frequent, ["stock_codes"]).select(
             "stock_codes", F.array_intersect("addable", "frequent").alias("addable"), "baskets"
         )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures
 from tillroll.functions.clock import month_start, year_month
 from tillroll.functions.money import with_double_amounts
+from tillroll.plans.joins import join_groups
 
 CUBE_DIMENSIONS = ("country", "stock_code", "month")
 
@@ -156,7 +157,7 @@ def best_sellers(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
     months = codes.groupBy("month").agg(F.sum("estimated_units").alias("month_units"))
     return (
-        codes.join(months, "month")
+        join_groups(codes, months, ["month"])
         .where(F.col("estimated_units") >= F.col("month_units") * Decimal(str(min_share)))
         .select(
             year_month(F.col("month")).alias("year_month"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.functions.money import rounded_ratio, with_double_amounts
+from tillroll.plans.joins import join_groups
 from tillroll.plans.ranking import first_rows
 
 
@@ -47,7 +48,7 @@ def country_basket_value(lines: DataFrame, above: float = 25) -> DataFrame:
     baskets = numbered.groupBy("invoice_no").agg(measures.revenue().alias("basket_value"))
     weighted = F.sum(F.col("basket_value") * F.col("line_count"))
     return (
-        parts.join(baskets, "invoice_no")
+        join_groups(parts, baskets, ["invoice_no"])
         .groupBy("country")
         .agg(
             rounded_ratio(weighted, measures.line_count(parts)).alias("avg_basket_value"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures
 from tillroll.functions.money import ratio, rounded_ratio, with_double_amounts
 from tillroll.plans.components import component_roots
+from tillroll.plans.joins import join_groups
 from tillroll.plans.ranking import first_rows, rows_of_top_groups, with_running_totals
 from tillroll.workspace import materialize
 
@@ -114,7 +115,7 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
     products = materialize(_product_revenue(coded))
     named = products.where(F.col("description") != "")
     first_codes = named.groupBy("description").agg(F.min("stock_code").alias("first_code"))
-    links = named.join(first_codes, "description").select("stock_code", "first_code")
+    links = join_groups(named, first_codes, ["description"]).select("stock_code", "first_code")
 
     codes = (
         products.groupBy("stock_code")
@@ -126,7 +127,7 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.sum("code_revenue").alias("group_revenue")
     )
     return (
-        codes.join(groups, "group_code")
+        join_groups(codes, groups, ["group_code"])
         .select("stock_code", "group_code", "group_size", "code_revenue", "group_revenue")
         .transform(with_double_amounts)
     )

@@ -8,6 +8,7 @@ a join, so the neighbours of a hub are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.joins import join_groups
 from tillroll.workspace import materialize
 
 
@@ -35,7 +36,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours on to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
     return (
-        edges.join(least, "low", "left")
+        join_groups(edges, least, ["low"], "left")
         .select("high", F.coalesce("least", "low").alias("low"))
         .distinct()
     )
@@ -45,7 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its other lesser neighbours, to its least neighbour."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_least_neighbours(edges), "high")
+        join_groups(edges, _least_neighbours(edges), ["high"])
         .select(moved.alias("high"), F.col("least").alias("low"))
         .distinct()
     )

@@ -14,6 +14,10 @@ def join_groups(
     """Join on ``keys`` the way ``groupBy`` compares them, with null equal to null.
 
     Only the left side's key columns are kept, so ``how`` is an inner or a left join of any kind.
+
+    This is also the join for handing a group's summary back to its rows. Adaptive execution splits
+    a hot key only if both sides come straight from a shuffle. A plain join would reuse the
+    partitioning of the summary and leave all rows of that key to one task; this one can't.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -34,7 +38,7 @@ def join_latest(
     """
     details = [name for name in events.columns if name not in (*keys, event_time)]
     asked = probes.select(*keys, F.col(probe_time).alias("_time"), F.lit(True).alias("_asked"))
-    happened = events.join(probes.select(*keys).distinct(), list(keys), "left_semi").select(
+    happened = join_groups(events, probes.select(*keys).distinct(), keys, "left_semi").select(
         *keys, F.col(event_time).alias("_time"), F.struct(event_time, *details).alias("_event")
     )
     moments = materialize(
