@@ -1,5 +1,7 @@
 """Incremental loads give the same table however they are batched, repeated or stopped."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,9 +56,17 @@ def test_appending_in_batches_with_a_stop_and_a_repeat(spark, store, data_dir, s
 
 def test_a_delivery_over_very_many_days_is_still_compared(spark, tmp_path):
     table = str(tmp_path / "lines")
-    years = range(2000, 2001 + incremental.MAX_FILTER_DAYS)
-    delivery = raw_frame(spark, [raw(invoice_date=f"{year}-01-01 00:00:00") for year in years])
-    assert incremental.append_new_lines(delivery, table).count() == len(years)
+    days = [date(2010, 1, 1) + timedelta(step) for step in range(incremental.MAX_FILTER_DAYS + 9)]
+    delivery = raw_frame(spark, [raw(invoice_date=f"{day} 00:00:00") for day in days])
+    assert incremental.append_new_lines(delivery, table).count() == len(days)
+    assert incremental.append_new_lines(delivery, table).isEmpty()
+
+
+def test_lines_at_the_edges_of_the_calendar_are_recognised(spark, tmp_path):
+    table = str(tmp_path / "lines")
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+    delivery = raw_frame(spark, [raw(invoice_date=time) for time in times])
+    assert incremental.append_new_lines(delivery, table).count() == 3
     assert incremental.append_new_lines(delivery, table).isEmpty()
 
 

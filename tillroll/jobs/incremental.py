@@ -44,9 +44,15 @@ def append_new_lines(delivery: DataFrame, table_path: str) -> DataFrame:
 
 def _on_the_days_of(lines: DataFrame) -> Column:
     """A filter for the stored lines of the days on which ``lines`` were sold."""
-    days = lines.select(F.col("invoice_date").cast("date")).distinct().limit(MAX_FILTER_DAYS + 1)
-    listed = [day for (day,) in days.collect()]
-    return F.col(SALE_DATE).isin(listed) if len(listed) <= MAX_FILTER_DAYS else F.lit(True)
+    day = F.col("invoice_date").cast("date").cast("string")
+    days = [text for (text,) in lines.select(day).distinct().take(MAX_FILTER_DAYS + 1)]
+    if not days:
+        return F.lit(False)
+    # On its way to Parquet, a filter moves the days that the calendar reform of 1582 left out.
+    if len(days) > MAX_FILTER_DAYS or any(text.startswith("1582-10") for text in days):
+        return F.lit(True)
+    literals = ", ".join(f"DATE '{text}'" for text in days)
+    return F.expr(f"{SALE_DATE} IN ({literals})")
 
 
 def upsert_resent_invoices(feed: DataFrame, table_path: str) -> DataFrame:

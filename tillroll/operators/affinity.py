@@ -26,8 +26,10 @@ def _basket_items(lines: DataFrame) -> DataFrame:
 
 
 def _frequent_codes(items: DataFrame, min_baskets: int) -> DataFrame:
+    """The stock codes in enough ``baskets``, numbered in ``code``, which is cheaper to pair."""
     counts = items.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-    return materialize(counts.where(F.col("baskets") >= min_baskets))
+    frequent = counts.where(F.col("baskets") >= min_baskets)
+    return materialize(frequent.withColumn("code", F.monotonically_increasing_id()))
 
 
 def product_pair_affinity(
@@ -40,7 +42,7 @@ def product_pair_affinity(
     """
     items = _basket_items(lines)
     codes = _frequent_codes(items, min_baskets)
-    usable = items.join(codes, "stock_code", "left_semi")
+    usable = items.join(codes, "stock_code").select("invoice_no", "code")
     sizes = items.groupBy("invoice_no").agg(F.count("*").alias("size"))
     is_large = F.col("size") > tile_width
     all_baskets, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
@@ -50,16 +52,19 @@ def product_pair_affinity(
     else:
         pairs = _count_pairs(_whole_tiles(usable))
 
-    both, with_a, with_b = F.col("pair_baskets"), F.col("baskets_a"), F.col("baskets_b")
+    about = codes.select("code", F.struct("stock_code", "baskets"))
+    first, second = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
+    both, with_a, with_b = F.col("pair_baskets"), first["baskets"], second["baskets"]
     return (
         pairs.where(both >= min_baskets)
-        .join(codes.toDF("code_a", "baskets_a"), "code_a")
-        .join(codes.toDF("code_b", "baskets_b"), "code_b")
+        .join(about.toDF("code_a", "about_a"), "code_a")
+        .join(about.toDF("code_b", "about_b"), "code_b")
         .select(
-            *PAIR,
+            first["stock_code"].alias("code_a"),
+            second["stock_code"].alias("code_b"),
             both,
-            with_a,
-            with_b,
+            with_a.alias("baskets_a"),
+            with_b.alias("baskets_b"),
             ratio(both, with_a).alias("confidence_a_to_b"),
             ratio(both, with_b).alias("confidence_b_to_a"),
             ratio(both * float(all_baskets), with_a.cast("double") * with_b).alias("lift"),
@@ -80,12 +85,12 @@ def _count_pairs_with_prefix_filter(
     in_small = items.join(large_baskets, "invoice_no", "left_anti")
     in_large = materialize(items.join(large_baskets, "invoice_no"))
     set_aside = materialize(
-        first_in_groups(in_large, "stock_code", min_baskets - 1, F.desc("size"), "invoice_no")
+        first_in_groups(in_large, "code", min_baskets - 1, F.desc("size"), "invoice_no")
     )
-    remaining = in_large.join(set_aside, ["invoice_no", "stock_code"], "left_anti")
+    remaining = in_large.join(set_aside, ["invoice_no", "code"], "left_anti")
     tiles = _whole_tiles(in_small).unionByName(_split_tiles(remaining, tile_width))
 
-    aside = set_aside.groupBy("stock_code").agg(F.collect_list("invoice_no"))
+    aside = set_aside.groupBy("code").agg(F.collect_list("invoice_no"))
     unchecked = F.array_union(F.coalesce("aside_a", F.array()), F.coalesce("aside_b", F.array()))
     candidates = materialize(
         _count_pairs(tiles)
@@ -94,7 +99,7 @@ def _count_pairs_with_prefix_filter(
         .select(*PAIR, "pair_baskets", unchecked.alias("unchecked"))
         .where(F.col("pair_baskets") + F.size("unchecked") >= min_baskets)
     )
-    members = in_large.select("invoice_no", "stock_code")
+    members = in_large.select("invoice_no", "code")
     confirmed = (
         candidates.select(*PAIR, F.explode("unchecked").alias("invoice_no"))
         .join(members.toDF("invoice_no", "code_a"), ["invoice_no", "code_a"], "left_semi")
@@ -112,8 +117,8 @@ def _count_pairs_with_prefix_filter(
 def _whole_tiles(items: DataFrame) -> DataFrame:
     """One tile per small basket. A tile without ``others`` pairs its ``codes`` with each other."""
     return items.groupBy("invoice_no").agg(
-        F.sort_array(F.collect_list("stock_code")).alias("codes"),
-        F.lit(None).cast("array<string>").alias("others"),
+        F.sort_array(F.collect_list("code")).alias("codes"),
+        F.lit(None).cast("array<bigint>").alias("others"),
     )
 
 
@@ -122,7 +127,7 @@ def _split_tiles(items: DataFrame, width: int) -> DataFrame:
 
     The tiles are grouped by their coordinates, which spreads one basket over the cluster.
     """
-    code, block, partner = F.col("stock_code"), F.col("block"), F.col("partner")
+    code, block, partner = F.col("code"), F.col("block"), F.col("partner")
     blocks = F.ceil(F.col("size") / width)
     return (
         items.withColumn("block", F.pmod(F.xxhash64(code), blocks))

@@ -54,6 +54,38 @@ WHERE invoice_date IS NOT NULL
 """
 
 
+def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw lines with their five text columns normalised."""
+    return cleaning.normalize_text(tables.lines_to_clean(spark, data_dir))
+
+
+NORMALIZE_TEXT_SQL = f"SELECT * REPLACE ({sql.NORMALIZED_TEXT}) FROM raw_lines"
+
+
+def add_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw lines with their signed value."""
+    return cleaning.add_line_value(tables.raw_lines(spark, data_dir))
+
+
+ADD_LINE_VALUE_SQL = f"SELECT *, {sql.LINE_VALUE} AS total_line_value FROM raw_lines"
+
+
+def add_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines with a valid time, and the calendar columns of that time."""
+    return cleaning.add_calendar(parse_timestamps(spark, data_dir))
+
+
+ADD_CALENDAR_SQL = f"SELECT *, {sql.CALENDAR} FROM ({PARSE_TIMESTAMPS_SQL})"
+
+
+def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines without the repeats that separate loads left in them."""
+    return cleaning.dedupe_lines(tables.posted_lines(spark, data_dir))
+
+
+DEDUPE_LINES_SQL = "SELECT DISTINCT * FROM posted_lines"
+
+
 def standardized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines, typed, normalised and with value and calendar, but repeats still in."""
     accepted = cleaning.accepted_lines(tables.lines_to_clean(spark, data_dir))

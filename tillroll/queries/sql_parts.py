@@ -43,26 +43,34 @@ def rounded(numerator: str, denominator: str, places: int = 2, *, half_up: bool
     return f"CAST({signed} AS DOUBLE) / {10**places}"
 
 
-def accepted(source: str, *extra_columns: str) -> str:
-    """The clean lines of the raw lines in ``source``, before repeats are removed."""
-    extra = "".join(f", {name}" for name in extra_columns)
-    return rf"""
-SELECT invoice_no, stock_code,
+_CUSTOMER = stripped("customer_id")
+_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+
+NORMALIZED_TEXT = f"""
+    {stripped("invoice_no")} AS invoice_no,
+    upper({stripped("stock_code")}) AS stock_code,
     array_to_string(list_transform(
-        regexp_extract_all(description, '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|[^\p{{Lu}}\p{{Ll}}\p{{Lt}}]+'),
+        regexp_extract_all({stripped("description")}, '[{_CASED}]+|[^{_CASED}]+'),
         lambda word: upper(word[1]) || lower(word[2:])), '') AS description,
-    quantity, sold AS invoice_date, unit_price,
-    CASE WHEN length(customer_id) >= 5 THEN customer_id
-        WHEN customer_id[1] IN ('+', '-') THEN customer_id[1] || lpad(customer_id[2:], 4, '0')
-        ELSE lpad(customer_id, 5, '0') END AS customer_id,
-    country, {LINE_VALUE} AS total_line_value,
-    CAST(year(sold) AS SMALLINT) AS invoice_year, CAST(month(sold) AS TINYINT) AS invoice_month,
-    strftime(sold, '%b') AS month_name, dayname(sold) AS day_of_week,
-    CAST(hour(sold) AS TINYINT) AS invoice_hour, CAST(week(sold) AS TINYINT) AS week_no{extra}
+    CASE WHEN length({_CUSTOMER}) >= 5 THEN {_CUSTOMER}
+        WHEN {_CUSTOMER}[1] IN ('+', '-') THEN {_CUSTOMER}[1] || lpad({_CUSTOMER}[2:], 4, '0')
+        ELSE lpad({_CUSTOMER}, 5, '0') END AS customer_id,
+    {stripped("country")} AS country"""
+
+CALENDAR = """
+    CAST(year(invoice_date) AS SMALLINT) AS invoice_year,
+    CAST(month(invoice_date) AS TINYINT) AS invoice_month,
+    strftime(invoice_date, '%b') AS month_name, dayname(invoice_date) AS day_of_week,
+    CAST(hour(invoice_date) AS TINYINT) AS invoice_hour,
+    CAST(week(invoice_date) AS TINYINT) AS week_no"""
+
+
+def accepted(source: str, *extra_columns: str) -> str:
+    """The clean lines of the raw lines in ``source``, before repeats are removed."""
+    return f"""
+SELECT {RAW}, {LINE_VALUE} AS total_line_value, {", ".join([CALENDAR, *extra_columns])}
 FROM (
-    SELECT {stripped("invoice_no")} AS invoice_no, upper({stripped("stock_code")}) AS stock_code,
-        {stripped("description")} AS description, quantity, {SALE_TIME} AS sold, unit_price,
-        {stripped("customer_id")} AS customer_id, {stripped("country")} AS country{extra}
+    SELECT * REPLACE ({SALE_TIME} AS invoice_date, {NORMALIZED_TEXT})
     FROM (SELECT * FROM {source} WHERE {REJECTION_REASON} IS NULL))"""
 
 

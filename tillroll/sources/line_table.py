@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schema import LINE_COLUMNS, SALE_DATE, require_columns
+from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA, SALE_DATE, require_columns
 from tillroll.sources import folders
 from tillroll.sources.stored_table import StoredTable
 from tillroll.workspace import materialize
@@ -36,6 +36,10 @@ class LineTable(StoredTable):
         is_line = F.col("invoice_year").isNotNull()
         return self.read().where(is_line).select(*LINE_COLUMNS, *extra_columns)
 
+    def create_empty(self) -> None:
+        """Make the table without any lines, unless it exists."""
+        self.create(_as_stored(self.spark.createDataFrame([], LINE_SCHEMA), F.lit(None)).schema)
+
     def replace_lines(self, lines: DataFrame) -> None:
         """Make ``lines`` the whole table."""
         self.replace(_as_stored(lines, sent_at=F.lit(None)))

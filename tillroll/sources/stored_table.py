@@ -75,6 +75,11 @@ class StoredTable:
             changed = changed.union(self._join_superseding(self._scan(older), upserts, "left_semi"))
         return changed.drop("batch")
 
+    def create(self, schema: StructType) -> None:
+        """Make an empty table, unless there is one already."""
+        if not self.exists:
+            self._commit(None, schema=schema.jsonValue())
+
     def replace(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
         """Make ``rows`` the whole table."""
         batch = self._write_batch(rows)
@@ -82,7 +87,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
         """Add ``rows``."""
-        if not self.exists:
+        if not self.version.batches:
             return self.replace(rows, marks)
         batch = self._write_batch(self._conform(rows))
         self._commit(marks, batches=[*self.version.batches, batch])
@@ -91,7 +96,7 @@ class StoredTable:
         self, rows: DataFrame, key: Sequence[str], marks: Mapping[str, int] | None = None
     ) -> None:
         """Add ``rows`` in place of all stored rows that have one of their keys."""
-        if not self.exists:
+        if not self.version.batches:
             return self.replace(rows, marks)
         if self.version.upserts and self.version.key != list(key):
             raise ValueError(f"{self.path} is keyed by {self.version.key}, not by {list(key)}")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillroll.functions import measures
 from tillroll.operators import cleaning
@@ -21,6 +22,8 @@ LOAD_LOG = "_load_log"
 
 FILES_PER_TRIGGER = 2_000
 
+_LOAD_LOG_SCHEMA = "file string, loaded_count long, malformed_count long, revenue decimal(28,2)"
+
 
 def unseen_lines(feed: DataFrame) -> DataFrame:
     """The accepted lines of a raw stream, each once. The state keeps a SHA-256 digest per line."""
@@ -61,6 +64,7 @@ def clean_feed_into_table(
     Refused rows go to ``<table>/_rejected`` as they came, with their reason.
     """
     spark, name = feed.sparkSession, "clean_lines"
+    LineTable(spark, table_path).create_empty()
     accepted = unseen_lines(feed).select(F.struct("*").alias("accepted"))
     rejected = cleaning.rejected_lines(feed).select(F.struct("*").alias("rejected"))
 
@@ -92,6 +96,8 @@ def load_arriving_csv(
     """
     folders.require_input(spark, landing_folder, "landing folder")
     name = "csv_load"
+    LineTable(spark, table_path).create_empty()
+    StoredTable(spark, f"{table_path}/{LOAD_LOG}").create(StructType.fromDDL(_LOAD_LOG_SCHEMA))
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")

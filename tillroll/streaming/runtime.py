@@ -94,6 +94,7 @@ def keep_current(
 ) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate that each batch changes into a stored table."""
     spark = totals.sparkSession
+    StoredTable(spark, table_path).create(totals.schema)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table = StoredTable(spark, table_path)
