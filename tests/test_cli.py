@@ -69,6 +69,12 @@ def test_missing_input_gives_one_line_and_writes_nothing(spark, tmp_path, capsys
     assert not (tmp_path / "out").exists()
 
 
+def test_a_mistake_in_a_statement_is_named(spark, tmp_path, capsys):
+    data_dir = write_data_dir(tmp_path, posted_lines=[line()])
+    assert main(["sql", f"{data_dir}/posted_lines.parquet", "SELECT price FROM sales_lines"]) == 1
+    assert "tillroll sql: [UNRESOLVED_COLUMN" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(capsys, command):
     with pytest.raises(SystemExit, match="0"):

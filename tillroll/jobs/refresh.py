@@ -1,5 +1,6 @@
 """The whole chain, from delivered archives to the loaded table, reports and chart data."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tillroll.sources.results import save_result
 from tillroll.sources.workbooks import decode_workbooks
 from tillroll.workspace import run_together
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse(NamedTuple):
     """Where a refresh keeps what it makes."""
@@ -42,14 +45,18 @@ def refresh_from_archives(
     that is stopped anywhere and started again therefore loses and doubles nothing.
     """
     warehouse = Warehouse.under(output_folder)
+    log.info("Unpacking %s into %s", archive_folder, warehouse.workbooks)
     deliveries = unpack_archives(spark, archive_folder, warehouse.workbooks)
     extracted = F.col("status") == EXTRACTED
 
     # The report decides what is read: the folder may still hold workbooks of withdrawn deliveries.
     files = deliveries.where(extracted).select("workbook", "byte_count").toDF("path", "size")
+    log.info("Cleaning the workbooks into %s", warehouse.clean)
     cleaned = export_clean_lines(decode_workbooks(files), warehouse.clean)
+    log.info("Loading %s", warehouse.table)
     loaded = load_csv_to_table(spark, cleaned.csv_folder, warehouse.table)
 
+    log.info("Saving %s and %s", warehouse.reports, warehouse.charts)
     run_together(
         spark,
         [
