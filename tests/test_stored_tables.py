@@ -52,6 +52,22 @@ def test_changed_rows_include_the_superseded_ones(table, pairs):
     assert table.changed_since(2) is None
 
 
+def test_adopted_files_are_read_in_place_until_compaction(table, pairs, tmp_path):
+    source = tmp_path / "source"
+    pairs(("a", 1), ("b", 2)).write.parquet(str(source))
+    files = {path: path.read_bytes() for path in source.iterdir()}
+
+    table.adopt(str(source))
+    table.upsert(pairs(("a", 5)), key=["key"])
+    assert sorted(reopened(table)) == [("a", 5), ("b", 2)]
+    assert any("/source/" in path for path in table.read().inputFiles())
+
+    table.compact()
+    assert sorted(reopened(table)) == [("a", 5), ("b", 2)]
+    assert not any("/source/" in path for path in table.read().inputFiles())
+    assert files == {path: path.read_bytes() for path in source.iterdir()}
+
+
 def test_a_reader_keeps_the_state_it_opened(table, pairs):
     before = table.read()
     table.replace(pairs(("z", 0)))

@@ -1,220 +1,89 @@
-"""Products that are bought together. A basket is the set of stock codes on one invoice.
-
-All counts are exact and every basket takes part, however large.
-"""
+"""Products that are bought together. A basket is the set of stock codes on one invoice."""
 
 import math
 from fractions import Fraction
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
-from tillroll.plans.joins import join_groups
-from tillroll.plans.ranking import first_in_groups
+from tillroll.plans.cooccurrence import TILE_WIDTH, frequent_pairs, frequent_sets
 from tillroll.workspace import materialize
 
-# A basket with more codes than this is large: it is never expanded in one piece.
-TILE_WIDTH = 512
 
-PAIR = ["code_a", "code_b"]
+class _Baskets(NamedTuple):
+    """Baskets cut down to the ``codes`` that are in ``threshold`` of all ``total`` baskets.
 
+    Each such code has a number, ``item``, which is cheaper to pair than its text.
+    """
 
-def _basket_items(lines: DataFrame) -> DataFrame:
-    return materialize(lines.select("invoice_no", "stock_code").dropna().distinct())
+    members: DataFrame
+    codes: DataFrame
+    total: int
+    threshold: int
 
 
-def _frequent_codes(items: DataFrame, min_baskets: int) -> DataFrame:
-    """The stock codes in enough ``baskets``, numbered in ``code``, which is cheaper to pair."""
-    counts = items.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-    frequent = counts.where(F.col("baskets") >= min_baskets)
-    return materialize(frequent.withColumn("code", F.monotonically_increasing_id()))
+def _baskets(lines: DataFrame, min_baskets: int, min_support: float = 0) -> _Baskets:
+    contents = materialize(lines.select("invoice_no", "stock_code").dropna().distinct())
+    total = contents.select("invoice_no").distinct().count()
+    threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
+    codes = materialize(
+        contents.groupBy("stock_code")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= threshold)
+        .withColumn("item", F.monotonically_increasing_id())
+    )
+    members = contents.join(codes, "stock_code").select(F.col("invoice_no").alias("basket"), "item")
+    return _Baskets(members, codes, total, threshold)
 
 
 def product_pair_affinity(
     lines: DataFrame, min_baskets: int = 5, tile_width: int = TILE_WIDTH
 ) -> DataFrame:
-    """Pairs of codes that share at least ``min_baskets`` baskets, with confidence and lift.
-
-    Codes too rare to qualify are dropped first. Pairs are formed only within tiles of bounded
-    width, and are counted in the task that forms them.
-    """
-    items = _basket_items(lines)
-    codes = _frequent_codes(items, min_baskets)
-    usable = items.join(codes, "stock_code").select("invoice_no", "code")
-    sizes = items.groupBy("invoice_no").agg(F.count("*").alias("size"))
-    is_large = F.col("size") > tile_width
-    all_baskets, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
-    if large_count:
-        large_baskets = materialize(sizes.where(is_large))
-        pairs = _count_pairs_with_prefix_filter(usable, large_baskets, min_baskets, tile_width)
-    else:
-        pairs = _count_pairs(_whole_tiles(usable))
-
-    about = codes.select("code", F.struct("stock_code", "baskets"))
+    """Pairs of codes that share at least ``min_baskets`` baskets, with confidence and lift."""
+    baskets = _baskets(lines, min_baskets)
+    about = baskets.codes.select("item", F.struct("stock_code", "baskets"))
     first, second = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
-    both, with_a, with_b = F.col("pair_baskets"), first["baskets"], second["baskets"]
+    both, with_a, with_b = F.col("baskets"), first["baskets"], second["baskets"]
     return (
-        pairs.where(both >= min_baskets)
-        .join(about.toDF("code_a", "about_a"), "code_a")
-        .join(about.toDF("code_b", "about_b"), "code_b")
+        frequent_pairs(baskets.members, min_baskets, tile_width)
+        .join(about.toDF("item_a", "about_a"), "item_a")
+        .join(about.toDF("item_b", "about_b"), "item_b")
         .select(
             first["stock_code"].alias("code_a"),
             second["stock_code"].alias("code_b"),
-            both,
+            both.alias("pair_baskets"),
             with_a.alias("baskets_a"),
             with_b.alias("baskets_b"),
             ratio(both, with_a).alias("confidence_a_to_b"),
             ratio(both, with_b).alias("confidence_b_to_a"),
-            ratio(both * float(all_baskets), with_a.cast("double") * with_b).alias("lift"),
-        )
-    )
-
-
-def _count_pairs_with_prefix_filter(
-    items: DataFrame, large_baskets: DataFrame, min_baskets: int, tile_width: int
-) -> DataFrame:
-    """Exact counts for at least the pairs that reach ``min_baskets``, sparing the largest baskets.
-
-    Each code sets its ``min_baskets - 1`` largest large baskets aside. A qualifying pair shares one
-    basket more than that, so it is still found in the others (prefix filtering; Chaudhuri et al.,
-    2006). Only the pairs found are looked up in the baskets set aside, and so a giant basket forms
-    no pairs at all.
-    """
-    in_small = items.join(large_baskets, "invoice_no", "left_anti")
-    in_large = materialize(items.join(large_baskets, "invoice_no"))
-    set_aside = materialize(
-        first_in_groups(in_large, "code", min_baskets - 1, F.desc("size"), "invoice_no")
-    )
-    remaining = in_large.join(set_aside, ["invoice_no", "code"], "left_anti")
-    tiles = _whole_tiles(in_small).unionByName(_split_tiles(remaining, tile_width))
-
-    aside = set_aside.groupBy("code").agg(F.collect_list("invoice_no"))
-    unchecked = F.array_union(F.coalesce("aside_a", F.array()), F.coalesce("aside_b", F.array()))
-    candidates = materialize(
-        _count_pairs(tiles)
-        .transform(join_groups, aside.toDF("code_a", "aside_a"), ["code_a"], "left")
-        .transform(join_groups, aside.toDF("code_b", "aside_b"), ["code_b"], "left")
-        .select(*PAIR, "pair_baskets", unchecked.alias("unchecked"))
-        .where(F.col("pair_baskets") + F.size("unchecked") >= min_baskets)
-    )
-    members = in_large.select("invoice_no", "code")
-    confirmed = (
-        candidates.select(*PAIR, F.explode("unchecked").alias("invoice_no"))
-        .join(members.toDF("invoice_no", "code_a"), ["invoice_no", "code_a"], "left_semi")
-        .join(members.toDF("invoice_no", "code_b"), ["invoice_no", "code_b"], "left_semi")
-        .select(*PAIR, F.lit(1).alias("pair_baskets"))
-    )
-    return (
-        candidates.drop("unchecked")
-        .unionByName(confirmed)
-        .groupBy(*PAIR)
-        .agg(F.sum("pair_baskets").alias("pair_baskets"))
-    )
-
-
-def _whole_tiles(items: DataFrame) -> DataFrame:
-    """One tile per small basket. A tile without ``others`` pairs its ``codes`` with each other."""
-    return items.groupBy("invoice_no").agg(
-        F.sort_array(F.collect_list("code")).alias("codes"),
-        F.lit(None).cast("array<bigint>").alias("others"),
-    )
-
-
-def _split_tiles(items: DataFrame, width: int) -> DataFrame:
-    """Cut each basket into blocks of about ``width`` codes, and make a tile of each two blocks.
-
-    The tiles are grouped by their coordinates, which spreads one basket over the cluster.
-    """
-    code, block, partner = F.col("code"), F.col("block"), F.col("partner")
-    blocks = F.ceil(F.col("size") / width)
-    return (
-        items.withColumn("block", F.pmod(F.xxhash64(code), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy(
-            "invoice_no",
-            F.least(block, partner).alias("row"),
-            F.greatest(block, partner).alias("column"),
-        )
-        .agg(
-            F.sort_array(F.collect_list(F.when(block <= partner, code))).alias("codes"),
-            F.collect_list(F.when(block > partner, code)).alias("others"),
-        )
-        .select(
-            "invoice_no",
-            "codes",
-            F.when(F.col("row") < F.col("column"), F.col("others")).alias("others"),
+            ratio(both * float(baskets.total), with_a.cast("double") * with_b).alias("lift"),
         )
     )
 
 
-def _count_pairs(tiles: DataFrame) -> DataFrame:
-    """The number of tiles in which each pair occurs."""
-    later_codes = F.slice("codes", F.col("position") + 2, F.size("codes"))
-    return (
-        tiles.select("codes", "others", F.posexplode("codes").alias("position", "code"))
-        .select("code", F.explode(F.coalesce("others", later_codes)).alias("other"))
-        .groupBy(
-            F.least("code", "other").alias("code_a"), F.greatest("code", "other").alias("code_b")
-        )
-        .agg(F.count("*").alias("pair_baskets"))
-    )
-
-
 def frequent_product_sets(
     lines: DataFrame, min_baskets: int = 10, min_support: float = 0.005
 ) -> DataFrame:
     """All sets of codes, of any size, in at least ``min_baskets`` and ``min_support`` of baskets.
 
-    Sets grow by one code per pass (pattern growth over projected baskets). A projection is a
-    frequent set with the greater codes that one of its baskets could add. Counts are summed where
-    the projections lie, whereas MLlib's FP-growth sends all baskets of a code to one task. A
-    projection has only frequent codes, and at most ``mean basket size / min_support`` codes are.
+    At most ``mean basket size / min_support`` codes are that frequent, which bounds what is kept of
+    even the largest basket.
     """
-    items = _basket_items(lines)
-    all_baskets = items.select("invoice_no").distinct().count()
-    threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
-    codes = _frequent_codes(items, threshold)
-
-    found = [codes.select(F.array("stock_code").alias("stock_codes"), "baskets")]
-    projections = (
-        items.join(codes, "stock_code", "left_semi")
-        .groupBy("invoice_no")
-        .agg(F.sort_array(F.collect_list("stock_code")).alias("addable"))
-        .groupBy("addable")
-        .agg(F.count("*").alias("baskets"))
-        .withColumn("stock_codes", F.array().cast("array<string>"))
-    )
-    while True:
-        projections = _grow(materialize(projections.where(F.size("addable") > 1)))
-        additions = materialize(
-            projections.select("stock_codes", "baskets", F.explode("addable").alias("code"))
-            .groupBy("stock_codes", "code")
-            .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= threshold)
-        )
-        if additions.isEmpty():
-            break
-        grown = F.array_append("stock_codes", F.col("code"))
-        found.append(additions.select(grown.alias("stock_codes"), "baskets"))
-        frequent = additions.groupBy("stock_codes").agg(F.collect_list("code").alias("frequent"))
-        projections = join_groups(projections, frequent, ["stock_codes"]).select(
-            "stock_codes", F.array_intersect("addable", "frequent").alias("addable"), "baskets"
+    baskets = _baskets(lines, min_baskets, min_support)
+    singles = baskets.codes.select(F.array("item").alias("items"), "baskets")
+    found = reduce(DataFrame.union, frequent_sets(baskets.members, baskets.threshold), singles)
+    return (
+        found.withColumn("item", F.explode("items"))
+        .join(baskets.codes.drop("baskets"), "item")
+        .groupBy("items", "baskets")
+        .agg(F.sort_array(F.collect_list("stock_code")).alias("stock_codes"))
+        .select(
+            "stock_codes",
+            F.size("stock_codes").alias("set_size"),
+            F.col("baskets").alias("basket_count"),
+            ratio(F.col("baskets"), F.lit(baskets.total)).alias("support"),
         )
-
-    return reduce(DataFrame.unionByName, found).select(
-        "stock_codes",
-        F.size("stock_codes").alias("set_size"),
-        F.col("baskets").alias("basket_count"),
-        ratio(F.col("baskets"), F.lit(all_baskets)).alias("support"),
-    )
-
-
-def _grow(projections: DataFrame) -> DataFrame:
-    """Add each addable code to the set in turn; the codes after it stay addable."""
-    return projections.select("*", F.posexplode("addable").alias("position", "code")).select(
-        F.array_append("stock_codes", F.col("code")).alias("stock_codes"),
-        F.slice("addable", F.col("position") + 2, F.size("addable")).alias("addable"),
-        "baskets",
     )

@@ -1,6 +1,6 @@
 """Sales by country. The country belongs to the line, so a customer can count in several."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
@@ -63,11 +63,9 @@ def country_basket_value(lines: DataFrame, above: float = 25) -> DataFrame:
 def country_revenue_share(lines: DataFrame, n: int | None = 10) -> DataFrame:
     """The ``n`` largest markets, each with its percentage of the revenue of all markets."""
     revenue = F.col("revenue")
+    countries = lines.groupBy("country").agg(measures.revenue().alias("revenue"))
     shares = (
-        lines.groupBy("country")
-        .agg(measures.revenue().alias("revenue"))
-        # This window holds one row per country.
-        .withColumn("overall", F.sum(revenue).over(Window.partitionBy()))
+        countries.withColumn("overall", countries.agg(F.sum(revenue)).scalar())
         .withColumn("revenue_share_pct", rounded_ratio(revenue * 100, F.col("overall")))
         .drop("overall")
     )

@@ -55,6 +55,10 @@ class LineTable(StoredTable):
         rows = sent.unionByName(voided, allowMissingColumns=True)
         self.upsert(_as_stored(rows, sent_at=F.col("sent_at")), key=["invoice_no"])
 
+    def read_adopted(self, source: str) -> DataFrame:
+        """Plain Parquet lines in the stored shape. They gain the layout below when compacted."""
+        return _as_stored(self.spark.read.parquet(source), sent_at=F.lit(None))
+
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Give each lookup column something to skip by, in place of an index.
 
@@ -97,7 +101,7 @@ def read_lines(spark: SparkSession, path: str, *, with_sale_date: bool = False)
     ``with_sale_date`` adds that column where it is stored, for filters on time to skip by.
     """
     folders.require_input(spark, path, "table of clean lines")
-    if folders.exists(spark, f"{path}/rows"):
+    if any(folders.exists(spark, f"{path}/{part}") for part in ("_versions", "rows")):
         table = LineTable(spark, path)
         return table.lines(SALE_DATE) if with_sale_date else table.lines()
     return require_columns(spark.read.parquet(path), LINE_COLUMNS, path).select(*LINE_COLUMNS)

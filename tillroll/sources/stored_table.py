@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,18 @@ from tillroll.sources import folders
 
 @dataclass(frozen=True)
 class TableVersion:
-    """One state of a table. ``marks`` record how far its writers have got with their input."""
+    """One state of a table.
+
+    ``adopted`` locates batches whose files lie outside the table's folder. ``marks`` record how far
+    the table's writers have got with their input.
+    """
 
     number: int = 0
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    adopted: dict[str, str] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
 
@@ -83,7 +89,17 @@ class StoredTable:
     def replace(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
         """Make ``rows`` the whole table."""
         batch = self._write_batch(rows)
-        self._commit(marks, schema=rows.schema.jsonValue(), batches=[batch], upserts=[])
+        self._commit(marks, schema=rows.schema.jsonValue(), batches=[batch], upserts=[], adopted={})
+
+    def adopt(self, source: str) -> None:
+        """Make the Parquet table at ``source`` the whole table, without copying or changing it.
+
+        Its files have to stay in place until the table is next compacted or replaced.
+        """
+        folders.require_input(self.spark, source, "table to adopt")
+        batch, schema = self._new_batch(), self.read_adopted(source).schema.jsonValue()
+        adopted = {batch: folders.qualify(self.spark, source)}
+        self._commit(None, schema=schema, batches=[batch], upserts=[], adopted=adopted)
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
         """Add ``rows``."""
@@ -116,12 +132,19 @@ class StoredTable:
         """Write one batch. Subclasses choose their own file layout here."""
         rows.write.parquet(folder)
 
+    def read_adopted(self, source: str) -> DataFrame:
+        """Read adopted files. Subclasses add the columns that their own batches have."""
+        return self.spark.read.parquet(source)
+
+    def _new_batch(self) -> str:
+        return f"{self.version.number + 1:012d}-{uuid.uuid4().hex[:8]}"
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = StructType.fromJson(self.version.schema)
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
 
     def _write_batch(self, rows: DataFrame) -> str:
-        batch = f"{self.version.number + 1:012d}-{uuid.uuid4().hex[:8]}"
+        batch = self._new_batch()
         self.write_files(rows, f"{self.path}/rows/batch={batch}")
         return batch
 
@@ -136,11 +159,16 @@ class StoredTable:
 
     def _scan(self, batches: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.version.schema).add("batch", StringType())
-        if not batches:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows")
-        paths = [f"{self.path}/rows/batch={batch}" for batch in batches]
-        return reader.parquet(*paths).select(*schema.names)
+        adopted = self.version.adopted
+        parts = [
+            self.read_adopted(adopted[batch]).withColumn("batch", F.lit(batch))
+            for batch in batches
+            if batch in adopted
+        ]
+        if own := [f"{self.path}/rows/batch={batch}" for batch in batches if batch not in adopted]:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows")
+            parts.append(reader.parquet(*own).select(*schema.names))
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema)
 
     def _join_superseding(self, rows: DataFrame, upserts: Sequence[str], how: str) -> DataFrame:
         """Semi- or anti-join ``rows`` with the later ones of ``upserts`` that have their key."""
