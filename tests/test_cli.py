@@ -47,7 +47,7 @@ def test_from_workbooks_through_changes_to_a_database(spark, run, tmp_path):
     run("export", "@table", "@export")
     url = f"jdbc:derby:{tmp_path}/database;create=true"
     run("load-database", "@export", url, "sales", "--batch-size", "3")
-    assert rows(run("query-database", url, "SELECT COUNT(*) AS n FROM sales")) == [(8,)]
+    assert rows(run("query-database", url, "SELECT COUNT(*) AS n FROM sales;")) == [(8,)]
 
     run("stream", "csv-load", "@export", "@streamed")
     assert read_lines(spark, str(tmp_path / "streamed")).count() == 8

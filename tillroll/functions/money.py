@@ -42,8 +42,11 @@ def rounded_ratio(
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
-    """The unrounded quotient as a double; null if the denominator is 0."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    """The double nearest to the quotient; null if the denominator is 0."""
+    # Whole pence convert to doubles without error, which pounds don't.
+    hundred = F.lit(Decimal(100))
+    top, bottom = (numerator * hundred).cast("double"), (denominator * hundred).cast("double")
+    return F.try_divide(top, bottom)
 
 
 def with_double_amounts(frame: DataFrame) -> DataFrame:

@@ -82,10 +82,10 @@ def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFr
     return customers.customer_revenue_concentration(posted_lines(spark, data_dir))
 
 
-CUSTOMER_REVENUE_CONCENTRATION_SQL = """
+CUSTOMER_REVENUE_CONCENTRATION_SQL = f"""
 SELECT customer_id, CAST(earned AS DOUBLE) AS revenue, row_number() OVER ranking AS place,
     CAST(sum(earned) OVER ranking AS DOUBLE) AS cumulative_revenue,
-    sum(earned) OVER ranking / nullif(sum(earned) OVER (), 0) AS cumulative_share,
+    {sql.ratio("sum(earned) OVER ranking", "sum(earned) OVER ()")} AS cumulative_share,
     row_number() OVER ranking / count(*) OVER () AS customer_share
 FROM (SELECT customer_id, sum(total_line_value) AS earned FROM posted_lines GROUP BY ALL)
 WINDOW ranking AS (ORDER BY earned DESC, customer_id)

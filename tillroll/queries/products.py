@@ -77,7 +77,7 @@ def product_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 PRODUCT_REVENUE_RANKING_SQL = f"""
 SELECT stock_code, description, CAST(earned AS DOUBLE) AS total_revenue,
     row_number() OVER ranking AS place,
-    sum(earned) OVER ranking / nullif(sum(earned) OVER (), 0) AS cumulative_share,
+    {sql.ratio("sum(earned) OVER ranking", "sum(earned) OVER ()")} AS cumulative_share,
     2 * (sum(earned) OVER ranking - earned) <= sum(earned) OVER () AS top_earner
 FROM (
     SELECT stock_code, description, sum(total_line_value) AS earned FROM posted_lines GROUP BY ALL)

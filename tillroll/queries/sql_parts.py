@@ -32,6 +32,11 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
 
 
+def ratio(numerator: str, denominator: str) -> str:
+    """The double nearest to the quotient of two amounts; null if the denominator is 0."""
+    return f"CAST(100 * {numerator} AS HUGEINT) / nullif(CAST(100 * {denominator} AS HUGEINT), 0)"
+
+
 def rounded(numerator: str, denominator: str, places: int = 2, *, half_up: bool = False) -> str:
     """The exact quotient of numbers with up to six decimals, rounded half to even or half up."""
     top = f"CAST(abs({numerator}) * {10 ** (6 + places)} AS HUGEINT)"

@@ -80,7 +80,8 @@ series AS (
     GROUP BY ALL)
 SELECT country, sales_date, CAST(earned AS DOUBLE) AS revenue,
     CAST(orders AS BIGINT) AS order_count,
-    avg(earned) OVER (days ROWS 6 PRECEDING) AS revenue_7d_mean,
+    {sql.ratio("sum(earned) OVER week", "count(*) OVER week")} AS revenue_7d_mean,
     CAST(earned - lag(earned, 7) OVER days AS DOUBLE) AS week_change
-FROM series WINDOW days AS (PARTITION BY country ORDER BY sales_date)
+FROM series
+WINDOW days AS (PARTITION BY country ORDER BY sales_date), week AS (days ROWS 6 PRECEDING)
 """

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,10 @@ def session_database(spark: SparkSession) -> Database:
     scheme, _, home = folders.qualify(spark, new_folder(spark, "database")).partition(":")
     if scheme != "file" or not runs_in_one_process(spark):
         raise ConfigurationError(f"Set {URL_SETTING} to a database that all executors can reach")
-    return Database(f"jdbc:derby:{home};create=true", max_connections=1)
+    Path(home).mkdir(parents=True)
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
+    # A bulk insert locks a whole Derby table, so a second connection would only wait and time out.
+    return Database(f"jdbc:derby:{home}/data;create=true", max_connections=1)
 
 
 @contextmanager
@@ -94,7 +98,8 @@ def query_database(
     ``numPartitions`` to fetch it over several connections.
     """
     check_connection(spark, database)
-    return _read(spark, database, f"({statement}) answer", **partitioning)
+    subquery = statement.strip().removesuffix(";")
+    return _read(spark, database, f"({subquery}\n) answer", **partitioning)
 
 
 def read_table(

@@ -10,7 +10,7 @@ from xml.etree.ElementTree import Element, fromstring, iterparse
 # How a workbook spells characters that XML can't hold, such as _x000D_ for a carriage return.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
-MAX_ROWS = 2**20
+MAX_ROW_NUMBER = 2**31 - 1
 
 Cell = str | float | None
 
@@ -40,7 +40,7 @@ class FirstSheet:
         positions, number = None, 0
         for row in self._stream(self._part, "row"):
             number = int(row.get("r", number + 1))
-            if not 0 < number <= MAX_ROWS:
+            if not 0 < number <= MAX_ROW_NUMBER:
                 raise ValueError(f"A sheet has no row {number}")
             cells = self._cells(row)
             if positions is not None:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources import folders
 from tillroll.sources.stored_table import StoredTable
+from tillroll.workspace import runs_in_one_process
 
 BYTES_PER_TRIGGER = 64 * 2**30
 
@@ -112,9 +113,13 @@ def keep_current(
 @contextmanager
 def _default_state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Each partition opens state stores of its own, and adaptive execution can't merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
