@@ -28,7 +28,7 @@ def test_cleaning_job_writes_lines_and_reports(spark, tmp_path):
     assert_same_rows(rows(read_export(spark, output.csv_folder)), rows(expected))
 
     saved = output.reports
-    assert {path.name for path in (tmp_path / "out" / "quality").iterdir()} == set(saved)
+    assert {path.name for path in (tmp_path / "out" / "quality").glob("*/")} == set(saved)
     funnel = sorted(rows(saved["cleaning_funnel"], "step_no", "rows_left"))
     assert [left for _, left in funnel] == [22, 20, 18, 14, 13, 10]
     assert saved["unreadable_workbooks"].count() == 1
@@ -87,7 +87,7 @@ def test_a_refresh_that_was_stopped_ends_like_an_unbroken_one(spark, tmp_path, s
         ("Germany", 2011, 11, 1, 1, 1, 1, 10.0),
         (UK, 2011, 11, 3, 2, 2, 3, 2.02),
     ]
-    assert len(list((output / "reports").iterdir())) == 25
-    assert {path.name for path in (output / "charts").iterdir()} == set(reports.CHARTS)
+    assert len(list((output / "reports").glob("*/"))) == 25
+    assert {path.name for path in (output / "charts").glob("*/")} == set(reports.CHARTS)
     failed = spark.read.parquet(str(output / "audit" / "failed_archives"))
     assert rows(failed, "name", "status") == [("3.zip", "unreadable")]

@@ -10,7 +10,7 @@ class MissingInputError(TillrollError, FileNotFoundError):
 
 
 class OutputInUseError(TillrollError, FileExistsError):
-    """An output location holds files that no earlier run of a job would have left there."""
+    """An output location holds files that no earlier run of a job left there."""
 
 
 class SchemaError(TillrollError, ValueError):

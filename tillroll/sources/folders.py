@@ -40,17 +40,22 @@ def require_input(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"No {what} at {path}")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is free or holds nothing but the part files of an earlier output."""
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Reserve ``path`` for an output, which a later run may replace; fail if it holds other data.
+
+    A hidden marker beside the folder tells our outputs from other tables that Spark has written.
+    Inside the folder it wouldn't survive a replacement that is stopped halfway.
+    """
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return
-    entries, own = (
-        len(file_system.globStatus(_locate(spark, f"{path}/{pattern}")[1]) or ())
-        for pattern in ("*", "{part-,_,.}*")
-    )
-    if entries > own or is_file(spark, path):
-        raise OutputInUseError(f"{path} holds more than an earlier output and won't be replaced")
+    parent, _, name = qualify(spark, path).rpartition("/")
+    marker = f"{parent}/.{name}.tillroll"
+    is_claimed = exists(spark, marker)
+    if file_system.exists(location) and (entries := len(file_system.listStatus(location))):
+        _, spark_files = _locate(spark, path + "/{part-,_,.}*")
+        if not is_claimed or entries > len(file_system.globStatus(spark_files) or ()):
+            raise OutputInUseError(f"{path} holds files of no earlier output and won't be replaced")
+    if not is_claimed:
+        file_system.create(_locate(spark, marker)[1]).close()
 
 
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
