@@ -1,3 +1,11 @@
 """Retail sales analytics on Spark, from delivered workbooks to reports, segments and forecasts."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with the job, so executors don't need the library installed. Such code imports
+# the names that it uses from the library, because a module would travel with all that it imports.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
