@@ -84,13 +84,16 @@ def rule_statistics(text: str | Column) -> Column:
 
 
 def fit_forest(
-    measured: DataFrame, labels: DataFrame, trees: int = 128, tree_rows: int = 256, seed: int = 0
+    measured: DataFrame, labels: DataFrame, trees: int = 256, tree_rows: int = 64, seed: int = 0
 ) -> Forest:
     """Grow a forest on the ``statistics`` of documents with enough words, and set its threshold.
 
-    Each tree sees ``tree_rows`` rows out of ``trees * tree_rows`` drawn by hash. The threshold
-    misjudges the fewest of all rows in ``labels`` (``doc_id``, and ``quality`` 1 or 0) that pass the
-    fixed rules; of equally good ones it is the middle one. If none is bad, nothing is rejected.
+    Each tree sees ``tree_rows`` rows out of ``trees * tree_rows`` drawn by hash. Junk of one kind
+    comes in clusters, which larger trees would take for normal.
+
+    The threshold misjudges the fewest of all rows in ``labels`` (``doc_id``, and ``quality`` 1 or
+    0) that pass the fixed rules; of equally good ones it is the middle one. If none of those rows
+    is bad, nothing is rejected.
     """
     draw = F.xxhash64("doc_id", "statistics", F.lit(seed))
     sample = measured.where(F.col("statistics.n_words") >= MIN_WORDS).orderBy(draw)
