@@ -4,8 +4,8 @@ Shingles are ordered from rare to frequent. Two sets that reach the threshold ha
 common near the start of that order, so only these prefixes are indexed. As in Deng, Tao and Li,
 "Overlap Set Similarity Joins with Theoretical Guarantees" (2018), sets are then split by size.
 *Light* sets enumerate the two-element subsets of their prefix and meet on an equal subset. *Heavy*
-sets scan the inverted lists of their prefix and count whom they meet twice. The boundary is the size
-at which the two together cost least. Every candidate pair is verified on the whole sets.
+sets scan the inverted lists of their prefix and count whom they meet twice. The boundary is the
+size at which the two together cost least. Every candidate pair is verified on the whole sets.
 
 Groups of copies stay linear. Equal sets are merged beforehand, the members of a crowded list are
 first compared with one pivot, and sets known to be in one group are never paired again.
@@ -227,12 +227,11 @@ def _prefix_postings(sets: DataFrame, similarity: Fraction) -> DataFrame:
 def _subset_postings(lists: DataFrame) -> DataFrame:
     """A row per set and pair of its listed shingles, in the form of ``_prefix_postings``."""
     prefixes = lists.groupBy("node", "size", "group").agg(
-        F.collect_list(F.struct("key", "reach")).alias("prefix")
+        F.sort_array(F.collect_list(F.struct("key", "reach"))).alias("prefix")
     )
     return (
-        prefixes.withColumn("first", F.explode("prefix"))
-        .withColumn("second", F.explode("prefix"))
-        .where(F.col("first.key") < F.col("second.key"))
+        prefixes.select("*", F.posexplode("prefix").alias("place", "second"))
+        .withColumn("first", F.explode(F.slice("prefix", 1, "place")))
         .select(
             F.xxhash64("first.key", "second.key").alias("key"),
             "node",
@@ -248,13 +247,14 @@ def _open_lists(postings: DataFrame, similarity: Fraction) -> DataFrame:
     """The postings that may still link two groups, each with a summary of its list.
 
     That is the list's ``length``, its largest group (``major``), the number of ``outsiders`` to
-    that group, and as ``pivot`` the node of least ``pivot_rank``.
+    that group, a ``min_hash`` of its sets, and as ``pivot`` the node of least ``pivot_rank``.
     """
     # Ranks are made unique by a fraction, so that all lists of a crowd agree on their pivot.
     rank = F.col("pivot_rank") + F.xxhash64("node") / 2.0**64
     groups = postings.groupBy("key", "group").agg(
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
+        F.min(F.xxhash64("node")).alias("min_hash"),
         F.min(rank).alias("rank"),
         F.min_by("node", rank).alias("pivot"),
     )
@@ -263,6 +263,7 @@ def _open_lists(postings: DataFrame, similarity: Fraction) -> DataFrame:
         (F.sum("members") - F.max("members")).alias("outsiders"),
         F.max_by("group", F.col("members") + F.xxhash64("group") / 2.0**64).alias("major"),
         F.min("smallest").alias("smallest"),
+        F.min("min_hash").alias("min_hash"),
         F.min_by("pivot", "rank").alias("pivot"),
     )
     return settle(
@@ -303,15 +304,22 @@ def _merge_crowds(
 
 
 def cheapest_boundary(lists: DataFrame) -> int:
-    """The set size up to which enumerating subsets saves most over scanning lists; 0 if none."""
+    """The set size up to which enumerating subsets saves most over scanning lists; 0 if none.
+
+    A subset spares no scanning if its two shingles list the same sets, as those of one passage do.
+    Equal min-hashes of the lists estimate how often that is so.
+    """
     strangers = F.when(F.col("group") == F.col("major"), F.col("outsiders")).otherwise(
         F.col("length") - 1
     )
-    per_set = lists.groupBy("node", "size").agg(
+    alike = lists.groupBy("node", "size", "min_hash").agg(
         F.count("*").alias("listed"), F.sum(strangers).alias("scanned")
     )
-    listed = F.col("listed")
-    saving = listed * ROW_COST + F.col("scanned") - listed * (listed - 1) / 2 * ROW_COST
+    listed, scanned = F.col("listed"), F.col("scanned")
+    per_set = alike.groupBy("node", "size").agg(
+        F.sum(listed).alias("listed"), F.sum(scanned - scanned * (listed - 1) / 2).alias("spared")
+    )
+    saving = F.col("spared") + (listed - listed * (listed - 1) / 2) * ROW_COST
     # Eight classes per doubling of the size make a few hundred rows at most.
     by_class = per_set.groupBy(F.floor(8 * F.log2("size"))).agg(
         F.max("size").alias("size"), F.sum(saving).alias("saving")
