@@ -140,12 +140,9 @@ def _gather(blocks: DataFrame, tally: Callable[[Block], Tally]) -> list[DataFram
 
         return pass_on
 
-    def deliver(parcels: DataFrame) -> DataFrame:
-        return parcels.repartitionById(base**depth, F.col("receiver").cast("int"))
-
-    levels = [deliver(blocks.mapInArrow(send, _PARCELS))]
+    levels = [blocks.mapInArrow(send, _PARCELS)]
     for level in range(1, depth):
-        levels.append(deliver(levels[-1].groupBy("receiver").applyInArrow(relay(level), _PARCELS)))
+        levels.append(levels[-1].groupBy("receiver").applyInArrow(relay(level), _PARCELS))
     return levels
 
 
