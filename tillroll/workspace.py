@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tillroll/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses.
+
+    Paths are grouped by application and day, so that a retention rule can tell which are done with:
+    those of applications that have ended, and the earlier days of a stream that keeps running.
+    """
+    run = f"{spark.sparkContext.applicationId}/{datetime.now(UTC):%Y-%m-%d}"
+    return f"{shared_folder(spark)}/tillroll/{run}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
