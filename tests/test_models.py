@@ -104,6 +104,18 @@ def test_offers_are_new_and_beat_the_most_popular_codes(spark, sample_dir, sales
     assert hits > 1.3 * popular_hits
 
 
+def test_baskets_of_any_size_count_without_being_paired(spark):
+    giants = spark.range(150_000).selectExpr(
+        "concat('giant', id % 3) AS customer_id",
+        "'1' AS invoice_no",
+        "concat('code', id DIV 3 + id % 3 * 5) AS stock_code",
+        "TIMESTAMP_NTZ '2011-01-01' AS invoice_date",
+    )
+    offers = recommendations.recommend_products(giants, "2011-02-01")
+    first = sorted(rows(offers.where("customer_id = 'giant0'"), "stock_code"))
+    assert first == [(f"code{number}",) for number in range(50_000, 50_010)]
+
+
 def test_offers_run_out_only_when_the_range_does(spark):
     purchases = {"all": "ABCD", "most": "ABC", "one": "A"}
     sold = [

@@ -1,46 +1,47 @@
-"""Which products to offer each customer next: item-to-item collaborative filtering.
+"""Which products to offer each customer next: a latent class model of baskets.
 
-A product points to those that often share its baskets, and a customer is offered what their own
-purchases point to most. Customers are never scored against the whole range.
+Baskets are sorted into themes, each of which has its own best sellers, and a customer is offered
+the best sellers of the themes that they shop in. Every line of every basket counts, but no two
+products are ever paired, so the work grows in step with the number of lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import measures
-from tillroll.operators.affinity import product_pair_affinity
-from tillroll.plans.ranking import first_in_groups, with_running_totals
+from tillroll.plans.joins import join_groups
+from tillroll.plans.ranking import first_in_groups, first_rows, with_running_totals
 from tillroll.workspace import materialize
 
-MIN_SHARED_BASKETS = 2
+REFINEMENTS = 3
+THEMES_PER_CODE = 4
+THEMES_PER_CUSTOMER = 4
 
-# Added to a product's baskets, so that a link seen in two of two baskets isn't taken as certain.
+# Added to a count that is divided by, so that two out of two isn't taken as certain.
 SMOOTHING_BASKETS = 5
+SMOOTHING_LINES = 50
 
 _PURCHASE = ["customer_id", "stock_code"]
+_BASKET = ["customer_id", "invoice_no"]
 
 
-def recommend_products(
-    lines: DataFrame, cutoff: str, n: int = 10, neighbours: int = 20
-) -> DataFrame:
+def recommend_products(lines: DataFrame, cutoff: str, n: int = 10, themes: int = 64) -> DataFrame:
     """The ``n`` best codes that each customer hadn't bought before ``cutoff``, by ``place``.
 
-    The model is each product's ``neighbours`` nearest products. Where those don't yield enough new
-    codes, the ones with the most customers fill the list, so it is short only if the range is.
-    ``bought_later`` says whether the customer went on to buy the code.
+    Where a customer's themes don't yield enough new codes, the ones with the most customers fill
+    the list, so it is short only if the range is. ``bought_later`` says whether the customer went
+    on to buy the code.
     """
     coded = lines.where(F.col("stock_code").isNotNull())
     is_history = F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz")
-    history = coded.where(is_history)
-    owned = materialize(
-        history.groupBy(*_PURCHASE).agg(measures.orders().alias("orders"))
-    )
+    items = materialize(coded.where(is_history).select(*_BASKET, "stock_code").distinct())
+    owned = materialize(items.select(*_PURCHASE).distinct())
+
+    themed = materialize(join_groups(items, _first_themes(items, themes), _BASKET))
+    for _ in range(REFINEMENTS):
+        themed = materialize(join_groups(items, _better_themes(themed), _BASKET))
 
-    nearest = materialize(_nearest_products(history, neighbours))
     related = materialize(
-        owned.join(nearest, "stock_code")
-        .groupBy("customer_id", F.col("neighbour").alias("stock_code"))
-        .agg(F.sum(F.greatest("orders", F.lit(1)) * F.col("closeness")).alias("score"))
+        _theme_best_sellers(themed, owned, n)
         .join(owned, _PURCHASE, "left_anti")
         .transform(first_in_groups, "customer_id", n, F.desc("score"), "stock_code")
     )
@@ -60,25 +61,63 @@ def recommend_products(
     )
 
 
-def _nearest_products(history: DataFrame, neighbours: int) -> DataFrame:
-    """``closeness`` is the smoothed share of a product's baskets that hold the neighbour too.
+def _millionths(share: Column) -> Column:
+    """Shares are summed as whole numbers, so that no choice depends on the order of summing."""
+    return F.ceil(share * 1e6)
 
-    It is kept in whole millionths, so that scores don't depend on the order of summing.
-    """
 
-    def link(code: str, neighbour: str, baskets: str) -> Column:
-        closeness = F.ceil(F.col("pair_baskets") * 1e6 / (F.col(baskets) + SMOOTHING_BASKETS))
-        return F.struct(
-            F.col(code).alias("stock_code"),
-            F.col(neighbour).alias("neighbour"),
-            closeness.alias("closeness"),
-        )
+def _first_themes(items: DataFrame, themes: int) -> DataFrame:
+    """The most bought codes each start a theme, and a basket joins that of the rarest it holds."""
+    by_baskets = [F.desc("count"), "stock_code"]
+    seeds = first_rows(items.groupBy("stock_code").count(), themes, *by_baskets).select(
+        "stock_code", F.row_number().over(Window.orderBy(*by_baskets)).alias("theme")
+    )
+    theme = F.coalesce(F.max("theme"), F.lit(1)).alias("theme")
+    return items.join(seeds, "stock_code", "left").groupBy(*_BASKET).agg(theme)
+
+
+def _better_themes(themed: DataFrame) -> DataFrame:
+    """Move each basket to the theme in which other baskets hold its codes most above chance."""
+    counts = materialize(themed.groupBy(F.col("theme").alias("choice"), "stock_code").count())
+    chance = F.sum("count") / counts.agg(F.sum("count")).scalar()
+    leanings = materialize(
+        counts.withColumn("baskets", F.sum("count").over(Window.partitionBy("stock_code")))
+        .transform(first_in_groups, "stock_code", THEMES_PER_CODE, F.desc("count"), "choice")
+        .transform(join_groups, counts.groupBy("choice").agg(chance.alias("chance")), ["choice"])
+    )
+    others = F.col("count") - (F.col("choice") == F.col("theme")).cast("int")
+    vote = _millionths(others / (F.col("baskets") + SMOOTHING_BASKETS) - F.col("chance"))
+    return (
+        themed.join(leanings, "stock_code")
+        .groupBy(*_BASKET, "choice")
+        .agg(F.sum(vote).alias("votes"))
+        .groupBy(*_BASKET)
+        .agg(F.max_by("choice", F.struct("votes", "choice")).alias("theme"))
+    )
 
-    both_ways = F.array(
-        link("code_a", "code_b", "baskets_a"), link("code_b", "code_a", "baskets_b")
+
+def _theme_best_sellers(themed: DataFrame, owned: DataFrame, n: int) -> DataFrame:
+    """Score codes by their share of each of a customer's main themes, weighted by purchases there.
+
+    Someone who owns k codes finds a theme's ``n`` best new ones among its first k + ``n``.
+    """
+    ranked = with_running_totals(
+        themed.groupBy("theme", "stock_code").count(),
+        order=[F.desc("count"), "stock_code"],
+        amounts={"theme_place": F.lit(1), "lines": F.col("count")},
+        within=["theme"],
+    )
+    share = _millionths(F.col("count") / (F.col("lines_total") + SMOOTHING_LINES))
+    return (
+        themed.groupBy("customer_id", "theme")
+        .agg(F.count("*").alias("weight"))
+        .transform(first_in_groups, "customer_id", THEMES_PER_CUSTOMER, F.desc("weight"), "theme")
+        .join(owned.groupBy("customer_id").agg(F.count("*").alias("owned_codes")), "customer_id")
+        .withColumn("theme_place", F.explode(F.sequence(F.lit(1), F.col("owned_codes") + n)))
+        .join(ranked, ["theme", "theme_place"])
+        .groupBy(*_PURCHASE)
+        .agg(F.sum(F.col("weight") * share).alias("score"))
     )
-    links = product_pair_affinity(history, MIN_SHARED_BASKETS).select(F.inline(both_ways))
-    return first_in_groups(links, "stock_code", neighbours, F.desc("closeness"), "neighbour")
 
 
 def _popular_fillers(owned: DataFrame, related: DataFrame, n: int) -> DataFrame:
