@@ -37,7 +37,8 @@ def title_case(text: Column) -> Column:
     """Lower-case letters that follow a cased letter and capitalise the rest: ``X-Large 3D``.
 
     ``initcap`` starts a word only after a space, so the text is first cut behind every other
-    character that has no case.
+    character that has no case. Most names have no such character and are spared the cutting.
     """
     runs = F.regexp_extract_all(text, F.lit(_WORD_RUN), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    by_runs = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    return F.when(text.rlike(rf"^[{_PLAIN}]*+\z"), F.initcap(text)).otherwise(by_runs)

@@ -48,9 +48,12 @@ def frequent_customers(lines: DataFrame, above: int = 20) -> DataFrame:
 
 def customer_profiles(lines: DataFrame, n: int | None = 20) -> DataFrame:
     """The ``n`` most valuable customers, with their mean basket over all of their countries."""
-    leaders = _most_valuable(_lifetime_values(lines), n)
+    spend = _revenue_by_country(lines).withColumnRenamed("total_revenue", "lifetime_value")
+    of_leaders = lines.join(_most_valuable(spend, n), "customer_id", "left_semi")
+    baskets = materialize(measures.condense(of_leaders, "customer_id", "country", "invoice_no"))
+    leaders = _lifetime_values(baskets)
     means = (
-        measures.condense(lines, "customer_id", "invoice_no")
+        measures.condense(baskets, "customer_id", "invoice_no")
         .groupBy("customer_id")
         .agg(
             mean_basket_value().alias("avg_basket_value"),

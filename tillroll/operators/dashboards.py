@@ -10,6 +10,7 @@ from tillroll.functions import measures
 from tillroll.functions.clock import month_start, year_month
 from tillroll.functions.money import with_double_amounts
 from tillroll.plans.joins import join_groups
+from tillroll.workspace import materialize
 
 CUBE_DIMENSIONS = ("country", "stock_code", "month")
 
@@ -24,7 +25,9 @@ def revenue_cube(lines: DataFrame) -> DataFrame:
     ``total_level`` adds 4 where the country is totalled over, 2 for the stock code and 1 for the
     month, which tells subtotals from null values. Distinct counts are exact at every level.
     """
-    facts = _with_month(lines)
+    facts = materialize(
+        measures.condense(_with_month(lines), "customer_id", "invoice_no", *CUBE_DIMENSIONS)
+    )
     sums = (
         measures.condense(facts, *CUBE_DIMENSIONS)
         .cube(*CUBE_DIMENSIONS)

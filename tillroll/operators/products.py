@@ -56,7 +56,8 @@ def priciest_products(lines: DataFrame, units_above: int = 100, n: int | None =
     """The ``n`` highest mean prices among products that sold more than ``units_above`` units.
 
     Each line counts once, whatever its quantity. Prices count to six places; NaN and infinite
-    ones are left out.
+    ones are left out. A price of 1e18 or more doesn't fit the exact sum, so its product's mean is
+    rounded from a floating-point one.
     """
     finite = F.when(F.abs("unit_price") < float("inf"), F.col("unit_price"))
     exact = F.col("unit_price").try_cast("decimal(24,6)")
@@ -67,7 +68,7 @@ def priciest_products(lines: DataFrame, units_above: int = 100, n: int | None =
         F.avg(finite).alias("rough_mean"),
         measures.units().alias("total_sold"),
     )
-    mean = F.when(F.col("beyond_decimals"), F.col("rough_mean")).otherwise(
+    mean = F.when(F.col("beyond_decimals"), F.bround("rough_mean", 2)).otherwise(
         rounded_ratio(F.col("price_sum"), F.col("price_count")).cast("double")
     )
     sellers = totals.where(F.col("total_sold") > units_above).select(
