@@ -9,10 +9,12 @@ import pytest
 
 import tillroll
 from tests.support.compare import rows
-from tests.support.files import archive, workbook_of, write_files
+from tests.support.files import CSV_HEADER, archive, csv_record, workbook_of, write_files
 from tests.support.rows import HAND_LINES, line, message, raw, write_data_dir, write_parquet
 from tillroll.cli import COMMANDS, main
 from tillroll.schema import FEED_SCHEMA, RAW_SCHEMA
+from tillroll.sources.csv_lines import read_export
+from tillroll.sources.database import Database, read_table
 from tillroll.sources.line_table import read_lines
 from tillroll.sources.stored_table import StoredTable
 
@@ -69,6 +71,38 @@ def test_missing_input_gives_one_line_and_writes_nothing(spark, tmp_path, capsys
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("command", "name"),
+    [("load", "A.CSV"), ("load-database", "A.CSV"), ("clean", "Y.XLSX"), ("refresh", "X.ZIP")],
+)
+def test_a_folder_without_input_replaces_nothing(spark, run, tmp_path, capsys, command, name):
+    book = workbook_of([raw(), raw(invoice_date="12/1/2010 8:26"), raw(invoice_date=40_000.5)])
+    contents = {
+        "A.CSV": "\n".join([CSV_HEADER, *[csv_record()] * 3]),
+        "Y.XLSX": book,
+        "X.ZIP": archive([("a.xlsx", book)]),
+    }
+    others = {f"_{name}": contents[name], f"{name}.gz": "x"}
+    write_files(tmp_path / "in", {name: contents[name]} | others)
+    out, url = str(tmp_path / "out"), f"jdbc:derby:{tmp_path}/database;create=true"
+    target = [url, "sales"] if command == "load-database" else [out]
+    formats = [] if name == "A.CSV" else ["--time-formats", "M/d/yyyy H:mm"]
+    run(command, "@in", *target, *formats)
+
+    assert main([command, write_files(tmp_path / "none", others), *target]) == 1
+    assert f"No {Path(name).suffix.lower()} file" in capsys.readouterr().err
+    stored = {
+        "load": lambda: read_lines(spark, out),
+        "load-database": lambda: read_table(spark, Database(url), "sales"),
+        "clean": lambda: read_export(spark, f"{out}/csv"),
+        "refresh": lambda: read_lines(spark, f"{out}/table"),
+    }
+    assert stored[command]().count() == 3
+    if command != "load-database":
+        first_output = f"{out}/workbooks" if command == "refresh" else out
+        assert spark.read.parquet(f"{first_output}/_skipped_files").count() == 2
+
+
 def test_a_mistake_in_a_statement_is_named(spark, tmp_path, capsys):
     data_dir = write_data_dir(tmp_path, posted_lines=[line()])
     assert main(["sql", f"{data_dir}/posted_lines.parquet", "SELECT price FROM sales_lines"]) == 1

@@ -128,3 +128,17 @@ def test_a_mass_of_equal_lines_is_written_by_several_tasks(spark, tmp_path):
     publish_lines(copies, str(tmp_path))
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
     assert sum(sizes) == 400_000 and max(sizes) <= 100_000
+
+
+def test_merging_keeps_batches_few_and_leaves_upserts_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.stored_table.MERGE_WIDTH", 3)
+    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+    StoredTable(spark, str(tmp_path)).upsert(spark.range(1), ["id"])
+    batches = []
+    for number in range(1, 11):
+        table = StoredTable(spark, str(tmp_path))
+        table.append(spark.range(number, number + 1))
+        table.merge_appends()
+        batches.append(len(table.version.batches) - 2)
+    assert batches == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(rows(table.read())) == [(number,) for number in range(11)]

@@ -106,10 +106,10 @@ def test_a_single_workbook_can_be_named(spark, tmp_path):
     assert read_workbooks(spark, f"file://{folder}/a.xlsx").lines.count() == 1
 
 
-def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
+def test_a_missing_folder_is_an_error_and_an_empty_one_may_be_allowed(spark, tmp_path):
     with pytest.raises(MissingInputError, match="folder of workbooks"):
         read_workbooks(spark, str(tmp_path / "absent"))
-    assert read_workbooks(spark, str(tmp_path)).lines.isEmpty()
+    assert read_workbooks(spark, str(tmp_path), allow_empty=True).lines.isEmpty()
 
 
 def test_sample_workbooks_read_as_by_pattern_matching(spark, sample_dir):

@@ -4,6 +4,8 @@ Sales times have no zone. ``date_format``, ``date_trunc`` and ``try_to_timestamp
 session's zone and move times that it skips, so no value here comes from them.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,22 @@ def parse_time(text: Column, time_format: str | None = None) -> Column:
     return F.to_timestamp_ntz(F.when(is_valid, text), pattern)
 
 
+def restated_time(text: Column, time_format: str) -> Column:
+    """``text`` in the standard format if all of it is a time in ``time_format``, else null."""
+    # Spark reads any number of digits for a single pattern letter, where one or two are meant.
+    shape = ""
+    for part in (match[0] for match in re.finditer(r"'[^']*'|\[.*\]|(.)\1*", time_format)):
+        if part in ("M", "d", "H", "h", "m", "s"):
+            shape += r"\d\d?"
+        elif part[0] in "ydHhms" or part == "MM":
+            shape += rf"\d{{{len(part)},}}"
+        else:
+            shape += ".*" if part[0].isalpha() or part[0] in "'[" else re.escape(part)
+    time = parse_time(F.when(text.rlike(rf"^{shape}\z"), text), time_format)
+    standard = F.substring_index(time.cast("string"), ".", 1)
+    return F.when(standard.rlike(_TIME_SHAPE), standard)
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month of ``time``."""
     return F.trunc(time.cast("date"), "month")

@@ -1,16 +1,20 @@
 """The cleaning job: from workbooks to clean CSV files and the reports that vouch for them."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, quality
+from tillroll.operators import cancellations, cleaning, quality
 from tillroll.schema import RAW_COLUMNS
 from tillroll.sources.csv_lines import write_csv
-from tillroll.sources.results import save_result, save_results
+from tillroll.sources.results import SKIPPED_FILES, report_skipped, save_results
+from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.workbooks import Workbooks, read_workbooks
 from tillroll.workspace import materialize
 
+UNSETTLED = "_unsettled_returns"
+
 
 class CleanOutput(NamedTuple):
     """Where the clean CSV files are, and the saved reports by name."""
@@ -20,15 +24,28 @@ class CleanOutput(NamedTuple):
 
 
 def clean_workbooks_to_csv(
-    spark: SparkSession, workbook_folder: str, output_folder: str
+    spark: SparkSession,
+    workbook_folder: str,
+    output_folder: str,
+    time_formats: Sequence[str] = (),
+    allow_empty: bool = False,
 ) -> CleanOutput:
-    """Clean all workbooks together into ``<output>/csv``, with reports in ``<output>/quality``."""
-    return export_clean_lines(read_workbooks(spark, workbook_folder), output_folder)
+    """Clean all workbooks together into ``<output>/csv``, with reports in ``<output>/quality``.
+
+    Times given as text may be in one of ``time_formats`` as well as in the standard format.
+    """
+    cleaning.check_time_formats(spark, time_formats)
+    workbooks = read_workbooks(spark, workbook_folder, allow_empty)
+    report_skipped(workbooks.skipped, f"{output_folder}/{SKIPPED_FILES}")
+    return export_clean_lines(workbooks, output_folder, time_formats)
 
 
-def export_clean_lines(workbooks: Workbooks, output_folder: str) -> CleanOutput:
+def export_clean_lines(
+    workbooks: Workbooks, output_folder: str, time_formats: Sequence[str] = ()
+) -> CleanOutput:
     """Clean, export and report on workbooks that have been read, replacing earlier output."""
-    raw = workbooks.lines.select(*RAW_COLUMNS)
+    entered = cleaning.restate_times(workbooks.lines, time_formats)
+    raw = entered.select(*RAW_COLUMNS)
     lines = materialize(cleaning.clean_lines(raw))
     csv_folder = f"{output_folder}/csv"
     write_csv(lines, csv_folder)
@@ -40,7 +57,7 @@ def export_clean_lines(workbooks: Workbooks, output_folder: str) -> CleanOutput:
         "unreadable_workbooks": lambda: workbooks.unreadable,
         "baseline_profile": lambda: quality.column_profile(raw),
         "cleaning_funnel": lambda: quality.cleaning_funnel(raw),
-        "rejected_lines": lambda: cleaning.rejected_lines(workbooks.lines),
+        "rejected_lines": lambda: cleaning.rejected_lines(entered),
         "value_summary": values_with_repeats,
         "residual_nulls": lambda: quality.residual_nulls(lines),
         "dataset_summary": lambda: quality.dataset_summary(lines),
@@ -50,5 +67,19 @@ def export_clean_lines(workbooks: Workbooks, output_folder: str) -> CleanOutput:
 
 
 def quarantine_rejected_lines(raw: DataFrame, path: str) -> DataFrame:
-    """Save the lines that cleaning refuses, with their reasons, in place of earlier ones."""
-    return save_result(cleaning.rejected_lines(raw), path)
+    """Store the lines that cleaning refuses, with their reasons, in place of earlier ones."""
+    quarantine = StoredTable(raw.sparkSession, path)
+    quarantine.replace(cleaning.rejected_lines(raw))
+    return quarantine.read()
+
+
+def publish_net_sales(raw: DataFrame, table_path: str) -> DataFrame:
+    """Store the clean lines net of returns, in place of earlier ones, and return them as stored.
+
+    Returns with units that found no sale go to ``<table>/_unsettled_returns``.
+    """
+    spark, settlement = raw.sparkSession, cancellations.settle_returns(raw)
+    StoredTable(spark, f"{table_path}/{UNSETTLED}").replace(settlement.unsettled)
+    table = StoredTable(spark, table_path)
+    table.replace(settlement.net_sales)
+    return table.read()

@@ -3,13 +3,15 @@
 Each job changes its table in one atomic step and gives the same table when run twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.functions.money import with_double_amounts
 from tillroll.functions.text import strip
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators import cleaning
 from tillroll.plans.joins import join_groups
 from tillroll.schema import FEED_SCHEMA, LINE_COLUMNS, RAW_COLUMNS, SALE_DATE, require_columns
 from tillroll.sources.line_table import PARTITION_COLUMNS, LineTable
@@ -32,7 +34,7 @@ def append_new_lines(delivery: DataFrame, table_path: str) -> DataFrame:
     a new one. Stored lines are never changed.
     """
     table = LineTable(delivery.sparkSession, table_path)
-    lines = materialize(clean_lines(delivery))
+    lines = materialize(cleaning.clean_lines(delivery))
     if table.exists:
         nearby = table.lines(SALE_DATE).where(_on_the_days_of(lines)).select(*RAW_COLUMNS)
         # In this direction a small delivery is broadcast, and the table is never shuffled.
@@ -55,6 +57,34 @@ def _on_the_days_of(lines: DataFrame) -> Column:
     return F.expr(f"{SALE_DATE} IN ({literals})")
 
 
+def replay_quarantine(
+    spark: SparkSession, table_path: str, quarantine_path: str, time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Move the quarantined lines whose times are in one of the given formats to the table.
+
+    The table is changed first and skips lines that it has, so a run that is stopped between the two
+    changes is finished by the next. Returns the numbers of rows recovered, added and still left.
+    """
+    cleaning.check_time_formats(spark, time_formats)
+    LineTable(spark, table_path).require()
+    quarantine = StoredTable(spark, quarantine_path)
+    restated = cleaning.restate_times(
+        quarantine.read().withColumn("entered", F.col("invoice_date")), time_formats
+    )
+    is_recovered = (F.col("reason") == "bad_date") & cleaning.sale_time(restated).isNotNull()
+    recovered = restated.where(is_recovered)
+
+    added = append_new_lines(recovered, table_path)
+    rest = restated.where(~is_recovered).withColumn("invoice_date", F.col("entered"))
+    quarantine.replace(rest.drop("entered"))
+    return recovered.agg(F.count("*").alias("recovered_count")).withColumns(
+        {
+            "added_count": added.agg(F.count("*")).scalar(),
+            "quarantined_count": quarantine.read().agg(F.count("*")).scalar(),
+        }
+    )
+
+
 def upsert_resent_invoices(feed: DataFrame, table_path: str) -> DataFrame:
     """Let the latest sending of each invoice in ``feed`` replace the invoice's stored lines.
 
@@ -76,7 +106,7 @@ def upsert_resent_invoices(feed: DataFrame, table_path: str) -> DataFrame:
     due = materialize(_not_superseded(latest, table) if table.exists else latest)
 
     chosen = numbered.join(due.toDF("number", "sent_at"), ["number", "sent_at"], "left_semi")
-    lines = clean_lines(chosen)
+    lines = cleaning.clean_lines(chosen)
     if table.exists:
         first_parts = table.lines("sent_at").join(due, sending, "left_semi").drop("sent_at")
         lines = lines.unionByName(first_parts).distinct()

@@ -1,6 +1,7 @@
 """The whole chain, from delivered archives to the loaded table, reports and chart data."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from tillroll.jobs.clean import export_clean_lines
 from tillroll.jobs.load import load_csv_to_table
 from tillroll.jobs.reports import publish_chart_datasets, run_analysis_report
 from tillroll.jobs.unpack import unpack_archives
+from tillroll.operators.cleaning import check_time_formats
 from tillroll.sources.archives import EXTRACTED
 from tillroll.sources.line_table import read_lines
 from tillroll.sources.results import save_result
-from tillroll.sources.workbooks import decode_workbooks
+from tillroll.sources.workbooks import decode_workbooks, require_readable
 from tillroll.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -37,24 +39,33 @@ class Warehouse(NamedTuple):
 
 
 def refresh_from_archives(
-    spark: SparkSession, archive_folder: str, output_folder: str
+    spark: SparkSession,
+    archive_folder: str,
+    output_folder: str,
+    time_formats: Sequence[str] = (),
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Unpack, clean, load and report on all deliveries; return sales per country and month.
 
     Unpacking resumes where it stopped, and every later stage replaces its output as a whole. A run
-    that is stopped anywhere and started again therefore loses and doubles nothing.
+    that is stopped anywhere and started again therefore loses and doubles nothing. Deliveries
+    without a readable workbook are an error that replaces nothing, unless ``allow_empty`` is set.
     """
+    check_time_formats(spark, time_formats)
     warehouse = Warehouse.under(output_folder)
     log.info("Unpacking %s into %s", archive_folder, warehouse.workbooks)
-    deliveries = unpack_archives(spark, archive_folder, warehouse.workbooks)
+    deliveries = unpack_archives(spark, archive_folder, warehouse.workbooks, allow_empty)
     extracted = F.col("status") == EXTRACTED
 
     # The report decides what is read: the folder may still hold workbooks of withdrawn deliveries.
     files = deliveries.where(extracted).select("workbook", "byte_count").toDF("path", "size")
     log.info("Cleaning the workbooks into %s", warehouse.clean)
-    cleaned = export_clean_lines(decode_workbooks(files), warehouse.clean)
+    workbooks = decode_workbooks(files)
+    if not allow_empty:
+        require_readable(workbooks, files, archive_folder)
+    cleaned = export_clean_lines(workbooks, warehouse.clean, time_formats)
     log.info("Loading %s", warehouse.table)
-    loaded = load_csv_to_table(spark, cleaned.csv_folder, warehouse.table)
+    loaded = load_csv_to_table(spark, cleaned.csv_folder, warehouse.table, allow_empty=True)
 
     log.info("Saving %s and %s", warehouse.reports, warehouse.charts)
     run_together(

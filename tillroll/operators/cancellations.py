@@ -1,21 +1,41 @@
 """Cancellations, which have their own invoice number and don't name the sale that they undo."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import line_value
 from tillroll.operators import cleaning
 from tillroll.plans.joins import join_latest
+from tillroll.plans.ranking import with_running_level
+from tillroll.schema import LINE_COLUMNS, RAW_COLUMNS
 from tillroll.workspace import materialize
 
+_PURCHASE = ["customer_id", "stock_code"]
 
-def cancelled_items(raw: DataFrame) -> DataFrame:
-    """Units returned per cancellation, customer, stock code and time."""
+
+class Settlement(NamedTuple):
+    """Clean lines with ``returned_units`` and ``net_value``; returns with ``unsettled_units``."""
+
+    net_sales: DataFrame
+    unsettled: DataFrame
+
+
+def _cancelled_lines(raw: DataFrame) -> DataFrame:
     return (
         raw.where(cleaning.is_cancellation() & F.col("stock_code").isNotNull())
         .transform(cleaning.drop_anonymous)
         .transform(cleaning.coerce_numbers)
         .transform(cleaning.parse_timestamps)
         .transform(cleaning.normalize_text)
+    )
+
+
+def cancelled_items(raw: DataFrame) -> DataFrame:
+    """Units returned per cancellation, customer, stock code and time."""
+    return (
+        _cancelled_lines(raw)
         .withColumnsRenamed({"invoice_no": "cancel_no", "invoice_date": "cancelled_at"})
         .groupBy("cancel_no", "customer_id", "stock_code", "cancelled_at")
         .agg(F.sum(F.abs(F.coalesce("quantity", F.lit(0)).cast("bigint"))).alias("units_returned"))
@@ -35,10 +55,51 @@ def match_cancellations(raw: DataFrame) -> DataFrame:
         F.col("invoice_no").alias("sale_no"),
     )
     items = materialize(cancelled_items(raw))
-    matched = join_latest(items, sales, ["customer_id", "stock_code"], "cancelled_at", "sold_at")
+    matched = join_latest(items, sales, _PURCHASE, "cancelled_at", "sold_at")
     return matched.select(
         *items.columns,
         "sale_no",
         "sold_at",
         F.datediff("cancelled_at", "sold_at").alias("days_since_sale"),
     )
+
+
+def settle_returns(raw: DataFrame) -> Settlement:
+    """Take each return's units from the customer's latest sales of that code that still have any.
+
+    Sales lie on a stack that returns empty from the top. So with ``level`` as the running sum of
+    units sold less units returned, a sale keeps what lies under the lowest level from then on, and
+    a return goes unsettled as far as it sets a new low below zero.
+    """
+    sales, returns = materialize(cleaning.clean_lines(raw)), materialize(returned_lines(raw))
+    returned = returns.select(*_PURCHASE).distinct()
+    units = F.col("quantity").cast("bigint")
+    moves = (
+        sales.join(returned, _PURCHASE, "left_semi")
+        .withColumns({"is_return": F.lit(False), "change": units})
+        .unionByName(
+            returns.withColumns({"is_return": F.lit(True), "change": -F.abs(units)}),
+            allowMissingColumns=True,
+        )
+    )
+    # At one time, the greatest sale is stacked last and the greatest return is settled first.
+    is_return = F.col("is_return")
+    tie = F.struct("invoice_no", "unit_price", "quantity", "description", "country")
+    order = ["invoice_date", is_return, F.when(~is_return, tie), F.when(is_return, tie).desc()]
+    levels = materialize(with_running_level(moves, order, "change", _PURCHASE))
+
+    level = F.col("level")
+    lost = F.least(level - F.col("lowest_from"), units).cast("int")
+    settled = levels.where(~is_return).select(*LINE_COLUMNS, lost.alias("returned_units"))
+    untouched = sales.join(returned, _PURCHASE, "left_anti").select(*LINE_COLUMNS, F.lit(0))
+    net_value = line_value(F.col("quantity") - F.col("returned_units"), F.col("unit_price"))
+    shortfall = (F.least("lowest_before", F.lit(0)) - level).alias("unsettled_units")
+    return Settlement(
+        settled.union(untouched).withColumn("net_value", net_value),
+        levels.select(*RAW_COLUMNS, shortfall).where(F.col("unsettled_units") > 0),
+    )
+
+
+def returned_lines(raw: DataFrame) -> DataFrame:
+    """The distinct cancellation lines that say who returned how many of what, and when."""
+    return _cancelled_lines(raw).dropna(subset="quantity").select(*RAW_COLUMNS).distinct()

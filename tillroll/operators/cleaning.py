@@ -5,11 +5,15 @@ invoice with a space before its ``C`` is no cancellation, a blank customer is st
 half a unit is a positive quantity. Repeats are looked for last, once spellings agree.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.clock import parse_time, weekday_name
+from tillroll.errors import ConfigurationError
+from tillroll.functions.clock import parse_time, restated_time, weekday_name
 from tillroll.functions.money import line_value
 from tillroll.functions.text import strip, title_case, zero_pad
 from tillroll.schema import RAW_COLUMNS, require_columns
@@ -66,6 +70,28 @@ def coerce_numbers(raw: DataFrame) -> DataFrame:
     )
 
 
+def restate_times(raw: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """Rewrite in the standard format the times that are in one of ``time_formats`` instead.
+
+    The first format that fits counts, and text that fits none stays as it is.
+    """
+    if not time_formats or not isinstance(raw.schema["invoice_date"].dataType, T.StringType):
+        return raw
+    text = F.col("invoice_date")
+    restated = (restated_time(text, time_format) for time_format in time_formats)
+    standard = F.when(parse_time(text).isNotNull(), text)
+    return raw.withColumn("invoice_date", F.coalesce(standard, *restated, text))
+
+
+def check_time_formats(spark: SparkSession, time_formats: Sequence[str]) -> None:
+    """Fail on a format that Spark can't read, which it would otherwise notice only at a row."""
+    for time_format in time_formats:
+        try:
+            spark.sql("SELECT try_to_timestamp('', ?)", [time_format]).first()
+        except PySparkException:
+            raise ConfigurationError(f"Not a valid time format: {time_format!r}") from None
+
+
 def parse_timestamps(raw: DataFrame, time_format: str | None = None) -> DataFrame:
     """Turn ``invoice_date`` into a time and drop the lines where that fails."""
     time = sale_time(raw, time_format)

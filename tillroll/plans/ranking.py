@@ -52,11 +52,7 @@ def with_running_totals(
     accumulated across the group. The slices are written down first, because their sampled bounds
     would come out differently if they had to be computed again.
     """
-    sliced = materialize(
-        frame.withColumns(dict(amounts))
-        .repartitionByRange(*within, *order)
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = _sliced(frame.withColumns(dict(amounts)), order, within)
     slice_keys = [*within, "_slice"]
 
     group = Window.partitionBy(*within).orderBy("_slice")
@@ -88,6 +84,53 @@ def with_running_totals(
     )
 
 
+def with_running_level(
+    frame: DataFrame, order: Sequence[str | Column], change: str, within: Sequence[str]
+) -> DataFrame:
+    """Add ``level``, the running sum of ``change``, and its minima on either side of each row.
+
+    ``lowest_before`` is null for a group's first row, and ``lowest_from`` includes the row itself.
+    Like ``with_running_totals``, this works slice by slice.
+    """
+
+    def with_lows(steps: DataFrame, keys: Sequence[str], place: str, names: Sequence[str]):
+        for name, direction in zip(names, (F.asc, F.desc)):
+            side = Window.partitionBy(*keys).orderBy(direction(place))
+            passed = side.rowsBetween(Window.unboundedPreceding, -1)
+            steps = steps.withColumn(name, F.min("level").over(passed))
+        return steps
+
+    slice_keys = [*within, "_slice"]
+    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = _sliced(frame, order, within).withColumns(
+        {"level": F.sum(change).over(so_far), "_place": F.row_number().over(in_slice)}
+    )
+
+    slices_so_far = Window.partitionBy(*within).orderBy("_slice")
+    slices = (
+        local.groupBy(*slice_keys)
+        .agg(F.sum(change).alias("_total"), F.min("level").alias("level"))
+        .withColumn("_base", F.sum("_total").over(slices_so_far) - F.col("_total"))
+        .withColumn("level", F.col("_base") + F.col("level"))
+        .transform(with_lows, within, "_slice", ["_earlier", "_later"])
+        .drop("_total", "level")
+    )
+    base = F.col("_base")
+    rows = with_lows(local, slice_keys, "_place", ["_before", "_after"])
+    return join_groups(rows, slices, slice_keys).select(
+        *frame.columns,
+        (base + F.col("level")).alias("level"),
+        F.least(base + F.col("_before"), "_earlier").alias("lowest_before"),
+        F.least(base + F.least("level", "_after"), "_later").alias("lowest_from"),
+    )
+
+
+def _sliced(frame: DataFrame, order: Sequence[str | Column], within: Sequence[str]) -> DataFrame:
+    ranges = frame.repartitionByRange(*within, *order)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
 def value_distribution(frame: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
     """The exact cumulative distribution of the non-null ``value`` in each ``within`` group.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs.clean import quarantine_rejected_lines
+from tillroll.jobs.clean import publish_net_sales, quarantine_rejected_lines
 from tillroll.operators import cancellations, cleaning
 from tillroll.queries import sql_parts as sql
 from tillroll.queries import tables
@@ -11,7 +11,7 @@ from tillroll.workspace import new_folder
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean 15-column table made from the raw lines."""
-    return cleaning.clean_lines(tables.lines_to_clean(spark, data_dir))
+    return cleaning.clean_lines(tables.raw_lines(spark, data_dir))
 
 
 CLEAN_LINES_SQL = sql.cleaned("raw_lines")
@@ -56,7 +56,7 @@ WHERE invoice_date IS NOT NULL
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw lines with their five text columns normalised."""
-    return cleaning.normalize_text(tables.lines_to_clean(spark, data_dir))
+    return cleaning.normalize_text(tables.raw_lines(spark, data_dir))
 
 
 NORMALIZE_TEXT_SQL = f"SELECT * REPLACE ({sql.NORMALIZED_TEXT}) FROM raw_lines"
@@ -88,7 +88,7 @@ DEDUPE_LINES_SQL = "SELECT DISTINCT * FROM posted_lines"
 
 def standardized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines, typed, normalised and with value and calendar, but repeats still in."""
-    accepted = cleaning.accepted_lines(tables.lines_to_clean(spark, data_dir))
+    accepted = cleaning.accepted_lines(tables.raw_lines(spark, data_dir))
     return cleaning.add_calendar(cleaning.add_line_value(accepted))
 
 
@@ -132,3 +132,8 @@ QUALIFY row_number() OVER (
     PARTITION BY cancel_no, items.customer_id, items.stock_code, cancelled_at
     ORDER BY sale.invoice_date DESC, sale.invoice_no DESC NULLS LAST) = 1
 """
+
+
+def settle_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines with the units that came back and the value that is left, as stored."""
+    return publish_net_sales(tables.raw_lines(spark, data_dir), new_folder(spark, "net-sales"))

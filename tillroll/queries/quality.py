@@ -34,7 +34,7 @@ FROM typed
 
 def excluded_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and value that cleaning keeps or removes, by month and outcome."""
-    return quality.excluded_revenue(tables.lines_to_clean(spark, data_dir))
+    return quality.excluded_revenue(tables.raw_lines(spark, data_dir))
 
 
 EXCLUDED_REVENUE_SQL = f"""
@@ -54,7 +54,7 @@ FROM outcomes GROUP BY ALL
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each cleaning step removes and leaves."""
-    return quality.cleaning_funnel(tables.lines_to_clean(spark, data_dir))
+    return quality.cleaning_funnel(tables.raw_lines(spark, data_dir))
 
 
 CLEANING_FUNNEL_SQL = f"""

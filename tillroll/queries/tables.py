@@ -20,9 +20,6 @@ from tillroll.sources.task_files import land_files
 from tillroll.streaming.runtime import parquet_stream
 from tillroll.workspace import new_folder
 
-# A Parquet file up to this size may be one row group, which only one task can read.
-ONE_TASK_BYTES = 128 * 2**20
-
 
 def path_of(data_dir: str, name: str) -> str:
     """Where a table is stored."""
@@ -40,15 +37,6 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "raw_lines", list(RAW_COLUMNS))
 
 
-def lines_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines, dealt out evenly if the table is too small to occupy the cores by itself."""
-    raw, cores = raw_lines(spark, data_dir), spark.sparkContext.defaultParallelism
-    is_small = folders.size_of(spark, path_of(data_dir, "raw_lines")) <= ONE_TASK_BYTES
-    if is_small and len(raw.inputFiles()) < cores:
-        return raw.repartition(cores, F.col("_metadata.row_index"))
-    return raw
-
-
 def posted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean lines."""
     return read_lines(spark, path_of(data_dir, "posted_lines"))

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ INDEXABLE_WIDTH = 255
 # The databases whose floating-point types hold NaN and infinities.
 _STORES_NON_FINITE = ("postgresql", "h2")
 
+# Without this property, MySQL's drivers send a batch of inserts one row at a time.
+_MULTI_ROW_INSERTS = "rewriteBatchedStatements"
+
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 
 
@@ -47,7 +51,21 @@ class Database:
 
     def options(self) -> dict[str, str]:
         """Options for Spark's JDBC source. Times stay wall-clock times."""
-        return {"url": self.url, "preferTimestampNTZ": "true", **self.properties}
+        options = {"url": self.url, "preferTimestampNTZ": "true"}
+        if self.vendor in ("mysql", "mariadb") and _MULTI_ROW_INSERTS not in self.url:
+            options[_MULTI_ROW_INSERTS] = "true"
+        return options | dict(self.properties)
+
+    def comparable(self, text_column: str) -> str:
+        """SQL for a text column in a form that can be compared, as Derby's long text can't."""
+        return f"CAST({text_column} AS VARCHAR(32672))" if self.vendor == "derby" else text_column
+
+
+class Inserted(NamedTuple):
+    """The rows of a load, and how many of them had a NaN or infinity that became null."""
+
+    row_count: int
+    nulled_count: int
 
 
 def session_database(spark: SparkSession) -> Database:
@@ -68,15 +86,18 @@ def session_database(spark: SparkSession) -> Database:
 
 @contextmanager
 def _connection(spark: SparkSession, database: Database) -> Iterator:
-    """A plain JDBC connection, for the statements that Spark's reader and writer can't send."""
-    java = spark._jvm.java
-    properties = java.util.Properties()
-    for name, value in database.properties.items():
-        properties.setProperty(name, value)
+    """A JDBC connection, for the statements that Spark's reader and writer can't send.
+
+    Spark opens it, so that drivers given with ``--jars`` or named by ``driver`` are found.
+    """
+    sql = spark._jvm.org.apache.spark.sql
+    properties = spark._jvm.PythonUtils.toScalaMap(database.options())
     try:
-        connection = java.sql.DriverManager.getConnection(database.url, properties)
+        options = sql.execution.datasources.jdbc.JDBCOptions(database.url, "unused", properties)
+        dialect = sql.jdbc.JdbcDialects.get(database.url)
+        connection = dialect.createConnectionFactory(options).apply(-1)
     except Py4JJavaError as error:
-        reason = str(error.java_exception.getMessage()).replace(database.url, "its URL")
+        reason = error.java_exception.toString().replace(database.url, "its URL")
         raise DatabaseError(f"The {database.vendor} database doesn't answer: {reason}") from None
     with closing(connection):
         yield connection
@@ -131,8 +152,8 @@ def replace_table(
     table: str,
     batch_size: int = BATCH_SIZE,
     indexed: Sequence[str] = (),
-) -> int:
-    """Drop and recreate ``table`` and insert ``rows`` in batches; return their number.
+) -> Inserted:
+    """Drop and recreate ``table`` and insert ``rows`` in batches.
 
     Each task inserts in one transaction, so a task that dies adds nothing. One that dies right
     after committing adds its rows twice when Spark reruns it; the count shows that, and the load
@@ -140,8 +161,11 @@ def replace_table(
     """
     spark = rows.sparkSession
     check_connection(spark, database)
+    nulled = 0
     if database.vendor not in _STORES_NON_FINITE:
-        rows = _only_finite(rows)
+        rows, nulled = _only_finite(rows)
+    level = logging.WARNING if nulled else logging.INFO
+    log.log(level, "%s gets null for a NaN or infinite value in %d rows", table, nulled)
     expected, column_types = _count_and_column_types(rows, database, indexed)
     writer = rows.write.format("jdbc").options(
         **database.options(),
@@ -155,7 +179,7 @@ def replace_table(
         writer.mode("overwrite").save()
         stored = query_database(spark, database, f"SELECT COUNT(*) AS n FROM {table}").first()[0]
         if stored == expected:
-            return expected
+            return Inserted(expected, nulled)
         log.warning("%s holds %s rows instead of %s", table, stored, expected)
     raise VerificationError(f"{table} holds {stored} rows after loading {expected}")
 
@@ -200,9 +224,13 @@ def _read(spark: SparkSession, database: Database, source: str, **options: str |
     return reader.options(**database.options(), dbtable=source, **options).load()
 
 
-def _only_finite(rows: DataFrame) -> DataFrame:
+def _only_finite(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with null in place of NaN and infinities, and how many rows that changes."""
     doubles = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles})
+    is_finite = {name: F.abs(name) < math.inf for name in doubles}
+    changed = rows.where(F.array_contains(F.array(F.lit(True), *is_finite.values()), False)).count()
+    finite = {name: F.when(is_finite[name], F.col(name)) for name in doubles}
+    return rows.withColumns(finite), changed
 
 
 def _count_and_column_types(

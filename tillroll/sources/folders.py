@@ -58,19 +58,6 @@ def claim_output(spark: SparkSession, path: str) -> None:
         file_system.create(_locate(spark, marker)[1]).close()
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest name in ``folder`` that matches the glob ``pattern``, if there is one."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
-    sorted_matches = file_system.globStatus(location)
-    return sorted_matches[-1].getPath().getName() if sorted_matches else None
-
-
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in the file at ``path``, or in all files below it."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

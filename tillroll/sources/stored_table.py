@@ -8,11 +8,13 @@ write to a folder of its own, a *batch*, and takes effect when a small version f
 
 A change costs what its own rows cost: an upsert rewrites nothing, and readers pass over the rows
 that it supersedes until ``compact`` drops them. No file is ever removed; batches that the newest
-version doesn't name can be left to a retention policy. A table takes one writer at a time.
+version doesn't name can be left to a retention policy, but the version files have to stay. A table
+takes one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -24,13 +26,15 @@ from pyspark.sql.types import StringType, StructType
 from tillroll.errors import ConcurrentWriteError, MissingInputError
 from tillroll.sources import folders
 
+MERGE_WIDTH = 8
+
 
 @dataclass(frozen=True)
 class TableVersion:
     """One state of a table.
 
     ``adopted`` locates batches whose files lie outside the table's folder. ``marks`` record how far
-    the table's writers have got with their input.
+    the table's writers have got with their input. ``generations`` count the merges behind a batch.
     """
 
     number: int = 0
@@ -40,6 +44,7 @@ class TableVersion:
     upserts: list[str] = field(default_factory=list)
     adopted: dict[str, str] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    generations: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -49,8 +54,8 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.version = TableVersion()
-        if newest := folders.last_name(spark, f"{self.path}/_versions", "*.json"):
-            text = folders.read_text(spark, f"{self.path}/_versions/{newest}")
+        if newest := self._newest_version():
+            text = folders.read_text(spark, self._version_file(newest))
             self.version = TableVersion(**json.loads(text))
 
     @property
@@ -58,10 +63,14 @@ class StoredTable:
         """Whether any change was ever completed."""
         return self.version.number > 0
 
-    def read(self) -> DataFrame:
-        """The table's rows. Later changes don't show in the frame returned."""
+    def require(self) -> None:
+        """Fail unless the table exists."""
         if not self.exists:
             raise MissingInputError(f"No stored table at {self.path}")
+
+    def read(self) -> DataFrame:
+        """The table's rows. Later changes don't show in the frame returned."""
+        self.require()
         rows = self._scan(self.version.batches)
         if self.version.upserts:
             rows = self._join_superseding(rows, self.version.upserts, "left_anti")
@@ -128,6 +137,23 @@ class StoredTable:
         """Rewrite the rows as one batch, which spares readers the merging."""
         self.replace(self.read())
 
+    def merge_appends(self) -> None:
+        """Merge the latest appended batches whenever ``MERGE_WIDTH`` are of one generation.
+
+        Called after every append, this keeps the number of batches, and the number of times that a
+        row is rewritten, to the logarithm of the number of appends.
+        """
+        while len(latest := self.version.batches[-MERGE_WIDTH:]) == MERGE_WIDTH:
+            generations = {self.version.generations.get(batch, 0) for batch in latest}
+            if len(generations) > 1 or {*self.version.upserts, *self.version.adopted} & {*latest}:
+                return
+            merged = self._write_batch(self._scan(latest).drop("batch"))
+            self._commit(
+                None,
+                batches=[*self.version.batches[:-MERGE_WIDTH], merged],
+                generations=self.version.generations | {merged: generations.pop() + 1},
+            )
+
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write one batch. Subclasses choose their own file layout here."""
         rows.write.parquet(folder)
@@ -136,6 +162,20 @@ class StoredTable:
         """Read adopted files. Subclasses add the columns that their own batches have."""
         return self.spark.read.parquet(source)
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions are numbered without gaps, so a search finds the last without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not folders.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def _new_batch(self) -> str:
         return f"{self.version.number + 1:012d}-{uuid.uuid4().hex[:8]}"
 
@@ -152,8 +192,9 @@ class StoredTable:
         number = self.version.number + 1
         state = asdict(self.version) | changes
         state |= {"number": number, "marks": {**self.version.marks, **(marks or {})}}
-        path = f"{self.path}/_versions/{number:012d}.json"
-        if not folders.create_text(self.spark, path, json.dumps(state)):
+        merged = state["generations"]
+        state["generations"] = {name: merged[name] for name in state["batches"] if name in merged}
+        if not folders.create_text(self.spark, self._version_file(number), json.dumps(state)):
             raise ConcurrentWriteError(f"Another job wrote version {number} of {self.path}")
         self.version = TableVersion(**state)
 

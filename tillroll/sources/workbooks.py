@@ -11,6 +11,7 @@ from xml.etree.ElementTree import ParseError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.errors import MissingInputError
 from tillroll.functions.text import strip
 from tillroll.schema import FILE_HEADERS, RAW_COLUMNS
 from tillroll.sources import task_files
@@ -32,17 +33,31 @@ _CALENDAR_SPAN = (-693_593, 2_958_466)
 
 
 class Workbooks(NamedTuple):
-    """``lines`` has ``file``, ``sheet_row`` and the raw columns; ``unreadable`` has problems."""
+    """``lines`` has ``file``, ``sheet_row`` and the raw columns; the others list files left out."""
 
     lines: DataFrame
     unreadable: DataFrame
+    skipped: DataFrame | None = None
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> Workbooks:
-    """Read the first sheet of every workbook below ``folder``."""
-    return decode_workbooks(
-        task_files.list_files(spark, folder, WORKBOOK_SUFFIX, "folder of workbooks")
+def read_workbooks(spark: SparkSession, folder: str, allow_empty: bool = False) -> Workbooks:
+    """Read the first sheet of every workbook below ``folder``.
+
+    It is an error to find no readable workbook, unless ``allow_empty`` is set.
+    """
+    files, skipped = task_files.list_files(
+        spark, folder, WORKBOOK_SUFFIX, "folder of workbooks", allow_empty
     )
+    workbooks = decode_workbooks(files)
+    if not allow_empty:
+        require_readable(workbooks, files, folder)
+    return workbooks._replace(skipped=skipped)
+
+
+def require_readable(workbooks: Workbooks, files: DataFrame, origin: str) -> None:
+    """Fail unless at least one of ``files`` could be read."""
+    if workbooks.unreadable.count() == files.count():
+        raise MissingInputError(f"No readable workbook at {origin}")
 
 
 def decode_workbooks(files: DataFrame) -> Workbooks:

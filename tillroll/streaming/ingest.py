@@ -9,8 +9,7 @@ from tillroll.functions import measures
 from tillroll.operators import cleaning
 from tillroll.schema import RAW_COLUMNS
 from tillroll.sources import folders
-from tillroll.sources.csv_lines import CsvLines, read_csv
-from tillroll.sources.csv_records import FILE_SELECTION
+from tillroll.sources.csv_lines import CsvLines, malformed_count, read_csv_files
 from tillroll.sources.line_table import LineTable
 from tillroll.sources.stored_table import StoredTable
 from tillroll.streaming import runtime
@@ -19,6 +18,7 @@ from tillroll.workspace import materialize, run_together
 REJECTED = "_rejected"
 MALFORMED = "_malformed_arrivals"
 LOAD_LOG = "_load_log"
+SKIPPED = "_skipped_arrivals"
 
 FILES_PER_TRIGGER = 2_000
 
@@ -46,12 +46,14 @@ def _append_once(
         table = LineTable(spark, table_path)
         if not runtime.is_written(table, stream_name, batch_id):
             table.append_lines(lines, marks)
+        table.merge_appends()
 
     def append_side_outputs() -> None:
         for name, rows in side_outputs.items():
             table = StoredTable(spark, f"{table_path}/{name}")
             if not runtime.is_written(table, stream_name, batch_id):
                 table.append(rows, marks)
+            table.merge_appends()
 
     run_together(spark, [append_lines, append_side_outputs])
 
@@ -90,9 +92,10 @@ def load_arriving_csv(
 ) -> StreamingQuery:
     """Append each CSV file that appears in ``landing_folder`` to the analysis table, exactly once.
 
-    Malformed records go to ``<table>/_malformed_arrivals``, and ``<table>/_load_log`` gets a row
-    per file. The stream only tracks which files are new, at most ``files_per_trigger`` at a time;
-    the batch reader parses them, so that a large file is still split over tasks.
+    Malformed records go to ``<table>/_malformed_arrivals``, ``<table>/_load_log`` gets a row per
+    file, and ``<table>/_skipped_arrivals`` one per file of another kind. The stream only tracks
+    which files are new, at most ``files_per_trigger`` at a time; the batch reader parses just
+    those, so that a large file is still split over tasks.
     """
     folders.require_input(spark, landing_folder, "landing folder")
     name = "csv_load"
@@ -101,14 +104,18 @@ def load_arriving_csv(
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(**FILE_SELECTION, maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d")
+        .options(maxFilesPerTrigger=files_per_trigger, maxFileAge=runtime.ANY_FILE_AGE)
+        .option("recursiveFileLookup", True)
         .load(landing_folder)
-        .select("_metadata.file_path")
+        .select("path")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = read_csv(spark, landing_folder, only_files=[path for (path,) in batch.collect()])
+        paths = [path for (path,) in batch.collect()]
+        records = read_csv_files(spark, paths)
         side_outputs = {MALFORMED: records.malformed, LOAD_LOG: _load_log(records)}
+        if others := [(path, "not .csv") for path in paths if not path.lower().endswith(".csv")]:
+            side_outputs[SKIPPED] = spark.createDataFrame(others, "path string, reason string")
         _append_once(spark, table_path, name, batch_id, records.lines, side_outputs)
 
     return runtime.start(arrivals, name, table_path, write, interval=interval)
@@ -117,11 +124,11 @@ def load_arriving_csv(
 def _load_log(records: CsvLines) -> DataFrame:
     loaded = records.lines.select("file", "total_line_value")
     return (
-        loaded.unionByName(records.malformed.select("file", "problem"), allowMissingColumns=True)
+        loaded.unionByName(records.malformed.select("file", "part"), allowMissingColumns=True)
         .groupBy("file")
         .agg(
             F.count("total_line_value").alias("loaded_count"),
-            F.count("problem").alias("malformed_count"),
+            malformed_count().alias("malformed_count"),
             measures.revenue_or_zero().alias("revenue"),
         )
     )

@@ -18,6 +18,9 @@ from tillroll.workspace import runs_in_one_process
 
 BYTES_PER_TRIGGER = 64 * 2**30
 
+# By default Spark never reads a file that is dated over a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 # A table of totals is compacted when readers would have to merge this many batches.
 COMPACT_AT_BATCHES = 50
 
@@ -39,7 +42,7 @@ def parquet_stream(
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
-    return reader.parquet(path)
+    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(path)
 
 
 def first_occurrences(stream: DataFrame, identity: Column | None = None) -> DataFrame:
