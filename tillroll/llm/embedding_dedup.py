@@ -1,9 +1,9 @@
 """Near-duplicate embeddings through learned binary codes.
 
 Iterative quantisation (Gong and Lazebnik, 2011) rotates the principal components of the vectors so
-that their signs make balanced bits. A code is cut into substrings, each of which keys one hash table
-(Norouzi, Punjani and Fleet, 2012). Vectors that share a bucket and whose whole codes are close in
-Hamming distance are candidates, and the cosine of the original vectors decides.
+that their signs make balanced bits. A code is cut into substrings, each of which keys one hash
+table (Norouzi, Punjani and Fleet, 2012). Vectors that share a bucket and whose whole codes are
+close in Hamming distance are candidates, and the cosine of the original vectors decides.
 
 No pair becomes a row. Buckets are cut into tiles, and a task that compares two tiles returns only
 each vector's number of links and one link towards the least vector it is connected to.
@@ -38,7 +38,7 @@ VALUES_PER_TASK = 4_000_000
 
 
 class CodeBook(NamedTuple):
-    """Turns vectors into substrings of ``bits`` bits. Codes within ``radius`` bits are candidates."""
+    """Turns vectors into substrings of ``bits`` bits. Codes within ``radius`` bits are close."""
 
     projection: np.ndarray
     centre: np.ndarray
@@ -49,7 +49,8 @@ class CodeBook(NamedTuple):
         """A row of substrings per unit vector. One of another length is folded or padded."""
         projection = self.projection[np.arange(units.shape[1]) % len(self.projection)]
         signs = units @ projection > self.centre @ self.projection
-        return signs.reshape(len(units), -1, self.bits) @ (1 << np.arange(self.bits, dtype=np.int32))
+        bit_values = 1 << np.arange(self.bits, dtype=np.int32)
+        return signs.reshape(len(units), -1, self.bits) @ bit_values
 
 
 def near_duplicate_vectors(
@@ -65,8 +66,8 @@ def near_duplicate_vectors(
     Two rows link if they have the same ``label`` and length, the index finds them, and the cosine
     of their ``embedding`` is at least ``threshold``. The index is fitted on ``sample_rows`` vectors
     drawn by hash and holds all of them. It finds a pair right at the threshold with a chance of
-    ``recall``, and closer pairs more surely. ``component_id`` is the least ``vec_id`` that links lead
-    to, and the rows with that id are ``kept``.
+    ``recall``, and closer pairs more surely. ``component_id`` is the least ``vec_id`` that links
+    lead to, and the rows with that id are ``kept``.
 
     A row whose label is null, or whose vector is null, empty, zero, or has a null or non-finite
     component, links with nothing. Repeated rows link with each other. A null id never names a group

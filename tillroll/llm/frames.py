@@ -37,7 +37,8 @@ def row_identity(documents: DataFrame) -> Column:
 def repeat_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each distinct row of ``documents`` as often as ``wanted`` says, with all its columns.
 
-    ``wanted`` has ``identity`` (see ``row_identity``) and ``copies``, which are summed per identity.
+    ``wanted`` has ``identity`` (see ``row_identity``) and ``copies``, which are summed per
+    identity.
     """
     totals = wanted.groupBy("identity").agg(F.sum("copies").alias("copies")).where("copies > 0")
     # Spark applies this limit before the shuffle too, so a flood of one row never meets in a task.
@@ -53,7 +54,7 @@ def repeat_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id``, the least ``least_id`` among the rows that ``links`` join a ``node`` to."""
+    """Add ``component_id``, the least ``least_id`` that ``links`` lead to from each ``node``."""
     rooted = materialize(
         nodes.join(component_roots(links), "node", "left").withColumn(
             "root", F.coalesce("root", "node")

@@ -114,8 +114,9 @@ def fit_languages(
 ) -> dict[str, SuffixAutomaton]:
     """An automaton for each non-null ``lang``, from a bounded sample of ``text``.
 
-    A language's reference is one excerpt of ``excerpt_chars`` characters from each of ``sample_rows``
-    rows. Both are drawn by hash, and equal excerpts count once. Texts without a letter teach nothing.
+    A language's reference is one excerpt of ``excerpt_chars`` characters from each of
+    ``sample_rows`` rows. Both are drawn by hash, and equal excerpts count once. Texts without a
+    letter teach nothing.
     """
     text = F.col("text").cast("string")
     places = F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1
@@ -145,7 +146,7 @@ def predict_language(text: str | Column, automata: Mapping[str, SuffixAutomaton]
     """
     names = np.array([*sorted(automata), UNDETERMINED], object)
     # A byte that a reference lacks costs any language more than a phrase costs the dearest one.
-    unknown_bits = 8 + max((automaton.bits_per_phrase for automaton in automata.values()), default=0)
+    unknown_bits = 8 + max((each.bits_per_phrase for each in automata.values()), default=0)
 
     def predict(texts: pa.Array) -> pa.Array:
         winner, score = np.full(len(texts), -1), np.zeros(len(texts))
@@ -174,7 +175,7 @@ def keep_identified(
 
 
 def _normalize(texts: pa.Array) -> np.ndarray:
-    """The lower-case words of the texts as bytes, a space after each and ``_END`` after each text."""
+    """The texts' lower-case words as bytes, a space after each and ``_END`` after each text."""
     tail, nothing = pa.scalar("  ", texts.type), pa.scalar("", texts.type)
     data, offsets = bytes_of(pc.binary_join_element_wise(pc.utf8_lower(texts), tail, nothing))
     in_word = _IS_WORD_BYTE[data]

@@ -76,9 +76,10 @@ def plan_mix(
     """Decide how many whole copies of each row of ``documents`` the mix takes.
 
     The mix has ``share`` times the corpus's words. ``weights`` maps each ``source`` to its weight
-    (0 if absent), or is a function of all sources in code point order with null last. The result has
-    ``doc_id``, ``size`` (words in ``text``), ``source_size``, ``target`` (the source's), ``taken``
-    (words, with repeats), ``source``, ``rate`` and ``copies``, which is the rate rounded up or down.
+    (0 if absent), or is a function of all sources in code point order with null last. The result
+    has ``doc_id``, ``size`` (words in ``text``), ``source_size``, ``target`` (the source's),
+    ``taken`` (words, with repeats), ``source``, ``rate`` and ``copies``, which is the rate rounded
+    up or down.
 
     Null is a source of its own. A text without words gets no copy. Repeated rows are separate
     documents. Draws are made by hash, so that reruns agree whatever the partitioning.

@@ -1,7 +1,7 @@
 """Turn pairs of a chosen and a rejected conversation into examples for preference training.
 
-The turns with which both conversations begin are rendered once, as the prompt. What follows on either
-side is its completion, in which only the assistant's words count towards the loss.
+The turns with which both conversations begin are rendered once, as the prompt. What follows on
+either side is its completion, in which only the assistant's words count towards the loss.
 """
 
 import os
@@ -52,8 +52,8 @@ def format_preferences(
     further rows, whose texts join up in the order of ``part``.
 
     Turns are equal if number, role and text are. A repeated row counts once. Turns of one number go
-    by role and text, and those without a number come first. A null text is empty, a null role is the
-    template's ``missing_role``, and a null ``conv_id`` is a conversation like any other.
+    by role and text, and those without a number come first. A null text is empty, a null role is
+    the template's ``missing_role``, and a null ``conv_id`` is a conversation like any other.
     """
     turns = _turns(chosen, "chosen", template, turns_per_row).union(
         _turns(rejected, "rejected", template, turns_per_row)

@@ -51,7 +51,7 @@ _IS_LETTER = byte_set(string.ascii_letters.encode() + bytes(range(128, 256)))
 
 
 class Forest(NamedTuple):
-    """Trees as rows, each laid out as a heap: node ``i`` leads to ``2i``, or from its cut ``2i + 1``.
+    """Trees as rows, each a heap: node ``i`` leads to ``2i``, or from its cut on to ``2i + 1``.
 
     A node that isn't split has an infinite cut. ``path_length`` is set for the lowest nodes.
     """
@@ -77,8 +77,8 @@ def rule_statistics(text: str | Column) -> Column:
     """A struct of the counts in ``STATISTICS`` over the whole of ``text``; all 0 if it is null.
 
     ``word_chars`` are the code points in words, ``n_symbols`` the characters ``#*$%&|<>``, and
-    ``n_dup_lines`` the lines with a word that equal an earlier one. ``n_repeat_words`` are the words
-    in any run of three that occurs more than once.
+    ``n_dup_lines`` the lines with a word that equal an earlier one. ``n_repeat_words`` are the
+    words in any run of three that occurs more than once.
     """
     return map_texts(text, _count, ", ".join(f"{name} long" for name in STATISTICS))
 
@@ -226,7 +226,7 @@ def _grow(sample: np.ndarray, trees: int, tree_rows: int, random: np.random.Gene
     height = max(tree_rows - 1, 1).bit_length()
     shape = (trees, 2**height)
     usual_length = max(_usual_path_length(tree_rows), 1.0)
-    forest = Forest(np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape), usual_length)
+    forest = Forest(np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape), usual_length)
     for tree in range(trees):
         waiting = [(1, 0, random.choice(sample, tree_rows, replace=False))]
         while waiting:

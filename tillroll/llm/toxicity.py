@@ -149,7 +149,7 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
 def _sample(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], n_rows: int, n_bytes: int
 ) -> pa.Table:
-    """``features``, ``truths`` (-1 where unknown), ``weight`` and ``digest`` of the sampled texts."""
+    """``features``, ``truths`` (-1 where unknown), ``weight`` and ``digest``."""
     truths = (F.coalesce(F.max(F.col(name).cast("int")), F.lit(-1)) for name in categories)
     known = labels.groupBy("doc_id").agg(F.array(*truths).alias("truths"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -195,7 +195,7 @@ def _design(chosen: np.ndarray, rows: np.ndarray, features: np.ndarray, earlier:
 def _telling_features(
     rows: np.ndarray, features: np.ndarray, is_positive: np.ndarray, is_used: np.ndarray
 ) -> np.ndarray:
-    """The features that are clearly more common in the positive rows than in the other rows used."""
+    """The features that are clearly more common in positive rows than in the others used."""
     classes = (is_used & is_positive, is_used & ~is_positive)
     candidates, positives = np.unique(features[classes[0][rows]], return_counts=True)
     others = np.sort(features[classes[1][rows]])
@@ -261,5 +261,6 @@ def _minimize(
             break
         turned = trial[1] - slope
         history = [*history[1 - memory :], (direction, turned)]
-        point, (loss, slope), scale = point + direction, trial, direction @ turned / (turned @ turned)
+        scale = direction @ turned / (turned @ turned)
+        point, (loss, slope) = point + direction, trial
     return point

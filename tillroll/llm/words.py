@@ -17,7 +17,7 @@ SLICE_BYTES = 4 * 2**20
 
 
 class Words(NamedTuple):
-    """The words of several texts: text ``i`` is ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
+    """Texts as words: text ``i`` is ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
 
     vocabulary: pa.Array
     codes: np.ndarray
