@@ -10,7 +10,7 @@ The data folder holds these Parquet tables:
     ``vec_id``, ``embedding`` and ``label``.
 
 Vocabulary files are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
-A ``*_SQL`` constant states for DuckDB those columns of the query before it that SQL can express.
+Where SQL can state a result, a ``*_SQL`` constant for DuckDB follows the query.
 """
 
 import os
@@ -60,11 +60,12 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def piece_digests(documents: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 4,096 tokens, with a checksum in place of each piece's ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 4,096 tokens. Each piece's ``ids`` come with a checksum."""
     tokenizer_file = vocabulary_file("word_bpe_49k.json")
     pieces = packing.pack_documents(documents, tokenizer_file, END_OF_DOCUMENT)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*(checksum if name == "ids" else name for name in pieces.columns), "ids")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +141,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document when sources weigh 5, 2, 1 in turn, at most thrice over."""
+    """The words taken from each document when the sources weigh 5, 2 and 1 in turn."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return piece_digests(read_table(spark, data_dir, "documents"))
+    return checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
