@@ -2,23 +2,26 @@
 
 Each block of the corpus is one shard of a BM25 inverted index, weighted by the document frequencies
 and mean length of the whole corpus. A sequence opens with a seed document, and the seed's unused
-neighbours fill it, best first. The one that doesn't fit is cut, and its rest seeds the next sequence.
-This follows Zhao et al., "Analysing The Impact of Sequence Composition on Language Model
+neighbours fill it, best first. The one that doesn't fit is cut, and its rest seeds the next
+sequence. This follows Zhao et al., "Analysing The Impact of Sequence Composition on Language Model
 Pre-Training" (2024). Only the last sequence of a shard is ever short.
 """
 
 import os
+import string
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.arrays import (
     binary_array,
+    byte_set,
     bytes_of,
     group_equal,
     offsets_of,
@@ -34,7 +37,10 @@ from tillroll.llm.words import Words, hash_strings, split_words
 K1, B = 1.2, 0.75
 
 ID_BYTES = 4
-_WORDS_PER_CALL = 512
+_TERMS_PER_CALL = 64
+_CLAUSE_MARKS = b".,;:!?"
+_IS_LETTER = byte_set(string.ascii_letters.encode())
+_PROBE = "Words,  spaced\tin\nseveral ways: one; two!? See example.org..."
 _NO_COUNTS, _NO_IDS = np.zeros(0, np.int64), pa.array([], pa.large_binary())
 
 
@@ -70,6 +76,55 @@ class _Shard:
         return found[(-scores[found]).argsort(kind="stable")].tolist()
 
 
+class _TermEncoder:
+    """Encodes terms on their own, which for a word-level tokenizer is the same as in their text."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            endings = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+            self.ends_word[endings] = True
+
+        terms = _split_terms(pa.array([_PROBE]))
+        whole, *parts = self._encode([_PROBE, *terms.vocabulary.take(terms.codes).to_pylist()])
+        if whole != list(chain.from_iterable(parts)):
+            raise ValueError(f"The tokenizer in {tokenizer_file} doesn't encode word by word")
+
+    def ids_of(self, terms: pa.Array) -> pa.Array:
+        """The token ids of each term, as bytes."""
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        terms = terms.view(pa.large_string())
+        is_plain = pc.utf8_is_alpha(terms).to_numpy(zero_copy_only=False)
+        kinds = {self._together: np.flatnonzero(is_plain), self._apart: np.flatnonzero(~is_plain)}
+        encoded = []
+        for encode, places in kinds.items():
+            spelled = terms.take(places).to_numpy(zero_copy_only=False).tolist()
+            starts = range(0, len(spelled), _TERMS_PER_CALL)
+            encoded += (encode(spelled[start : start + _TERMS_PER_CALL]) for start in starts)
+        ids, lengths = map(np.concatenate, zip(*encoded))
+        in_term_order = sort_order(np.concatenate(list(kinds.values())))
+        return binary_array(ids, ID_BYTES * offsets_of(lengths)).take(in_term_order)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [text.ids for text in encoded]
+
+    def _apart(self, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._encode(terms)
+        return np.fromiter(chain.from_iterable(encoded), "<u4"), np.array([*map(len, encoded)])
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Twice as fast as ``_apart``, where each word shows by a token of its own that it ends."""
+        ids = np.array(*self._encode([" ".join(words)]), "<u4")
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._apart(words)
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_file: str,
@@ -85,13 +140,14 @@ def pack_documents(
     there. ``row_id`` tells apart the input rows that share a ``doc_id``.
 
     Each distinct word of the corpus is encoded once, so the tokenizer has to be one that drops
-    white space. A null or empty text is just the end token. Repeated rows are each packed, and equal
-    texts are not retrieved for each other. Equal scores go by input order. Other columns may be null.
+    white space and parts words from punctuation. A null or empty text is just the end token.
+    Repeated rows and null ids are packed like any others, but equal texts are not retrieved for
+    each other. Equal scores go by input order.
     """
     if window < 4:
         raise ValueError(f"A window needs at least 4 tokens, not {window}")
-    tokenizer_json = _word_tokenizer(tokenizer_file).to_str()
-    blocks = word_blocks(documents.select("doc_id", "text"), split_words, block_bytes)
+    encoder = _TermEncoder(tokenizer_file)
+    blocks = word_blocks(documents.select("doc_id", "text"), _split_terms, block_bytes)
     n_documents, n_words = blocks.agg(F.sum(F.size("documents")), F.sum("n_words")).first()
 
     def tally(block: Block) -> Tally:
@@ -99,7 +155,7 @@ def pack_documents(
         return tally_of(hash_strings(vocabulary), np.bincount(block.words.bags()[1]), vocabulary)[0]
 
     def look_up(total: Tally) -> list:
-        return [total.counts, _encode_words(tokenizer_json, total.words)]
+        return [total.counts, encoder.ids_of(total.words)]
 
     def pack(block: Block, holders: np.ndarray = _NO_COUNTS, word_ids: pa.Array = _NO_IDS) -> dict:
         words, hashes = block.words, hash_strings(block.words.vocabulary)
@@ -112,7 +168,8 @@ def pack_documents(
         pieces = _fill_windows(shard, sizes.tolist(), contents, window, query_terms)
         texts, starts, lengths = np.array(list(pieces)).T
         positions = offsets_of(lengths)
-        packed = ids[spans(offsets[texts] + starts, lengths)]
+        firsts = (offsets[texts] + starts).tolist()
+        packed = np.concatenate([ids[first : first + n] for first, n in zip(firsts, lengths)])
         return {
             "document": block.documents.take(texts),
             "start": starts,
@@ -152,29 +209,13 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Da
     )
 
 
-def _word_tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    probe = "Words,  spaced\tin\nseveral ways."
-    whole, *parts = tokenizer.encode_batch([probe, *probe.split()], add_special_tokens=False)
-    if whole.ids != [token for part in parts for token in part.ids]:
-        raise ValueError(f"The tokenizer in {path} doesn't encode a text word by word")
-    return tokenizer
-
-
-def _encode_words(tokenizer_json: str, words: pa.Array) -> pa.Array:
-    """The token ids of each word, as bytes."""
-    # Spark runs a task on every core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, words = Tokenizer.from_str(tokenizer_json), words.view(pa.large_string())
-    ids, lengths = [], []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        chunk = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoded = [word.ids for word in tokenizer.encode_batch_fast(chunk, add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-        lengths.extend(map(len, encoded))
-    return binary_array(np.concatenate(ids), ID_BYTES * offsets_of(lengths))
+def _split_terms(texts: pa.Array) -> Words:
+    """Split at white space, and before a mark that ends a clause after an ASCII letter."""
+    data, offsets = bytes_of(texts)
+    marks = np.flatnonzero(np.logical_or.reduce([data == mark for mark in _CLAUSE_MARKS]))
+    marks = marks[_IS_LETTER[data[marks - 1]]]
+    spaced = np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets)
+    return split_words(binary_array(*spaced).view(pa.large_string()))
 
 
 def _token_ids(words: Words, word_ids: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
