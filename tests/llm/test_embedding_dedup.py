@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import least_reachable, sorted_rows, table, with_clashing_columns
+from tillroll.llm import embedding_dedup
 from tillroll.llm.embedding_dedup import learn_rotation, near_duplicate_vectors
 
 
@@ -41,19 +42,29 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, length,
     assert n_links.sum() >= 0.95 * is_link.sum() > 0
 
 
-def test_a_crowd_in_tiles_counts_each_link_once(spark):
+@pytest.mark.parametrize("with_cliques", [True, False])
+def test_a_crowd_counts_each_link_once(spark, monkeypatch, with_cliques):
+    cliques, in_cliques = embedding_dedup._cliques, []
+
+    def recording(*arguments):
+        in_cliques.append(cliques(*arguments))
+        return in_cliques[0] if with_cliques else in_cliques[0].limit(0)
+
+    monkeypatch.setattr(embedding_dedup, "_cliques", recording)
     random = np.random.default_rng(1)
     loners = units(random.normal(size=(50, 32)))
     crowd = turned(np.repeat(loners[:1], 150, axis=0), 0.998, random)
     angles = np.arange(8)[:, None] * 0.2
     chain = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
-    vectors = np.vstack([chain, loners, crowd, crowd[:20], 3 * crowd[:5]])
+    fringe = turned(np.repeat(loners[:1], 3, axis=0), 0.975, random)
+    vectors = np.vstack([chain, loners, fringe, crowd, crowd[:20], 3 * crowd[:5]])
     labels = (np.arange(len(vectors)) > 220).astype(int)
     found, is_link = search(spark, vectors, labels, tile_rows=32)
     ids = list(range(len(vectors)))
     least = least_reachable(ids, np.argwhere(is_link).tolist())
     kept = np.equal(ids, least).tolist()
     assert [*map(tuple, found)] == list(zip(ids, is_link.sum(axis=1).tolist(), least, kept))
+    assert in_cliques[0].count() == 151
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):

@@ -6,7 +6,9 @@ table (Norouzi, Punjani and Fleet, 2012). Vectors that share a bucket and whose
 close in Hamming distance are candidates, and the cosine of the original vectors decides.
 
 No pair becomes a row. Buckets are cut into tiles, and a task that compares two tiles returns only
-each vector's number of links and one link towards the least vector it is connected to.
+each vector's number of links and one link towards the least vector it is connected to. In a crowd of
+near copies, those within half the threshold's angle of its centre form a clique by the triangle
+inequality, and are never compared with each other.
 """
 
 import math
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import group_equal, sort_order
 from tillroll.llm.frames import settle, with_component_ids
 from tillroll.plans.joins import join_groups
+from tillroll.plans.ranking import first_in_groups
 from tillroll.workspace import materialize
 
 BITS_PER_ROTATION = 64
@@ -31,9 +34,13 @@ BUCKET_ROWS = 8
 MIN_SUBSTRING_BITS, MAX_SUBSTRING_BITS = 12, 31
 MAX_TABLES = 1024
 
-# Vectors that sit at the centre would get codes of pure noise, so it stays well inside the sphere.
+# Vectors near the centre of the code book would get codes of pure noise, so it stays well inside
+# the unit sphere.
 MAX_CENTRE_NORM = 0.5
 
+# The centre of a crowd is the mean of so many of its vectors. Any centre gives true links.
+CENTRE_ROWS = 64
+
 VALUES_PER_TASK = 4_000_000
 
 
@@ -172,6 +179,13 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that the vectors have: which ones have it, and their unit vectors."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        yield lengths == length, _normalized(_matrix(vectors.filter(lengths == length)))
+
+
 def _search(
     vectors: DataFrame, threshold: float, recall: float, sample_rows: int, tile_rows: int, seed: int
 ) -> DataFrame:
@@ -201,45 +215,110 @@ def _search(
     def rerank(members: pa.Table) -> pa.Table:
         return _rerank(members, book.radius, threshold)
 
+    coded = _encode(vectors, book)
+    cliques = _cliques(coded, vectors, threshold, tile_rows)
     # Only codes travel to all tables. A vector follows to the few cells where it has a candidate.
-    cells = _cells(_encode(vectors, book), tile_rows)
+    cells = _cells(coded.join(cliques, "node", "left"), tile_rows)
     listed = settle(in_tasks(cells, n_vectors * tables**2).applyInArrow(shortlist, cells.schema))
     loaded = listed.join(vectors.select("node", "copies", "embedding"), "node")
     tasks = in_tasks(loaded, listed.count() * (length + tables))
-    return settle(tasks.applyInArrow(rerank, "node long, links long, root long"))
+    found = settle(tasks.applyInArrow(rerank, "node long, links long, root long"))
+
+    totals = cliques.groupBy("clique").agg(
+        F.sum("copies").alias("all"), F.min("node").alias("root")
+    )
+    others = F.col("all") - F.col("copies")
+    return found.union(join_groups(cliques, totals, ["clique"]).select("node", others, "root"))
 
 
 def _encode(vectors: DataFrame, book: CodeBook) -> DataFrame:
     def encode(embeddings: pa.Array) -> pa.Array:
-        lengths = embeddings.value_lengths().to_numpy()
-        codes = np.empty((len(lengths), book.projection.shape[1] // book.bits), np.int32)
-        for length in np.unique(lengths):
-            units = _normalized(_matrix(embeddings.filter(lengths == length)))
-            codes[lengths == length] = book.substrings(units)
+        codes = np.empty((len(embeddings), book.projection.shape[1] // book.bits), np.int32)
+        for rows, units in _units(embeddings):
+            codes[rows] = book.substrings(units)
         return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * codes.shape[1], codes.ravel())
 
     code = F.arrow_udf(encode, "array<int>")("embedding").alias("code")
     return materialize(vectors.select("node", "kind", "length", code))
 
 
-def _cells(coded: DataFrame, tile_rows: int) -> DataFrame:
-    """A row per vector and ``cell``: a bucket, or in a crowded bucket a pair of its tiles."""
-    entries = coded.select("*", F.posexplode("code").alias("table", "substring")).withColumn(
+def _entries(coded: DataFrame) -> DataFrame:
+    """A row per vector and ``table``, with its ``bucket`` there."""
+    return coded.select("*", F.posexplode("code").alias("table", "substring")).withColumn(
         "bucket", F.xxhash64("kind", "table", "substring")
     )
+
+
+def _cliques(coded: DataFrame, vectors: DataFrame, threshold: float, crowd_rows: int) -> DataFrame:
+    """``node``, ``copies`` and ``clique`` of the vectors tightly around a crowd's centre."""
+    entries = _entries(coded).select("node", "bucket")
+    crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > crowd_rows))
+    members = materialize(entries.join(crowded, "bucket"))
+
+    # A crowd fills a bucket in every table. Passing on the largest one names all of it alike.
+    named = members.withColumn("largest", F.struct("count", "bucket"))
+    for key in ("node", "bucket"):
+        largest = named.groupBy(key).agg(F.max("largest").alias("largest"))
+        named = join_groups(members, largest, [key])
+    crowds = named.groupBy("node").agg(F.max("largest")["bucket"].alias("clique"))
+
+    def mean_direction(sample: pa.Table) -> pa.Table:
+        centre = _normalized(_matrix(sample["embedding"].combine_chunks())).mean(axis=0)
+        return pa.table({"clique": sample["bucket"][:1], "centre": [centre]})
+
+    def is_within_half_angle(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+        cosines = np.empty(len(embeddings))
+        for (rows, units), (_, towards) in zip(_units(embeddings), _units(centres)):
+            cosines[rows] = np.einsum("ij,ij->i", units, towards)
+        return pa.array(cosines > math.sqrt((1 + threshold) / 2) + 1e-9)
+
+    originals = vectors.select("node", "copies", "embedding")
+    centres = (
+        first_in_groups(members, "bucket", CENTRE_ROWS, F.xxhash64("node"))
+        .join(originals, "node")
+        .groupBy("bucket")
+        .applyInArrow(mean_direction, "clique long, centre array<double>")
+    )
+    return settle(
+        crowds.join(originals, "node")
+        .join(materialize(centres), "clique")
+        .where(F.arrow_udf(is_within_half_angle, "boolean")("embedding", "centre"))
+        .select("node", "copies", "clique")
+    )
+
+
+def _cells(coded: DataFrame, tile_rows: int) -> DataFrame:
+    """A row per vector and ``cell``: a bucket, or in a crowded bucket a pair of its tiles.
+
+    The largest clique of a crowded bucket has tiles of its own, which meet only the other tiles.
+    """
+    entries = _entries(coded)
+    in_clique = F.when(F.col("clique").isNotNull(), F.col("count")).otherwise(0)
     crowded = materialize(
-        entries.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-        .where(F.col("tiles") > 1)
+        entries.groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.sum("count").alias("size"),
+            F.max_by("clique", in_clique).alias("major"),
+            F.ceil(F.max(in_clique) / tile_rows).alias("inner_tiles"),
+            F.ceil((F.sum("count") - F.max(in_clique)) / tile_rows).alias("outer_tiles"),
+        )
+        .where(F.col("size") > tile_rows)
     )
-    tiles, own, other = F.coalesce("tiles", F.lit(1)), F.col("own"), F.col("other")
+    inner, outer = F.coalesce("inner_tiles", F.lit(0)), F.greatest("outer_tiles", F.lit(1))
+    is_inner, draw = F.col("clique") == F.col("major"), F.xxhash64("node")
+    tile = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    tiles_met = F.when(is_inner, outer).otherwise(outer + inner)
+    own, other = F.col("own"), F.col("other")
     return (
         entries.join(crowded, "bucket", "left")
-        .withColumn("own", F.pmod(F.xxhash64("node"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumn("own", tile)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles_met - 1)))
         .select(
             F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("cell"),
             F.sign(own - other).cast("byte").alias("side"),
+            F.coalesce("clique", "node").alias("clique"),
             "table",
             "node",
             "length",
@@ -253,7 +332,9 @@ def _candidates(members: pa.Table, radius: int) -> Iterator[tuple[np.ndarray, np
 
     A pair counts only in the first table that holds both, and so just once in the whole index.
     """
-    cells, sides, tables = (members[name].to_numpy() for name in ("cell", "side", "table"))
+    cells, sides, tables, cliques = (
+        members[name].to_numpy() for name in ("cell", "side", "table", "clique")
+    )
     codes = members["code"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
     order, places = sort_order(cells.view(np.uint64)), np.arange(len(members))
     for distance in range(1, len(members)):
@@ -262,7 +343,7 @@ def _candidates(members: pa.Table, radius: int) -> Iterator[tuple[np.ndarray, np
         if len(places) == 0:
             return
         left, right = order[places], order[places + distance]
-        is_facing = sides[left] == -sides[right]
+        is_facing = (sides[left] == -sides[right]) & (cliques[left] != cliques[right])
         left, right = left[is_facing], right[is_facing]
         differences = codes[left] ^ codes[right]
         is_first = (differences == 0).argmax(axis=1) == tables[left]
