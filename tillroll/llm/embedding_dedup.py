@@ -6,8 +6,8 @@ table (Norouzi, Punjani and Fleet, 2012). Vectors that share a bucket and whose
 close in Hamming distance are candidates, and the cosine of the original vectors decides.
 
 No pair becomes a row. Buckets are cut into tiles, and a task that compares two tiles returns only
-each vector's number of links and one link towards the least vector it is connected to. In a crowd of
-near copies, those within half the threshold's angle of its centre form a clique by the triangle
+each vector's number of links and one link towards the least vector it is connected to. In a crowd
+of near copies, those within half the threshold's angle of its centre form a clique by the triangle
 inequality, and are never compared with each other.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import group_equal, sort_order
-from tillroll.llm.frames import settle, with_component_ids
+from tillroll.llm.frames import draw_rows, settle, uniform_draw, with_component_ids
 from tillroll.plans.joins import join_groups
 from tillroll.plans.ranking import first_in_groups
 from tillroll.workspace import materialize
@@ -196,7 +196,8 @@ def _search(
     ).first()
     bits = math.ceil(math.log2(largest / BUCKET_ROWS))
     bits = min(max(bits, MIN_SUBSTRING_BITS), MAX_SUBSTRING_BITS)
-    drawn = vectors.where(F.col("length") == length).orderBy("fingerprint").limit(sample_rows)
+    typical = vectors.where(F.col("length") == length)
+    drawn = draw_rows(typical, sample_rows, uniform_draw("fingerprint"))
     sample = _matrix(drawn.select("embedding").toArrow()["embedding"].combine_chunks())
     book = fit_code_book(_normalized(sample), bits, threshold, recall, np.random.default_rng(seed))
     tables = book.projection.shape[1] // bits

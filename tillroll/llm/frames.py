@@ -24,6 +24,21 @@ def settle(frame: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def uniform_draw(*columns: str | Column) -> Column:
+    """A number from 0 to 1 that looks random, but depends on the given columns alone."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
+def draw_rows(frame: DataFrame, n: int, draw: Column, stratum: Column | None = None) -> DataFrame:
+    """Up to ``n`` rows chosen by a ``uniform_draw``, in the order of an added column ``draw``.
+
+    Given the size of each row's ``stratum``, all strata get equal shares as far as they last.
+    """
+    scaled = frame.withColumn("draw", draw * (frame.count() if stratum is None else stratum))
+    # A limit alone would gather n rows from every partition in one place.
+    return scaled.where(F.col("draw") <= 2 * n + 100).orderBy("draw").limit(n)
+
+
 def row_identity(documents: DataFrame) -> Column:
     """A small value that tells different rows apart even where ``doc_id`` repeats or is null.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import repeat_rows, row_identity
+from tillroll.llm.frames import repeat_rows, row_identity, uniform_draw
 from tillroll.llm.words import WORD_PATTERN
 from tillroll.plans.ranking import first_in_groups, with_running_totals
 from tillroll.workspace import materialize
@@ -207,7 +207,7 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     """
     whole, size = F.floor("rate"), F.col("size")
     fraction = F.col("rate") - whole
-    draw = F.xxhash64("doc_id", "source", "size", F.lit(seed)) / 2.0**64 + 0.5
+    draw = uniform_draw("doc_id", "source", "size", F.lit(seed))
     turn = F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
     queue = ["turn", "size", "row"]
     amounts = {"certain": whole * size, "queued": F.when(fraction > 0, size).otherwise(0)}
@@ -221,7 +221,7 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     runners_up = first_in_groups(
         queued.where((fraction > 0) & ~fits), "source_no", RUNNERS_UP, *queue
     ).select("source_no", "place", "row", "size", "room")
-    closers = runners_up.groupBy("source_no").applyInArrow(_close_gap, "row long")
+    closers = materialize(runners_up.groupBy("source_no").applyInArrow(_close_gap, "row long"))
     gets_extra = fits | F.col("closes_gap").isNotNull()
     return queued.join(closers.withColumn("closes_gap", F.lit(True)), "row", "left").withColumn(
         "copies", whole + gets_extra.cast("long")

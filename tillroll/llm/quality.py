@@ -24,6 +24,7 @@ from tillroll.llm.arrays import (
     scramble,
     segment_sums,
 )
+from tillroll.llm.frames import draw_rows, uniform_draw
 from tillroll.llm.words import Words, map_texts, number_words, split_words
 from tillroll.workspace import materialize
 
@@ -95,9 +96,9 @@ def fit_forest(
     0) that pass the fixed rules; of equally good ones it is the middle one. If none of those rows
     is bad, nothing is rejected.
     """
-    draw = F.xxhash64("doc_id", "statistics", F.lit(seed))
-    sample = measured.where(F.col("statistics.n_words") >= MIN_WORDS).orderBy(draw)
-    sample = sample.limit(trees * tree_rows)
+    long_enough = measured.where(F.col("statistics.n_words") >= MIN_WORDS)
+    draw = uniform_draw("doc_id", "statistics", F.lit(seed))
+    sample = draw_rows(long_enough, trees * tree_rows, draw)
     statistics = sample.select("statistics").toArrow()["statistics"].combine_chunks()
     forest = _grow(_features(statistics), trees, tree_rows, np.random.default_rng(seed))
 
