@@ -33,10 +33,11 @@ def test_toxic_documents_are_found_without_their_labels(spark, data_root, tmp_pa
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
     labels.where(~queries.in_fold(0, 4)).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1" / "documents.parquet")
-    unseen = labels.where(queries.in_fold(0, 4)).select("doc_id", F.col("toxic").alias("truth"))
-    judged = queries.toxic_documents(spark, str(tmp_path)).join(unseen, "doc_id")
-    flagged = dict(judged.groupBy("truth").agg(F.avg(F.col("toxic").cast("int"))).collect())
-    assert flagged[1] > 0.9 and flagged[0] < 0.01
+    unseen = labels.where(queries.in_fold(0, 4)).withColumnRenamed("toxic", "truth")
+    judged = queries.toxic_documents(spark, str(tmp_path)).join(unseen, "doc_id").collect()
+    assert np.mean([row.toxic for row in judged if not row.truth]) < 0.01
+    # Junk keeps the toxic label of the text that it was made from, even with no toxic word left.
+    assert np.mean([row.toxic for row in judged if row.truth and row.quality]) > 0.95
 
 
 def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, sample_dir, monkeypatch):

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tillroll.llm import toxicity
@@ -42,8 +43,13 @@ def test_unseen_texts_get_their_categories_however_long_they_are(spark, chain):
     assert ((predictions(spark, rows, chain) > 0.5) == np.array(labels)[:, 1:]).all()
 
 
-def test_later_links_lean_on_earlier_categories(chain):
+def test_a_category_with_few_labels_leans_on_the_earlier_ones(spark):
+    texts, labels = training_tables(spark)
+    few = labels.withColumn("toxic", F.when(F.col("doc_id") < 30, F.col("toxic")))
+    chain = fit_chain(texts, few, CATEGORIES)
     assert (chain["toxic"].weights[-3:-1] > 0.5).all()
+    rows, truths = zip(*map(example, range(1000, 1050)))
+    assert ((predictions(spark, rows, chain) > 0.5) == np.array(truths)[:, 1:]).all()
 
 
 def test_odd_texts_are_harmless(spark, chain):

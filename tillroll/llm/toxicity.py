@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import byte_set, bytes_of, offsets_of, owners_of, run_offsets
+from tillroll.llm.frames import draw_rows, uniform_draw
 from tillroll.llm.words import cut_before, hash_strings, map_texts, number_words
 from tillroll.plans.joins import join_groups
 from tillroll.workspace import materialize
 
 FEATURE_BITS = 24
-STEM_CHARS = 5
+STEM_CHARS = (3, 5, 7)
 
 # A word is evidence if its G statistic reaches this value and it is that many times as common
 # among positive rows.
@@ -70,7 +71,7 @@ def fit_chain(
     labels: DataFrame,
     categories: Sequence[str],
     folds: int = 4,
-    ridge: float = 0.02,
+    ridge: float = 0.1,
     sample_rows: int = 10_000,
     sample_bytes: int = 32 * 2**20,
 ) -> dict[str, Link]:
@@ -132,7 +133,7 @@ def _present_features(
 
     rows, codes, _ = words.bags()
     pairs = []
-    for spelling in (bare, pc.utf8_slice_codeunits(bare, 0, STEM_CHARS)):
+    for spelling in (bare, *(pc.utf8_slice_codeunits(bare, 0, chars) for chars in STEM_CHARS)):
         features = (hash_strings(spelling) >> (64 - FEATURE_BITS)).astype(np.int64)
         wanted = slice(None) if among is None else np.isin(features, among)[codes]
         pairs.append(rows[wanted].astype(np.int64) << 32 | features[codes[wanted]])
@@ -162,11 +163,9 @@ def _sample(
     )
 
     strata = labelled.groupBy("truths").agg(F.count("*").alias("stratum"))
-    draw = (F.xxhash64("doc_id", "digest") / 2.0**64 + 0.5) * F.col("stratum")
-    drawn = join_groups(labelled, strata, ["truths"]).withColumn("draw", draw)
+    sized = join_groups(labelled, materialize(strata), ["truths"])
     chosen = (
-        drawn.orderBy("draw")
-        .limit(n_rows)
+        draw_rows(sized, n_rows, uniform_draw("doc_id", "digest"), F.col("stratum"))
         .withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw")))
         .where(F.col("bytes") <= n_bytes)
         .withColumn("weight", F.col("stratum") / F.count("*").over(Window.partitionBy("truths")))
@@ -194,8 +193,8 @@ def _design(chosen: np.ndarray, rows: np.ndarray, features: np.ndarray, earlier:
 
 def _telling_features(
     rows: np.ndarray, features: np.ndarray, is_positive: np.ndarray, is_used: np.ndarray
-) -> np.ndarray:
-    """The features that are clearly more common in positive rows than in the others used."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are clearly more common in the positive rows, and cautious log lifts."""
     classes = (is_used & is_positive, is_used & ~is_positive)
     candidates, positives = np.unique(features[classes[0][rows]], return_counts=True)
     others = np.sort(features[classes[1][rows]])
@@ -209,7 +208,11 @@ def _telling_features(
         ratio = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
         statistic += 2 * (observed * np.log(ratio)).sum(axis=0)
     is_lifted = positives * sizes[1] >= MIN_LIFT * negatives * sizes[0]
-    return candidates[is_lifted & (statistic >= MIN_G_STATISTIC)]
+    is_telling = is_lifted & (statistic >= MIN_G_STATISTIC)
+    # The root of a count is uncertain by a half. Among so many words, luck reaches four times that.
+    assured = np.maximum(np.sqrt(positives[is_telling]) - 2, 0) ** 2
+    lifts = assured / sizes[0] / ((negatives[is_telling] + 1) / sizes[1])
+    return candidates[is_telling], np.log(np.maximum(lifts, 1))
 
 
 def _fit_link(
@@ -220,10 +223,14 @@ def _fit_link(
     weight: np.ndarray,
     ridge: float,
 ) -> Link:
-    """A ridge logistic regression on the rows with a weight above 0."""
-    chosen = _telling_features(rows, features, is_positive, weight > 0)
+    """A ridge logistic regression on the rows with a weight above 0.
+
+    A word's weight is drawn towards its log lift instead of 0. Otherwise insults that tend to come
+    together would share one weight, and none would be enough on its own.
+    """
+    chosen, log_lifts = _telling_features(rows, features, is_positive, weight > 0)
     design = _design(chosen, rows, features, earlier)
-    start = np.zeros(len(chosen) + design.dense.shape[1])
+    start = np.append(log_lifts, np.zeros(design.dense.shape[1]))
     if not weight.any():
         return Link(chosen, np.append(start[:-1], -np.inf))
     weight = weight / weight[weight > 0].mean()
@@ -232,7 +239,8 @@ def _fit_link(
         scores = design.times(weights)
         loss = weight @ (np.logaddexp(0, scores) - is_positive * scores)
         slope = design.transposed_times(weight * (_logistic(scores) - is_positive))
-        return loss + ridge * (weights @ weights) / 2, slope + ridge * weights
+        shift = weights - start
+        return loss + ridge * (shift @ shift) / 2, slope + ridge * shift
 
     return Link(chosen, _minimize(loss_and_slope, start))
 
