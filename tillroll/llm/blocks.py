@@ -1,7 +1,7 @@
 """A corpus as a table of word blocks, for operators that pass over all texts several times.
 
 Texts are split once. A row of the table holds a few thousand documents as compressed arrays of word
-numbers, which takes about a third of the space of their text.
+numbers, which takes less than half the space of their text.
 """
 
 import struct
@@ -69,9 +69,16 @@ def expand(packed: bytes) -> np.ndarray | pa.Array:
 
 
 def word_blocks(
-    documents: DataFrame, split: Callable[[pa.Array], Words], block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    split: Callable[[pa.Array], Words],
+    block_bytes: int = BLOCK_BYTES,
+    *,
+    keep_order: bool = True,
 ) -> DataFrame:
-    """Split ``text`` and store it in blocks, with the other columns of ``documents``."""
+    """Split ``text`` and store it in blocks, with the other columns of ``documents``.
+
+    Without ``keep_order``, the words of each text are sorted, which saves a third of the space.
+    """
     others = F.struct(*(name for name in documents.columns if name != "text"))
     rows = documents.select(others.alias("document"), whole_text("text").alias("text"))
     schema = T.StructType.fromDDL(
@@ -85,6 +92,9 @@ def word_blocks(
             for part in slices_of(batch["text"], block_bytes):
                 texts = batch["text"][part]
                 words = _frequent_first(split(texts))
+                if not keep_order:
+                    _, codes, frequency = words.bags()
+                    words = words._replace(codes=np.repeat(codes, frequency))
                 row = {
                     "block": [first_id],
                     "n_words": [len(words.codes)],

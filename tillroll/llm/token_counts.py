@@ -1,8 +1,9 @@
 """Count the tokens of documents under a unigram model, without encoding any document.
 
 The best segmentation of a string follows from those of its prefixes. The distinct pre-tokens of the
-corpus are therefore dealt out to tasks and inserted in tries, where each node gets its forward score
-once, however many pre-tokens share it. The node at which a pre-token ends holds its token count.
+corpus are therefore dealt out to tasks and inserted in tries, where each node gets its forward
+score once, however many pre-tokens share it. The node at which a pre-token ends holds its token
+count.
 """
 
 import math
@@ -19,7 +20,7 @@ from tillroll.llm.blocks import BLOCK_BYTES, Block, word_blocks
 from tillroll.llm.tallies import Tally, corpus_answers, map_answered, tally_of
 from tillroll.llm.words import Words, cut_before, hash_strings, number_words
 
-# SentencePiece's sign for a space, and how far below the rarest piece it scores an unknown character.
+# SentencePiece's sign for a space, and how far an unknown character scores below the rarest piece.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
@@ -102,7 +103,8 @@ def count_tokens(
 
     A null or empty text has no tokens. Repeated rows and null ids are counted like any others.
     """
-    blocks = word_blocks(documents.select("doc_id", "text"), _split_pre_tokens, block_bytes)
+    texts = documents.select("doc_id", "text")
+    blocks = word_blocks(texts, _split_pre_tokens, block_bytes, keep_order=False)
 
     def tally(block: Block) -> Tally:
         vocabulary = block.words.vocabulary
