@@ -102,3 +102,9 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def byte_set(characters: bytes) -> np.ndarray:
     """A table that says of each byte value whether it is one of ``characters``."""
     return np.isin(np.arange(256), list(characters))
+
+
+def release_memory() -> None:
+    """Give freed memory back. A Python worker outlives its task, and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

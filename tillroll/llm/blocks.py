@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.llm.arrays import binary_array, bytes_of, offsets_of, sort_order
+from tillroll.llm.arrays import binary_array, bytes_of, offsets_of, release_memory, sort_order
 from tillroll.llm.frames import settle
 from tillroll.llm.words import Words, slices_of, whole_text
 
@@ -86,25 +86,29 @@ def word_blocks(
     ).add("documents", T.ArrayType(rows.schema["document"].dataType))
     arrow_schema = to_arrow_schema(schema)
 
+    def encode_block(first_id: int, texts: pa.Array, others: pa.Array) -> pa.Table:
+        words = _frequent_first(split(texts))
+        if not keep_order:
+            _, codes, frequency = words.bags()
+            words = words._replace(codes=np.repeat(codes, frequency))
+        row = {
+            "block": [first_id],
+            "n_words": [len(words.codes)],
+            "vocabulary": [compress(words.vocabulary)],
+            "codes": [compress(words.codes)],
+            "lengths": [compress(np.diff(words.offsets))],
+            "documents": pa.ListArray.from_arrays([0, len(texts)], others),
+        }
+        return table_of(row, arrow_schema)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() * _IDS_PER_PARTITION
         for batch in batches:
             for part in slices_of(batch["text"], block_bytes):
                 texts = batch["text"][part]
-                words = _frequent_first(split(texts))
-                if not keep_order:
-                    _, codes, frequency = words.bags()
-                    words = words._replace(codes=np.repeat(codes, frequency))
-                row = {
-                    "block": [first_id],
-                    "n_words": [len(words.codes)],
-                    "vocabulary": [compress(words.vocabulary)],
-                    "codes": [compress(words.codes)],
-                    "lengths": [compress(np.diff(words.offsets))],
-                    "documents": pa.ListArray.from_arrays([0, len(texts)], batch["document"][part]),
-                }
-                yield from table_of(row, arrow_schema).to_batches()
+                yield from encode_block(first_id, texts, batch["document"][part]).to_batches()
                 first_id += len(bytes_of(texts)[0]) + len(texts)
+        release_memory()
 
     return settle(rows.mapInArrow(encode, schema))
 

@@ -46,6 +46,7 @@ STATISTICS = (
     "n_letterless_words",
 )
 
+_COUNTS = ", ".join(f"{name} long" for name in STATISTICS)
 _IS_SYMBOL = byte_set(b"#*$%&|<>")
 _IS_PUNCTUATION = byte_set(string.punctuation.encode())
 _IS_LETTER = byte_set(string.ascii_letters.encode() + bytes(range(128, 256)))
@@ -81,7 +82,7 @@ def rule_statistics(text: str | Column) -> Column:
     ``n_dup_lines`` the lines with a word that equal an earlier one. ``n_repeat_words`` are the
     words in any run of three that occurs more than once.
     """
-    return map_texts(text, _count, ", ".join(f"{name} long" for name in STATISTICS))
+    return map_texts(text, _count, _COUNTS)
 
 
 def fit_forest(
@@ -126,15 +127,24 @@ def judge_documents(documents: DataFrame, labels: DataFrame, **parameters) -> Da
     Repeated rows get the same verdict. Null ids are judged too, but null labels calibrate nothing.
     """
     measured = _measure(documents)
-    judged = _with_verdict(measured, fit_forest(measured, labels, **parameters))
+    forest = fit_forest(measured, labels, **parameters)
+    judged = _with_verdict(measured.withColumn("anomaly", _anomaly(forest)), forest)
     return judged.select("doc_id", "statistics.*", "base_failed", "anomaly", "kept")
 
 
 def keep_sound(documents: DataFrame, labels: DataFrame, **parameters) -> DataFrame:
     """The rows that ``judge_documents`` keeps. Texts are measured twice instead of shuffled."""
     forest = fit_forest(_measure(documents), labels, **parameters)
-    rows = documents.select(F.struct("*").alias("row"), rule_statistics("text").alias("statistics"))
-    return _with_verdict(rows, forest).where("kept").select("row.*")
+
+    # Counting and scoring are one function, since each function takes a Python worker of its own.
+    def assess(texts: pa.Array) -> pa.Array:
+        counts = _count(texts)
+        anomaly = forest.anomaly(_features(counts))
+        return pa.StructArray.from_arrays([counts, anomaly], ["statistics", "anomaly"])
+
+    assessed = map_texts("text", assess, f"statistics struct<{_COUNTS}>, anomaly double")
+    rows = documents.select(F.struct("*").alias("row"), assessed.alias("assessed"))
+    return _with_verdict(rows.select("row", "assessed.*"), forest).where("kept").select("row.*")
 
 
 def best_threshold(histogram: list[tuple[int, int, int]]) -> float:
@@ -165,9 +175,9 @@ def _anomaly(forest: Forest) -> Column:
     return F.arrow_udf(score, "double")("statistics")
 
 
-def _with_verdict(measured: DataFrame, forest: Forest) -> DataFrame:
-    scored = measured.withColumns({"base_failed": _fails_rules(), "anomaly": _anomaly(forest)})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < forest.threshold))
+def _with_verdict(scored: DataFrame, forest: Forest) -> DataFrame:
+    kept = ~_fails_rules() & (F.col("anomaly") < forest.threshold)
+    return scored.withColumns({"base_failed": _fails_rules(), "kept": kept})
 
 
 def _count(texts: pa.Array) -> pa.Array:

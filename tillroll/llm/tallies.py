@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.llm.arrays import group_equal, offsets_of, run_offsets, scramble
+from tillroll.llm.arrays import group_equal, offsets_of, release_memory, run_offsets, scramble
 from tillroll.llm.blocks import Block, compress, expand, read_block, table_of
 from tillroll.llm.frames import settle
 
@@ -78,7 +78,9 @@ def corpus_answers(
 
     def reply(received: pa.Table) -> pa.Table:
         total, places = _merge(received)
-        return _replies(received, places, answer(total))
+        replies = _replies(received, places, answer(total))
+        release_memory()
+        return replies
 
     def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
         return _replies(received, _merge(received)[1], _arrays(replies.sort_by("sender")))
@@ -113,7 +115,9 @@ def map_answered(
         replies = replies.sort_by("sender")
         by_topic = (replies.filter(replies["topic"].to_numpy() == topic) for topic in topics)
         arrays = [array for parcels in by_topic for array in _arrays(parcels)]
-        return table_of(compute(read_block(row), *arrays), arrow_schema)
+        result = table_of(compute(read_block(row), *arrays), arrow_schema)
+        release_memory()
+        return result
 
     tagged = (frame.withColumn("topic", F.lit(topic)) for topic, frame in enumerate(answers))
     replies = reduce(DataFrame.union, tagged).groupBy("receiver")
@@ -132,6 +136,7 @@ def _gather(blocks: DataFrame, tally: Callable[[Block], Tally]) -> list[DataFram
             block = read_block(row)
             address = int(scramble(np.array([block.first_id]))[0]) % base**depth
             yield from _parcels(tally(block), block.first_id, address, base, 0).to_batches()
+        release_memory()
 
     def relay(level: int) -> Callable[[pa.Table], pa.Table]:
         def pass_on(received: pa.Table) -> pa.Table:

@@ -10,10 +10,17 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import binary_array, offsets_of, owners_of, run_offsets, segment_sums
+from tillroll.llm.arrays import (
+    binary_array,
+    offsets_of,
+    owners_of,
+    release_memory,
+    run_offsets,
+    segment_sums,
+)
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 class Words(NamedTuple):
@@ -88,7 +95,9 @@ def map_texts(text: str | Column, compute: Callable[[pa.Array], pa.Array], kind:
     """A column of type ``kind`` that ``compute`` derives from slices of ``text``."""
 
     def compute_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices_of(texts)])
+        results = [compute(texts[part]) for part in slices_of(texts)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # Without this mark, a filter on the result would be pushed down and compute it a second time.
     return F.arrow_udf(compute_batch, kind).asNondeterministic()(whole_text(text))
