@@ -56,10 +56,12 @@ def repeat_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     identity.
     """
     totals = wanted.groupBy("identity").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    # If the types differed even in nullability, the join would shuffle the texts a second time.
+    identity = row_identity(documents).cast(totals.schema["identity"].dataType)
     # Spark applies this limit before the shuffle too, so a flood of one row never meets in a task.
     place = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     return (
-        documents.select(row_identity(documents).alias("identity"), F.struct("*").alias("row"))
+        documents.select(identity.alias("identity"), F.struct("*").alias("row"))
         .withColumn("place", place)
         .where(F.col("place") == 1)
         .join(totals, "identity")
