@@ -90,3 +90,13 @@ def test_the_mix_repeats_whole_rows(spark):
 def test_a_corpus_without_words_gives_nothing(spark, texts):
     plan = plan_mix(documents(spark, texts), WEIGHTS).collect()
     assert [(row.target, row.taken) for row in plan] == [(0, 0)] * len(texts)
+
+
+def test_a_mean_length_out_of_reach_still_gives_each_source_its_target(spark):
+    rows = [(key, "w " * (5 + key % 20), None, "short") for key in range(2000)]
+    rows += [(key, "w " * (key - 1000), None, "long") for key in range(2000, 2030)]
+    plan = plan_mix(documents(spark, rows), {"short": 9, "long": 1}).collect()
+    for source in ("short", "long"):
+        own = [row for row in plan if row.source == source]
+        assert sum(row.rate * row.size for row in own) == pytest.approx(own[0].target, rel=1e-5)
+        assert min(row.rate for row in own) > 0.1

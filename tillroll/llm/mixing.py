@@ -24,7 +24,9 @@ from tillroll.workspace import materialize
 # The dual has one variable per source, and the application holds and broadcasts them.
 MAX_SOURCES = 1_000_000
 
-# The length constraint is slightly soft, since caps on copies can put it out of reach.
+# The targets can put the mean length out of reach. The tilt then stops at a bound, instead of
+# leaving only the longest or shortest documents of each source.
+MAX_TILT = 1.0
 TILT_RIDGE = 0.01
 MAX_NEWTON_STEPS = 50
 TOLERANCE = 1e-6
@@ -45,11 +47,12 @@ class _Dual(NamedTuple):
     mixed_curvatures: np.ndarray
     tilt_curvature: float
 
-    def newton_step(self) -> tuple[np.ndarray, float]:
+    def newton_step(self, tilt: float) -> tuple[np.ndarray, float]:
         """Solve the Newton system, which is diagonal but for the tilt's row and column."""
         coupling = self.mixed_curvatures / self.curvatures
         reduced_curvature = self.tilt_curvature - coupling @ self.mixed_curvatures
         tilt_step = (coupling @ self.slopes - self.tilt_slope) / reduced_curvature
+        tilt_step = np.clip(tilt + tilt_step, -MAX_TILT, MAX_TILT) - tilt
         return -self.slopes / self.curvatures - coupling * tilt_step, float(tilt_step)
 
 
@@ -174,11 +177,14 @@ def _balance(cells: DataFrame, sources: pa.Table, max_copies: int) -> tuple[np.n
         sums[:, per_source["source_no"].to_numpy()] = per_source.columns[1:]
         potential, words, moment, *curvatures = sums * is_free
         fixed_moment, ridge = sums[2].sum() - moment.sum(), TILT_RIDGE * total
+        slopes = words - targets * is_free
+        # A source whose rates are all at the cap has no curvature. This floor keeps its step short.
+        least_curvatures = np.maximum(np.abs(slopes) / 2, TOLERANCE * (targets + 1))
         return _Dual(
             potential.sum() - multipliers @ targets + tilt * (fixed_moment + ridge * tilt / 2),
-            words - targets * is_free,
+            slopes,
             moment.sum() + fixed_moment + ridge * tilt,
-            np.maximum(curvatures[0], TOLERANCE * (targets + 1)),
+            np.maximum(curvatures[0], least_curvatures),
             curvatures[1],
             curvatures[2].sum() + ridge,
         )
@@ -186,12 +192,10 @@ def _balance(cells: DataFrame, sources: pa.Table, max_copies: int) -> tuple[np.n
     tilt, stride = 0.0, 1.0
     dual = dual_at(multipliers, tilt)
     for _ in range(MAX_NEWTON_STEPS):
-        misses = np.append(dual.slopes / (targets + 1), dual.tilt_slope / total)
-        if np.abs(misses).max() <= TOLERANCE:
+        steps, tilt_step = dual.newton_step(tilt)
+        if max(np.abs(dual.slopes / (targets + 1)).max(), abs(tilt_step)) <= TOLERANCE:
             break
-        steps, tilt_step = dual.newton_step()
-        scale = stride / max(1.0, abs(tilt_step), np.abs(steps).max())
-        point = multipliers + scale * steps, float(tilt + scale * tilt_step)
+        point = multipliers + stride * steps, tilt + stride * tilt_step
         if (trial := dual_at(*point)).value <= dual.value + TOLERANCE**2 * total:
             (multipliers, tilt), dual, stride = point, trial, 1.0
         else:
