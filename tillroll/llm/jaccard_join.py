@@ -16,7 +16,7 @@ from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import (
@@ -183,6 +183,9 @@ def _suffices(overlap: Column, both_sizes: Column, similarity: Fraction) -> Colu
 def _links(sets: DataFrame, similarity: Fraction, boundary: int | None) -> DataFrame:
     """Enough similar pairs of nodes to connect every group."""
     lists, known = _merge_crowds(_prefix_postings(sets, similarity), sets, similarity)
+    # A set in just one list meets nobody twice. Such sets are the near misses around any crowd.
+    in_lists = F.count("*").over(Window.partitionBy("node"))
+    lists = settle(lists.withColumn("in_lists", in_lists).where(F.col("in_lists") >= 2))
     if boundary is None:
         boundary = cheapest_boundary(lists)
 
@@ -291,7 +294,9 @@ def _merge_crowds(
             return lists, known
         pairs_before = pairs
 
-        spokes = crowded.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct()
+        is_merged = (F.col("group") == F.col("major")) & (F.col("length") > F.col("outsiders") + 1)
+        loose = crowded.where(~is_merged & (F.col("node") != F.col("pivot")))
+        spokes = loose.select("node", "pivot").distinct()
         known = component_roots(_verified(spokes, sets, similarity).union(known))
         postings = lists.join(known, "node", "left").select(
             "key",
@@ -362,6 +367,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
         members = sets.select("node", "size", "shared").toDF(side, f"{side}_size", f"{side}_set")
         pairs = pairs.join(members, side)
     overlap = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    return pairs.where(
-        _suffices(overlap, F.col("left_size") + F.col("right_size"), similarity)
-    ).select("left", "right")
+    is_similar = _suffices(overlap, F.col("left_size") + F.col("right_size"), similarity)
+    return settle(pairs.where(is_similar).select("left", "right"))
