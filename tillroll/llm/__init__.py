@@ -1,5 +1,6 @@
 """Preparation of text corpora for training language models.
 
-The operators read only the columns that they name and return frames of their own, so other columns
-of an input never clash with theirs. Nothing else in the library imports this package.
+The operators read only the columns that they name, so other columns of an input never clash with
+theirs. They read whole texts of any length, and give no rows for an empty table. Nothing else in
+the library imports this package.
 """

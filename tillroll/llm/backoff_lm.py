@@ -92,7 +92,8 @@ def score_documents(
     (``base_score``) and under the whole model (``score``).
 
     A null text counts as empty, and a row for which ``held_out`` is null as held out. Repeated rows
-    are each learned from and scored. Without training rows, every score is 0.
+    are each learned from and scored. Without training rows, every score is 0. Texts may have any
+    length, other columns are ignored, and an empty table gives no rows.
     """
     rows = documents.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
     blocks = word_blocks(rows, split_lowered_words, block_bytes)

@@ -78,7 +78,7 @@ def near_duplicate_vectors(
 
     A row whose label is null, or whose vector is null, empty, zero, or has a null or non-finite
     component, links with nothing. Repeated rows link with each other. A null id never names a group
-    that has another.
+    that has another. Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding").cast("array<double>")
     is_usable = (

@@ -64,7 +64,8 @@ def near_duplicate_groups(
 
     A null or blank text has an empty set and links with nothing. Repeated rows link like any other
     copies, and rows that share only their id stay separate documents. A null id never names a group
-    that has another. ``boundary`` fixes the largest light size; no choice changes the result.
+    that has another. ``boundary`` fixes the largest light size; no choice changes the result. Texts
+    may have any length, other columns are ignored, and an empty table gives no rows.
     """
     if not 0.5 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0.5 and at most 1, not {threshold}")

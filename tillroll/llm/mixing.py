@@ -85,7 +85,8 @@ def plan_mix(
     up or down.
 
     Null is a source of its own. A text without words gets no copy. Repeated rows are separate
-    documents. Draws are made by hash, so that reruns agree whatever the partitioning.
+    documents. Draws are made by hash, so that reruns agree whatever the partitioning. Texts may
+    have any length, other columns are ignored, and an empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     rows = materialize(

@@ -142,7 +142,8 @@ def pack_documents(
     Each distinct word of the corpus is encoded once, so the tokenizer has to be one that drops
     white space and parts words from punctuation. A null or empty text is just the end token.
     Repeated rows and null ids are packed like any others, but equal texts are not retrieved for
-    each other. Equal scores go by input order.
+    each other. Equal scores go by input order. Texts may have any length, other columns are
+    ignored, and an empty table gives no rows.
     """
     if window < 4:
         raise ValueError(f"A window needs at least 4 tokens, not {window}")

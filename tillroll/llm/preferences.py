@@ -53,7 +53,8 @@ def format_preferences(
 
     Turns are equal if number, role and text are. A repeated row counts once. Turns of one number go
     by role and text, and those without a number come first. A null text is empty, a null role is
-    the template's ``missing_role``, and a null ``conv_id`` is a conversation like any other.
+    the template's ``missing_role``, and a null ``conv_id`` is a conversation like any other. Texts
+    may have any length, other columns are ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, "chosen", template, turns_per_row).union(
         _turns(rejected, "rejected", template, turns_per_row)

@@ -125,6 +125,7 @@ def judge_documents(documents: DataFrame, labels: DataFrame, **parameters) -> Da
     A document fails the fixed rules if it has under ``MIN_WORDS`` words, as a null or empty text
     does, or too many repeated ones. Any other is kept unless its anomaly reaches the threshold.
     Repeated rows get the same verdict. Null ids are judged too, but null labels calibrate nothing.
+    Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
     measured = _measure(documents)
     forest = fit_forest(measured, labels, **parameters)

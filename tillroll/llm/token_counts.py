@@ -102,6 +102,7 @@ def count_tokens(
     counts as one token per UTF-8 byte.
 
     A null or empty text has no tokens. Repeated rows and null ids are counted like any others.
+    Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select("doc_id", "text")
     blocks = word_blocks(texts, _split_pre_tokens, block_bytes, keep_order=False)

@@ -107,7 +107,8 @@ def fit_chain(
 def predict_categories(text: str | Column, chain: Mapping[str, Link]) -> Column:
     """A struct with the probability of each category, from the whole of ``text``.
 
-    A null or empty text gets the probabilities of a text without any telling word.
+    A null or empty text gets the probabilities of a text without any telling word. Nothing but the
+    text counts, so repeated rows agree.
     """
     used = np.unique(np.concatenate([link.features for link in chain.values()]))
 
