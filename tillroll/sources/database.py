@@ -30,7 +30,7 @@ INDEXABLE_WIDTH = 255
 # The databases whose floating-point types hold NaN and infinities.
 _STORES_NON_FINITE = ("postgresql", "h2")
 
-# Without this property, MySQL's drivers send a batch of inserts one row at a time.
+# Without this property, MySQL's connectors send a batch of inserts one row at a time.
 _MULTI_ROW_INSERTS = "rewriteBatchedStatements"
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
@@ -88,7 +88,7 @@ def session_database(spark: SparkSession) -> Database:
 def _connection(spark: SparkSession, database: Database) -> Iterator:
     """A JDBC connection, for the statements that Spark's reader and writer can't send.
 
-    Spark opens it, so that drivers given with ``--jars`` or named by ``driver`` are found.
+    Spark opens it, so that a JDBC class given with ``--jars`` or in the properties is found.
     """
     sql = spark._jvm.org.apache.spark.sql
     properties = spark._jvm.PythonUtils.toScalaMap(database.options())
