@@ -49,9 +49,10 @@ def test_odd_rows_without_labels_meet_only_the_fixed_rules(spark):
     assert sorted_rows(result.collect()) == sorted_rows(expected)
 
 
-def test_the_forest_rejects_junk_that_was_never_labelled(spark):
+def test_the_forest_rejects_unlabelled_junk_however_often_it_is_copied(spark):
     rows, labels = corpus()
     rows += [(None, prose(1000, 100)), rows[1]]
+    rows += [(key, rows[10][1]) for key in range(1000, 3000, 10)]
     labels = table(spark, [*labels, (None, 0), (3, None), labels[0]], LABEL_COLUMNS)
     given = documents(spark, rows)
     kept = quality.keep_sound(given, labels)

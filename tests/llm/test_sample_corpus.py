@@ -5,7 +5,6 @@ from collections import Counter
 
 import duckdb
 import numpy as np
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline

@@ -90,16 +90,16 @@ def fit_forest(
 ) -> Forest:
     """Grow a forest on the ``statistics`` of documents with enough words, and set its threshold.
 
-    Each tree sees ``tree_rows`` rows out of ``trees * tree_rows`` drawn by hash. Junk of one kind
-    comes in clusters, which larger trees would take for normal.
+    Each tree sees ``tree_rows`` rows out of ``trees * tree_rows`` drawn by hash, copies counting
+    once. Junk of one kind comes in clusters, which larger trees would take for normal.
 
     The threshold misjudges the fewest of all rows in ``labels`` (``doc_id``, and ``quality`` 1 or
     0) that pass the fixed rules; of equally good ones it is the middle one. If none of those rows
     is bad, nothing is rejected.
     """
     long_enough = measured.where(F.col("statistics.n_words") >= MIN_WORDS)
-    draw = uniform_draw("doc_id", "statistics", F.lit(seed))
-    sample = draw_rows(long_enough, trees * tree_rows, draw)
+    draw = uniform_draw("statistics", F.lit(seed))
+    sample = draw_rows(long_enough.select("statistics").distinct(), trees * tree_rows, draw)
     statistics = sample.select("statistics").toArrow()["statistics"].combine_chunks()
     forest = _grow(_features(statistics), trees, tree_rows, np.random.default_rng(seed))
 
