@@ -44,7 +44,7 @@ def test_slices_hold_every_word_of_every_text(texts, slice_bytes):
 @pytest.mark.parametrize("fan_out", [tallies.FAN_OUT, 2], ids=["direct", "as a tree"])
 def test_every_block_learns_the_corpus_counts_of_its_words(spark, monkeypatch, fan_out):
     monkeypatch.setattr(tallies, "FAN_OUT", fan_out)
-    monkeypatch.setattr(tallies, "WORDS_PER_RANGE", 4000)
+    monkeypatch.setattr(tallies, "MAX_RANGE_WORDS", 4000)
     texts = [*(prose(seed, 40) for seed in range(30)), *ODD_TEXTS]
     blocks = word_blocks(documents(spark, texts).select("doc_id", "text"), split_words, 2000)
 

@@ -25,7 +25,8 @@ from tillroll.llm.arrays import group_equal, offsets_of, release_memory, run_off
 from tillroll.llm.blocks import Block, compress, expand, read_block, table_of
 from tillroll.llm.frames import settle
 
-WORDS_PER_RANGE = 1_500_000
+# There is a key range per shuffle partition, as far as the corpus has so many words for each.
+MIN_RANGE_WORDS, MAX_RANGE_WORDS = 100_000, 1_500_000
 FAN_OUT = 1024
 
 _PARCELS = "sender long, receiver long, arrays array<binary>"
@@ -127,7 +128,8 @@ def map_answered(
 def _gather(blocks: DataFrame, tally: Callable[[Block], Tally]) -> list[DataFrame]:
     """The parcels at each level of the tree. At the last, a key has one receiver."""
     words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    ranges = max(2, blocks.sparkSession.sparkContext.defaultParallelism, words // WORDS_PER_RANGE)
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(2, words // MAX_RANGE_WORDS, min(partitions, words // MIN_RANGE_WORDS))
     depth = math.ceil(math.log(ranges, FAN_OUT))
     base = math.ceil(ranges ** (1 / depth))
 
