@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import byte_set, bytes_of
 from tillroll.llm.words import map_texts, whole_text
-from tillroll.plans.ranking import first_in_groups
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -114,19 +113,20 @@ def fit_languages(
 ) -> dict[str, SuffixAutomaton]:
     """An automaton for each non-null ``lang``, from a bounded sample of ``text``.
 
-    A language's reference is one excerpt of ``excerpt_chars`` characters from each of
+    A language's reference is one excerpt of ``excerpt_chars`` characters from each of up to
     ``sample_rows`` rows. Both are drawn by hash, and equal excerpts count once. Texts without a
     letter teach nothing.
     """
     text = F.col("text").cast("string")
     places = F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1
     excerpt = F.substring(text, F.pmod(F.xxhash64(text), places) + 1, excerpt_chars)
-    excerpts = (
+    draw = F.xxhash64("excerpt")
+    sample = (
         labelled.where(F.col("lang").isNotNull() & text.rlike(_LETTER))
         .select(F.col("lang").cast("string"), whole_text(excerpt).alias("excerpt"))
-        .distinct()
+        .groupBy("lang", F.pmod(draw, F.lit(sample_rows)))
+        .agg(F.min_by("excerpt", draw).alias("excerpt"))
     )
-    sample = first_in_groups(excerpts, "lang", sample_rows, F.xxhash64("excerpt"), "excerpt")
     joined = F.array_join(F.sort_array(F.collect_list("excerpt")), " ")
     references = sample.groupBy("lang").agg(joined).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(references) > MAX_LANGUAGES:
@@ -142,7 +142,8 @@ def predict_language(text: str | Column, automata: Mapping[str, SuffixAutomaton]
 
     The score, from 0 to 1, is the winner's share of the likelihood, times the share of the text's
     bytes that its reference knows. Ties go to the first language by name. A text that is null or
-    has no letter gets ``und`` and 0, as does every text if there are no automata.
+    has no letter gets ``und`` and 0, as does every text if there are no automata. Nothing but the
+    text counts, so repeated rows agree.
     """
     names = np.array([*sorted(automata), UNDETERMINED], object)
     # A byte that a reference lacks costs any language more than a phrase costs the dearest one.
