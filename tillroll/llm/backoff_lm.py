@@ -11,7 +11,6 @@ Smoothing is Jelinek-Mercer interpolation over add-alpha unigrams. How far a his
 depends on its length and count, and is fitted by leaving each training document out in turn.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice
@@ -37,6 +36,7 @@ from tillroll.llm.tallies import Tally, corpus_answers, corpus_size, map_answere
 from tillroll.llm.words import hash_strings, split_lowered_words
 
 _START, _END = scramble(np.array([1, 2]))
+_LANE_TOKENS = 64
 
 # Histories share a weight if their counts have the same number of binary digits.
 _COUNT_CLASSES = 64
@@ -268,11 +268,10 @@ def _traverse(automaton: _Automaton, codes: np.ndarray, order: int) -> np.ndarra
     The row of tokens is cut into lanes that advance together. A state depends on fewer than
     ``order`` tokens, so a lane reaches its true first state by reading that many before it.
     """
-    width = math.isqrt(len(codes)) + 1
-    lanes = -(-len(codes) // width)
-    padding = (order, lanes * width - len(codes))
+    lanes = -(-len(codes) // _LANE_TOKENS)
+    padding = (order, lanes * _LANE_TOKENS - len(codes))
     padded = np.pad(codes, padding, constant_values=automaton.n_codes - 1)
-    states, weights = np.full(lanes, automaton.start), np.empty((order + width, lanes))
-    for step in range(order + width):
-        states, weights[step] = automaton.step(states, padded[step::width][:lanes])
+    states, weights = np.full(lanes, automaton.start), np.empty((order + _LANE_TOKENS, lanes))
+    for step in range(len(weights)):
+        states, weights[step] = automaton.step(states, padded[step::_LANE_TOKENS][:lanes])
     return weights[order:].T.ravel()[: len(codes)]
