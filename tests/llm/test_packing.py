@@ -36,7 +36,7 @@ def ids_of(*pieces):
 def test_pieces_give_back_every_document_and_fill_their_sequences(spark, tokenizer_file):
     rows = [*enumerate([*ODD_TEXTS, *(prose(seed, 7 * seed) for seed in range(60))])]
     rows += [rows[30], (None, "no id"), (30, "reused id")]
-    packed = packing.pack_documents(documents(spark, rows), tokenizer_file, END, 512, 32, 60_000)
+    packed = packing.pack_documents(documents(spark, rows), tokenizer_file, END, 512, 60_000)
     pieces = packed.collect()
 
     encode = Tokenizer.from_file(tokenizer_file).encode
@@ -101,7 +101,33 @@ def test_neighbours_come_in_the_order_of_their_bm25_scores():
     words = split_words(pa.array(texts))
     shard = packing._Shard(words, np.array([*map(idf.get, words.vocabulary.to_pylist())]), 60)
     expected = sorted(filter(score, range(3, 25)), key=score, reverse=True)
-    assert shard.neighbours(0, np.arange(25) >= 3, 1000) == expected
+    assert shard.neighbours(0, np.arange(25) >= 3) == expected
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_long_seeds_are_followed_by_their_best_neighbours(spark, tokenizer_file, copies):
+    texts = [prose(seed, 300 + 5 * seed).replace(".", "") for seed in range(40)]
+    rows = [(key, text) for key, text in enumerate(texts) for _ in range(copies)]
+    bags = [Counter(text.split()) for text in texts]
+    holders = Counter(word for key, _ in rows for word in bags[key])
+    idf = {word: math.log1p((len(rows) - n + 0.5) / (n + 0.5)) for word, n in holders.items()}
+    mean_length = np.mean([bag.total() for bag in bags])
+
+    def score(seed, key):
+        damping = 1.2 * (0.25 + 0.75 * bags[key].total() / mean_length)
+        return sum(idf[w] * bags[key][w] * 2.2 / (bags[key][w] + damping) for w in bags[seed])
+
+    pieces = packing.pack_documents(documents(spark, rows).coalesce(1), tokenizer_file, END)
+    unused = Counter(key for key, _ in rows)
+    for _, (seed, *others) in sorted(grouped(pieces.collect(), "sequence_id", "offset").items()):
+        unused[seed.doc_id] -= seed.start == 0
+        present = {seed.doc_id}
+        for piece in others:
+            if candidates := set(+unused) - present:
+                best = max(score(seed.doc_id, key) for key in candidates)
+                assert score(seed.doc_id, piece.doc_id) == pytest.approx(best)
+            unused[piece.doc_id] -= 1
+            present.add(piece.doc_id)
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

@@ -38,6 +38,8 @@ K1, B = 1.2, 0.75
 
 ID_BYTES = 4
 _TERMS_PER_CALL = 64
+# A term that this share of a shard's texts holds is summed faster as a full row than as a list.
+_DENSE_SHARE = 1 / 12
 _CLAUSE_MARKS = b".,;:!?"
 _IS_LETTER = byte_set(string.ascii_letters.encode())
 _PROBE = "Words,  spaced\tin\nseveral ways: one; two!? See example.org..."
@@ -54,24 +56,28 @@ class _Shard:
         is_shared = (holders > 1)[terms]
         texts, terms, frequency = texts[is_shared], terms[is_shared], frequency[is_shared]
         damping = K1 * (1 - B + B * lengths / mean_length)
+        weights = idf[terms] * frequency * (K1 + 1) / (frequency + damping[texts])
 
         self.n_texts = len(lengths)
         self.terms = terms
-        self.weights = idf[terms] * frequency * (K1 + 1) / (frequency + damping[texts])
         self.text_offsets = offsets_of(np.bincount(texts, minlength=self.n_texts)).tolist()
-        by_term = sort_order(terms)
-        self.list_lengths = holders * (holders > 1)
+
+        self.is_dense = holders > max(1, _DENSE_SHARE * self.n_texts)
+        self.row_of, in_rows = np.cumsum(self.is_dense) - 1, self.is_dense[terms]
+        self.rows = np.zeros((self.is_dense.sum(), self.n_texts))
+        self.rows[self.row_of[terms[in_rows]], texts[in_rows]] = weights[in_rows]
+
+        by_term = np.flatnonzero(~in_rows)[sort_order(terms[~in_rows])]
+        self.list_lengths = holders * ((holders > 1) & ~self.is_dense)
         self.list_starts = offsets_of(self.list_lengths)
-        self.listed_texts, self.listed_weights = texts[by_term], self.weights[by_term]
-
-    def neighbours(self, seed: int, is_unused: np.ndarray, query_terms: int) -> list[int]:
-        """The unused texts that hold one of the seed's weightiest terms, by falling score."""
-        own = slice(self.text_offsets[seed], self.text_offsets[seed + 1])
-        query = self.terms[own]
-        if len(query) > query_terms:
-            query = query[self.weights[own].argpartition(-query_terms)[-query_terms:]]
+        self.listed_texts, self.listed_weights = texts[by_term], weights[by_term]
+
+    def neighbours(self, seed: int, is_unused: np.ndarray) -> list[int]:
+        """The unused texts that hold any of the seed's terms, by falling score over all of them."""
+        query = self.terms[self.text_offsets[seed] : self.text_offsets[seed + 1]]
+        scores = self.rows[self.row_of[query[self.is_dense[query]]]].sum(axis=0)
         listed = spans(self.list_starts[query], self.list_lengths[query])
-        scores = np.bincount(self.listed_texts[listed], self.listed_weights[listed], self.n_texts)
+        scores += np.bincount(self.listed_texts[listed], self.listed_weights[listed], self.n_texts)
         found = np.flatnonzero((scores > 0) & is_unused)
         return found[(-scores[found]).argsort(kind="stable")].tolist()
 
@@ -130,7 +136,6 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     window: int = 4096,
-    query_terms: int = 32,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Cut the tokens of every ``text``, followed by ``end_id``, into pieces that fill sequences.
@@ -166,7 +171,7 @@ def pack_documents(
         shard = _Shard(words, idf, max(n_words, 1) / n_documents)
 
         sizes, contents = np.diff(offsets), words.per_text(hashes.view(np.int64))
-        pieces = _fill_windows(shard, sizes.tolist(), contents, window, query_terms)
+        pieces = _fill_windows(shard, sizes.tolist(), contents, window)
         texts, starts, lengths = np.array(list(pieces)).T
         positions = offsets_of(lengths)
         firsts = (offsets[texts] + starts).tolist()
@@ -236,7 +241,7 @@ def _copies_apart(contents: np.ndarray) -> list[int]:
 
 
 def _fill_windows(
-    shard: _Shard, sizes: list[int], contents: np.ndarray, window: int, query_terms: int
+    shard: _Shard, sizes: list[int], contents: np.ndarray, window: int
 ) -> Iterator[tuple[int, int, int]]:
     """Text, start and length of each piece, in the order in which they fill the windows."""
     is_unused, content_of = np.ones(len(sizes), bool), contents.tolist()
@@ -245,7 +250,7 @@ def _fill_windows(
     while seed is not None:
         is_unused[seed] = False
         is_short = sizes[seed] - done < window
-        found = shard.neighbours(seed, is_unused, query_terms) if is_short else []
+        found = shard.neighbours(seed, is_unused) if is_short else []
         present = set()
         related = (text for text in found if content_of[text] not in present)
 
