@@ -8,9 +8,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows
-from tillroll.llm import packing
+from tillroll.llm import packing, retrieval
 from tillroll.llm.queries import vocabulary_file
-from tillroll.llm.words import split_words
+from tillroll.llm.words import hash_strings, split_words
 
 END, PAD = 2, 7
 
@@ -89,7 +89,7 @@ def test_a_sequence_holds_one_topic_but_not_one_text_twice(spark, tokenizer_file
     assert np.mean([len(set(keys)) == len(keys) for keys in members]) > 0.95
 
 
-def test_neighbours_come_in_the_order_of_their_bm25_scores():
+def test_neighbours_come_in_the_order_of_their_bm25_scores(spark):
     texts = [prose(seed, 30 + 3 * seed) for seed in range(25)]
     bags = [Counter(text.split()) for text in texts]
     idf = {word: math.log(26 / n) for word, n in Counter(w for bag in bags for w in bag).items()}
@@ -99,9 +99,14 @@ def test_neighbours_come_in_the_order_of_their_bm25_scores():
         return sum(idf[w] * bags[place][w] * 2.2 / (bags[place][w] + damping) for w in bags[0])
 
     words = split_words(pa.array(texts))
-    shard = packing._Shard(words, np.array([*map(idf.get, words.vocabulary.to_pylist())]), 60)
+    idfs = np.array([*map(idf.get, words.vocabulary.to_pylist())])
+    weighted = retrieval.weighted_bags(words, hash_strings(words.vocabulary), idfs, 60)
+    index = spark.createDataFrame(pa.table({"row_id": np.arange(25), **weighted}))
     expected = sorted(filter(score, range(3, 25)), key=score, reverse=True)
-    assert shard.neighbours(0, np.arange(25) >= 3) == expected
+    (hits,) = retrieval.search(index, np.array([0]), np.array([-1]), np.arange(25) >= 3, 1000)
+    assert retrieval.row_ids_of(hits).tolist() == expected
+    (page,) = retrieval.search(index, np.array([0]), hits[4:5], np.arange(25) >= 3, 5)
+    assert retrieval.row_ids_of(page).tolist() == expected[5:10]
 
 
 @pytest.mark.parametrize("copies", [1, 3])
@@ -130,6 +135,16 @@ def test_long_seeds_are_followed_by_their_best_neighbours(spark, tokenizer_file,
             present.add(piece.doc_id)
 
 
+def test_neighbours_are_found_in_any_block_and_beyond_one_page(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "HITS_PER_PASS", 2, raising=False)
+    own_words = "one two three four five six seven eight nine ten red blue".split()
+    texts = [f"{('cat', 'sea', 'tax')[key % 3]} {word}" for key, word in enumerate(own_words)]
+    pieces = packing.pack_documents(documents(spark, texts), tokenizer_file, END, 12, 30)
+    sequences = grouped(pieces.collect(), "sequence_id", "offset").values()
+    members = sorted([piece.doc_id for piece in group] for group in sequences)
+    assert members == [[0, 3, 6, 9], [1, 4, 7, 10], [2, 5, 8, 11]]
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words_holds_only_end_tokens(spark, tokenizer_file, texts):
     pieces = packing.pack_documents(documents(spark, texts), tokenizer_file, END).collect()

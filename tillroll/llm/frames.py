@@ -1,6 +1,9 @@
 """DataFrame steps that several operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.components import component_roots
@@ -15,11 +18,18 @@ def settle(frame: DataFrame) -> DataFrame:
 
     Otherwise the shuffles of all steps of an operator would fill the disks together.
     """
-    settings = frame.sparkSession.conf
+    with freeing_shuffles(frame.sparkSession):
+        return materialize(frame)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A context in which Spark frees the shuffles of each action as soon as it ends."""
+    settings = spark.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(frame)
+        yield
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

@@ -1,16 +1,22 @@
 """Pack documents into training sequences so that each sequence holds related ones.
 
-Each block of the corpus is one shard of a BM25 inverted index, weighted by the document frequencies
-and mean length of the whole corpus. A sequence opens with a seed document, and the seed's unused
-neighbours fill it, best first. The one that doesn't fit is cut, and its rest seeds the next
-sequence. This follows Zhao et al., "Analysing The Impact of Sequence Composition on Language Model
-Pre-Training" (2024). Only the last sequence of a shard is ever short.
+A sequence opens with a seed document, and the seed's unused BM25 neighbours in the whole corpus
+fill it, best first. The one that doesn't fit is cut, and its rest seeds another sequence. This
+follows Zhao et al., "Analysing The Impact of Sequence Composition on Language Model Pre-Training"
+(2024).
+
+Many sequences are open at a time, so that one pass over the corpus serves all their seeds. The
+application deals out the hits, for which it holds a few numbers per document. When no document is
+left, the open sequences are joined, so only the very last one is ever short.
 """
 
 import os
 import string
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.llm import retrieval
 from tillroll.llm.arrays import (
     binary_array,
     byte_set,
@@ -30,56 +37,65 @@ from tillroll.llm.arrays import (
     spans,
 )
 from tillroll.llm.blocks import BLOCK_BYTES, Block, word_blocks
-from tillroll.llm.tallies import Tally, corpus_answers, map_answered, tally_of
+from tillroll.llm.frames import settle
+from tillroll.llm.tallies import Tally, as_answers, corpus_answers, map_answered, tally_of
 from tillroll.llm.words import Words, hash_strings, split_words
 
-# BM25's usual saturation of term frequency and strength of length normalisation.
-K1, B = 1.2, 0.75
+# One in so many sequences is open at a time, as far as one batch of seeds holds them.
+OPEN_ONE_IN, SEEDS_PER_PASS = 16, 4096
+# A seed that uses up so many hits without filling its sequence gets more in the next pass.
+HITS_PER_PASS = 1024
 
 ID_BYTES = 4
 _TERMS_PER_CALL = 64
-# A term that this share of a shard's texts holds is summed faster as a full row than as a list.
-_DENSE_SHARE = 1 / 12
+_PIECES_PER_WRITE = 2**18
 _CLAUSE_MARKS = b".,;:!?"
 _IS_LETTER = byte_set(string.ascii_letters.encode())
 _PROBE = "Words,  spaced\tin\nseveral ways: one; two!? See example.org..."
 _NO_COUNTS, _NO_IDS = np.zeros(0, np.int64), pa.array([], pa.large_binary())
 
+# The text that a piece is from, its start there, and its length.
+_Piece = tuple[int, int, int]
 
-class _Shard:
-    """A BM25 inverted index over the texts of one block."""
 
-    def __init__(self, words: Words, idf: np.ndarray, mean_length: float):
-        lengths = np.diff(words.offsets)
-        texts, terms, frequency = words.bags()
-        holders = np.bincount(terms, minlength=len(idf))
-        is_shared = (holders > 1)[terms]
-        texts, terms, frequency = texts[is_shared], terms[is_shared], frequency[is_shared]
-        damping = K1 * (1 - B + B * lengths / mean_length)
-        weights = idf[terms] * frequency * (K1 + 1) / (frequency + damping[texts])
+class _Index(NamedTuple):
+    """A corpus as blocks, their words' values, each block's first ``row_id``, and as bags."""
 
-        self.n_texts = len(lengths)
-        self.terms = terms
-        self.text_offsets = offsets_of(np.bincount(texts, minlength=self.n_texts)).tolist()
+    blocks: DataFrame
+    answers: DataFrame
+    first_rows: dict[int, int]
+    bags: DataFrame
 
-        self.is_dense = holders > max(1, _DENSE_SHARE * self.n_texts)
-        self.row_of, in_rows = np.cumsum(self.is_dense) - 1, self.is_dense[terms]
-        self.rows = np.zeros((self.is_dense.sum(), self.n_texts))
-        self.rows[self.row_of[terms[in_rows]], texts[in_rows]] = weights[in_rows]
 
-        by_term = np.flatnonzero(~in_rows)[sort_order(terms[~in_rows])]
-        self.list_lengths = holders * ((holders > 1) & ~self.is_dense)
-        self.list_starts = offsets_of(self.list_lengths)
-        self.listed_texts, self.listed_weights = texts[by_term], weights[by_term]
+@dataclass
+class _Sequence:
+    """An open sequence: its pieces with the seed's first, its room, and the last hit it saw."""
 
-    def neighbours(self, seed: int, is_unused: np.ndarray) -> list[int]:
-        """The unused texts that hold any of the seed's terms, by falling score over all of them."""
-        query = self.terms[self.text_offsets[seed] : self.text_offsets[seed + 1]]
-        scores = self.rows[self.row_of[query[self.is_dense[query]]]].sum(axis=0)
-        listed = spans(self.list_starts[query], self.list_lengths[query])
-        scores += np.bincount(self.listed_texts[listed], self.listed_weights[listed], self.n_texts)
-        found = np.flatnonzero((scores > 0) & is_unused)
-        return found[(-scores[found]).argsort(kind="stable")].tolist()
+    pieces: list[_Piece]
+    room: int
+    last_hit: int = -1
+
+
+class _Pool:
+    """The texts that no sequence holds yet. The first of equal texts is their original.
+
+    ``unused`` has the next unused copy of each original, and otherwise -1.
+    """
+
+    def __init__(self, contents: np.ndarray):
+        firsts, groups = group_equal(contents.view(np.uint64))
+        self.original, order = firsts[groups], sort_order(groups)
+        self.unused, self.next_copy = np.full((2, len(contents)), -1)
+        self.unused[firsts] = firsts
+        self.next_copy[order[:-1]] = np.where(np.diff(groups[order]) == 0, order[1:], -1)
+        in_order = _copies_apart(contents)
+        self.waiting = (text for text in in_order if self.unused[self.original[text]] == text)
+
+    def take(self, text: int) -> int:
+        """Take the next unused copy of a text."""
+        copy = self.unused[self.original[text]]
+        self.unused[self.original[text]] = self.next_copy[copy]
+        return copy
 
 
 class _TermEncoder:
@@ -149,49 +165,45 @@ def pack_documents(
     Repeated rows and null ids are packed like any others, but equal texts are not retrieved for
     each other. Equal scores go by input order. Texts may have any length, other columns are
     ignored, and an empty table gives no rows.
+
+    The search is exact, so its time grows with the square of the corpus.
     """
     if window < 4:
         raise ValueError(f"A window needs at least 4 tokens, not {window}")
-    encoder = _TermEncoder(tokenizer_file)
-    blocks = word_blocks(documents.select("doc_id", "text"), _split_terms, block_bytes)
-    n_documents, n_words = blocks.agg(F.sum(F.size("documents")), F.sum("n_words")).first()
-
-    def tally(block: Block) -> Tally:
-        vocabulary = block.words.vocabulary
-        return tally_of(hash_strings(vocabulary), np.bincount(block.words.bags()[1]), vocabulary)[0]
-
-    def look_up(total: Tally) -> list:
-        return [total.counts, encoder.ids_of(total.words)]
-
-    def pack(block: Block, holders: np.ndarray = _NO_COUNTS, word_ids: pa.Array = _NO_IDS) -> dict:
-        words, hashes = block.words, hash_strings(block.words.vocabulary)
-        places = group_equal(hashes)[1]
-        ids, offsets = _token_ids(words, word_ids.take(places), end_id)
-        idf = np.log1p((n_documents - holders[places] + 0.5) / (holders[places] + 0.5))
-        shard = _Shard(words, idf, max(n_words, 1) / n_documents)
-
-        sizes, contents = np.diff(offsets), words.per_text(hashes.view(np.int64))
-        pieces = _fill_windows(shard, sizes.tolist(), contents, window)
-        texts, starts, lengths = np.array(list(pieces)).T
-        positions = offsets_of(lengths)
+    index = _index(documents, _TermEncoder(tokenizer_file), block_bytes)
+    first_rows = index.first_rows
+
+    def pack(
+        block: Block,
+        row_ids: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        positions: np.ndarray,
+        _holders: np.ndarray = _NO_COUNTS,
+        word_ids: pa.Array = _NO_IDS,
+    ) -> dict:
+        places = group_equal(hash_strings(block.words.vocabulary))[1]
+        ids, offsets = _token_ids(block.words, word_ids.take(places), end_id)
+        texts = row_ids - first_rows[block.first_id]
         firsts = (offsets[texts] + starts).tolist()
         packed = np.concatenate([ids[first : first + n] for first, n in zip(firsts, lengths)])
         return {
             "document": block.documents.take(texts),
             "start": starts,
             "length": lengths,
-            "ids": binary_array(packed, ID_BYTES * positions),
-            "doc_tokens": sizes[texts],
-            "sequence_id": block.first_id + positions[:-1] // window,
-            "offset": positions[:-1] % window,
-            "row_id": block.first_id + texts,
+            "ids": binary_array(packed, ID_BYTES * offsets_of(lengths)),
+            "doc_tokens": np.diff(offsets)[texts],
+            "sequence_id": positions // window,
+            "offset": positions % window,
+            "row_id": row_ids,
         }
 
     columns = (
         "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
         "row_id long"
     )
-    pieces = map_answered(blocks, [corpus_answers(blocks, tally, look_up)], pack, columns)
+    plan = as_answers(_plan(index, window))
+    pieces = map_answered(index.blocks, [plan, index.answers], pack, columns)
     return pieces.select("document.doc_id", "*").drop("document")
 
 
@@ -215,6 +227,59 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Da
     )
 
 
+def _index(documents: DataFrame, encoder: _TermEncoder, block_bytes: int) -> _Index:
+    """Number the texts in input order. A bag also has its text's ``size`` and ``content`` hash."""
+    blocks = word_blocks(documents.select("doc_id", "text"), _split_terms, block_bytes)
+    sizes = sorted(blocks.select("block", F.size("documents").alias("texts"), "n_words").collect())
+    *firsts, n_documents = offsets_of([row.texts for row in sizes]).tolist()
+    if n_documents > retrieval.MAX_TEXTS:
+        raise ValueError(f"At most {retrieval.MAX_TEXTS:,} documents can be packed together")
+    first_rows = {row.block: first for row, first in zip(sizes, firsts)}
+    n_words = sum(row.n_words for row in sizes)
+
+    def tally(block: Block) -> Tally:
+        vocabulary = block.words.vocabulary
+        return tally_of(hash_strings(vocabulary), np.bincount(block.words.bags()[1]), vocabulary)[0]
+
+    def look_up(total: Tally) -> list:
+        return [total.counts, encoder.ids_of(total.words)]
+
+    def weigh(block: Block, holders: np.ndarray = _NO_COUNTS, word_ids: pa.Array = _NO_IDS) -> dict:
+        words, hashes = block.words, hash_strings(block.words.vocabulary)
+        places = group_equal(hashes)[1]
+        idf = np.log1p((n_documents - holders[places] + 0.5) / (holders[places] + 0.5))
+        return {
+            "row_id": first_rows[block.first_id] + np.arange(len(block.documents)),
+            "size": words.per_text(np.diff(bytes_of(word_ids)[1])[places] // ID_BYTES) + 1,
+            "content": words.per_text(hashes.view(np.int64)),
+            **retrieval.weighted_bags(words, hashes, idf, max(n_words, 1) / n_documents),
+        }
+
+    answers = corpus_answers(blocks, tally, look_up)
+    columns = "row_id long, size long, content long, terms array<long>, weights array<float>"
+    bags = settle(map_answered(blocks, [answers], weigh, columns, with_document=False))
+    return _Index(blocks, answers, first_rows, bags)
+
+
+def _plan(index: _Index, window: int) -> DataFrame:
+    """``block``, ``row_id``, ``start`` and ``length`` of each piece, and the tokens before it."""
+    spark = index.bags.sparkSession
+    columns = "block long, row_id long, start long, length long, position long"
+    parts, position = [spark.createDataFrame([], columns)], 0
+    blocks, firsts = np.array([*index.first_rows]), np.array([*index.first_rows.values()])
+
+    texts = index.bags.select("row_id", "size", "content").toArrow().sort_by("row_id")
+    search = partial(retrieval.search, index.bags)
+    pieces = _fill_windows(search, texts["size"].to_numpy(), texts["content"].to_numpy(), window)
+    while batch := list(islice(pieces, _PIECES_PER_WRITE)):
+        row_ids, starts, lengths = np.array(batch).T
+        positions = position + offsets_of(lengths)
+        owners, position = blocks[np.searchsorted(firsts, row_ids, "right") - 1], positions[-1]
+        rows = pa.table([owners, row_ids, starts, lengths, positions[:-1]], parts[0].columns)
+        parts.append(settle(spark.createDataFrame(rows)))
+    return reduce(DataFrame.union, parts)
+
+
 def _split_terms(texts: pa.Array) -> Words:
     """Split at white space, and before a mark that ends a clause after an ASCII letter."""
     data, offsets = bytes_of(texts)
@@ -231,36 +296,60 @@ def _token_ids(words: Words, word_ids: pa.Array, end_id: int) -> tuple[np.ndarra
     return np.insert(data.view("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-def _copies_apart(contents: np.ndarray) -> list[int]:
+def _copies_apart(contents: np.ndarray) -> np.ndarray:
     """The texts in input order, except that all second copies follow all first ones, and so on."""
     order = sort_order(contents.view(np.uint64))
     copies = np.diff(run_offsets(contents[order]))
     copy_number = np.empty_like(order)
     copy_number[order] = spans(np.zeros_like(copies), copies)
-    return sort_order(copy_number).tolist()
+    return sort_order(copy_number)
 
 
 def _fill_windows(
-    shard: _Shard, sizes: list[int], contents: np.ndarray, window: int
-) -> Iterator[tuple[int, int, int]]:
-    """Text, start and length of each piece, in the order in which they fill the windows."""
-    is_unused, content_of = np.ones(len(sizes), bool), contents.tolist()
-    waiting = (text for text in _copies_apart(contents) if is_unused[text])
-    seed, done = next(waiting), 0
-    while seed is not None:
-        is_unused[seed] = False
-        is_short = sizes[seed] - done < window
-        found = shard.neighbours(seed, is_unused) if is_short else []
-        present = set()
-        related = (text for text in found if content_of[text] not in present)
-
-        room = window
-        for text in chain([seed], related, waiting):
-            is_unused[text] = False
-            present.add(content_of[text])
-            length = min(room, sizes[text] - done)
-            yield text, done, length
-            room, done = room - length, (done + length) % sizes[text]
-            if room == 0:
-                break
-        seed = text if done else next(waiting, None)
+    search: Callable[..., list[np.ndarray]], sizes: np.ndarray, contents: np.ndarray, window: int
+) -> Iterator[_Piece]:
+    """The pieces, in the order in which they fill the windows."""
+    pool, finished = _Pool(contents), []
+
+    def begin(*rest: tuple[int, int]) -> _Sequence | None:
+        """Open a sequence with the rest of a text, or else with the next unused one."""
+        for text, done in chain(rest, ((pool.take(text), 0) for text in pool.waiting)):
+            tail = (sizes[text] - done) % window
+            finished.extend((text, at, window) for at in range(done, sizes[text] - tail, window))
+            if tail:
+                return _Sequence([(text, sizes[text] - tail, tail)], window - tail)
+        return None
+
+    def fill(sequence: _Sequence, hits: np.ndarray) -> _Sequence | None:
+        """Add the unused hits. Returns the sequence, or the one that follows it if it is full."""
+        found = retrieval.row_ids_of(hits)
+        present = {pool.original[text] for text, _, _ in sequence.pieces}
+        related = (text for text in found[pool.unused[found] >= 0] if text not in present)
+        if has_more := len(hits) == HITS_PER_PASS:
+            sequence.last_hit = hits[-1]
+        for text in map(pool.take, chain(related, () if has_more else pool.waiting)):
+            length = min(sequence.room, sizes[text])
+            sequence.pieces.append((text, 0, length))
+            sequence.room -= length
+            if sequence.room == 0:
+                finished.extend(sequence.pieces)
+                return begin((text, length))
+        return sequence
+
+    n_open = np.clip(sizes.sum() // (window * OPEN_ONE_IN), 1, SEEDS_PER_PASS)
+    sequences = [*filter(None, (begin() for _ in range(n_open)))]
+    while (is_wanted := pool.unused >= 0).any():
+        seeds = pool.original[[sequence.pieces[0][0] for sequence in sequences]]
+        last_hits = np.array([sequence.last_hit for sequence in sequences])
+        pages = search(seeds, last_hits, is_wanted, HITS_PER_PASS)
+        sequences = [*filter(None, map(fill, sequences, pages))]
+        yield from finished
+        finished.clear()
+    yield from finished
+
+    room = window
+    for text, start, left in chain.from_iterable(sequence.pieces for sequence in sequences):
+        while left:
+            length = min(room, left)
+            yield text, start, length
+            start, left, room = start + length, left - length, room - length or window

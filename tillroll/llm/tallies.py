@@ -94,6 +94,17 @@ def corpus_answers(
     return settle(replies)
 
 
+def as_answers(rows: DataFrame) -> DataFrame:
+    """Hand each ``block`` its rows in ``map_answered``. The other columns hold counts or places."""
+
+    def gather(own: pa.Table) -> pa.Table:
+        arrays = [compress(column.to_numpy()) for column in own.drop_columns("block").columns]
+        reply = {"sender": 0, "receiver": own["block"][0].as_py(), "arrays": arrays}
+        return pa.Table.from_pylist([reply], _ARROW_PARCELS)
+
+    return rows.groupBy("block").applyInArrow(gather, _PARCELS)
+
+
 def map_answered(
     blocks: DataFrame,
     answers: Sequence[DataFrame],
