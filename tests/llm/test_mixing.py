@@ -100,3 +100,11 @@ def test_a_mean_length_out_of_reach_still_gives_each_source_its_target(spark):
         own = [row for row in plan if row.source == source]
         assert sum(row.rate * row.size for row in own) == pytest.approx(own[0].target, rel=1e-5)
         assert min(row.rate for row in own) > 0.1
+
+
+def test_any_number_of_short_documents_closes_the_gap_that_a_long_one_leaves(spark):
+    sizes = [6000, *(1 + place % 3 for place in range(3000))]
+    rows = [(key, "w " * size, None, name) for name in "abcdef" for key, size in enumerate(sizes)]
+    plan = plan_mix(documents(spark, rows), repeating_weights(1), share=0.4)
+    taken = dict(plan.groupBy("source").sum("taken").collect())
+    assert taken == pytest.approx(dict.fromkeys("abcdef", 4800), abs=1)

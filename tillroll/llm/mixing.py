@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import repeat_rows, row_identity, uniform_draw
 from tillroll.llm.words import WORD_PATTERN
-from tillroll.plans.ranking import first_in_groups, with_running_totals
+from tillroll.plans.ranking import with_running_totals
 from tillroll.workspace import materialize
 
 # The dual has one variable per source, and the application holds and broadcasts them.
@@ -31,8 +31,7 @@ TILT_RIDGE = 0.01
 MAX_NEWTON_STEPS = 50
 TOLERANCE = 1e-6
 
-# So many documents that just missed an extra copy may close what is left of a source's gap.
-RUNNERS_UP = 256
+_QUEUE = ("turn", "size", "row")
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
@@ -214,18 +213,15 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     fraction = F.col("rate") - whole
     draw = uniform_draw("doc_id", "source", "size", F.lit(seed))
     turn = F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
-    queue = ["turn", "size", "row"]
     amounts = {"certain": whole * size, "queued": F.when(fraction > 0, size).otherwise(0)}
     queued = with_running_totals(
-        rated.withColumn("turn", F.coalesce(turn, F.lit(math.inf))), queue, amounts, ["source_no"]
+        rated.withColumn("turn", F.coalesce(turn, F.lit(math.inf))), _QUEUE, amounts, ["source_no"]
     )
     room = F.col("target") - F.col("certain_total") - F.col("queued") + size
     queued = materialize(queued.withColumn("room", room))
 
     fits = (fraction > 0) & (size <= F.col("room"))
-    runners_up = first_in_groups(
-        queued.where((fraction > 0) & ~fits), "source_no", RUNNERS_UP, *queue
-    ).select("source_no", "place", "row", "size", "room")
+    runners_up = _runners_up(queued.where((fraction > 0) & ~fits))
     closers = materialize(runners_up.groupBy("source_no").applyInArrow(_close_gap, "row long"))
     gets_extra = fits | F.col("closes_gap").isNotNull()
     return queued.join(closers.withColumn("closes_gap", F.lit(True)), "row", "left").withColumn(
@@ -233,16 +229,30 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _runners_up(missed: DataFrame) -> DataFrame:
+    """All the rows that may yet get an extra copy, each with the ``gap`` of its source.
+
+    A gap only shrinks, so the rows of one size fit in their turn or never again. Those beyond the
+    first that would overflow the gap can't be chosen, however many rows the source has.
+    """
+    size, gap = F.col("size"), F.col("gap")
+    gaps = missed.groupBy("source_no").agg(F.max("room").alias("gap"))
+    rows = missed.select("source_no", "turn", "size", "row").join(F.broadcast(gaps), "source_no")
+    summed = with_running_totals(
+        rows.where(size < 2 * gap), ["turn", "row"], {"alike": size}, ["source_no", "size"]
+    )
+    return summed.where(F.col("alike") - size <= gap).select(*rows.columns)
+
+
 def _close_gap(runners_up: pa.Table) -> pa.Table:
     """The rows that still fit a source's gap in their turn, and one more if that comes closer."""
-    rows = runners_up.sort_by("place").to_pylist()
-    gap, chosen, skipped = rows[0]["room"], [], []
-    for row in rows:
-        if row["size"] <= gap:
-            gap -= row["size"]
-            chosen.append(row)
-        else:
-            skipped.append(row)
-    if (smallest := min(skipped, key=lambda row: row["size"]))["size"] < 2 * gap:
-        chosen.append(smallest)
-    return pa.table({"row": pa.array([row["row"] for row in chosen], pa.int64())})
+    rows = runners_up.sort_by([(name, "ascending") for name in _QUEUE])
+    sizes = rows["size"].to_numpy()
+    gap, is_chosen = rows["gap"][0].as_py(), np.zeros(len(rows), bool)
+    for place, size in enumerate(sizes):
+        if size <= gap:
+            gap -= size
+            is_chosen[place] = True
+    if len(closer := np.flatnonzero(~is_chosen & (sizes < 2 * gap))):
+        is_chosen[closer[sizes[closer].argmin()]] = True
+    return rows.select(["row"]).filter(is_chosen)
