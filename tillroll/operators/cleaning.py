@@ -5,7 +5,7 @@ invoice with a space before its ``C`` is no cancellation, a blank customer is st
 half a unit is a positive quantity. Repeats are looked for last, once spellings agree.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from tillroll.errors import ConfigurationError
 from tillroll.functions.clock import parse_time, restated_time, weekday_name
 from tillroll.functions.money import line_value
 from tillroll.functions.text import strip, title_case, zero_pad
+from tillroll.plans.sizing import spread_groups
 from tillroll.schema import RAW_COLUMNS, require_columns
 
 CANCELLATION_PREFIX = "C"
@@ -132,9 +133,17 @@ def add_calendar(lines: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """Keep one of the rows that are equal in all columns, nulls being equal."""
-    return lines.distinct()
+def dedupe_lines(
+    lines: DataFrame,
+    together: Sequence[str] = (),
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Keep one of the rows that are equal in all columns, nulls being equal.
+
+    ``prepare`` may filter and respell the rows first. Many rows are shuffled by the columns in
+    ``together``, or else by all, so a join or grouping on those can do without another shuffle.
+    """
+    return spread_groups(lines, together or lines.columns, prepare).distinct()
 
 
 def accepted_lines(raw: DataFrame, time_format: str | None = None) -> DataFrame:
