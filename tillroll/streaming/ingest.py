@@ -98,6 +98,7 @@ def load_arriving_csv(
     those, so that a large file is still split over tasks.
     """
     folders.require_input(spark, landing_folder, "landing folder")
+    runtime.list_files_in_few_tasks(spark)
     name = "csv_load"
     LineTable(spark, table_path).create_empty()
     StoredTable(spark, f"{table_path}/{LOAD_LOG}").create(StructType.fromDDL(_LOAD_LOG_SCHEMA))
