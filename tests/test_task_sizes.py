@@ -42,3 +42,11 @@ def test_a_flood_of_one_line_is_thinned_before_its_copies_meet(spark, steps_of):
     distinct = cleaning.dedupe_lines(spark.range(2_000_000).select(number, price))
     assert steps_of(distinct) == ["Exchange", "HashAggregate", "Exchange", "HashAggregate"]
     assert distinct.count() == 11
+
+
+def test_a_large_table_is_sorted_in_more_tasks_than_there_are_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    lines = repeated(line_frame(spark, [line()])).withColumn("customer_id", F.col("invoice_no"))
+    per_file = publish_lines(lines, str(tmp_path)).groupBy(F.input_file_name()).count()
+    sizes = [size for _, size in rows(per_file)]
+    assert sum(sizes) == MANY and max(sizes) < 500_000

@@ -1,10 +1,9 @@
 """The analysis table: clean lines, laid out so that lookups skip most of the files."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans.sizing import tasks_for
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA, SALE_DATE, require_columns
 from tillroll.sources import folders
 from tillroll.sources.stored_table import StoredTable
@@ -12,9 +11,6 @@ from tillroll.workspace import materialize
 
 PARTITION_COLUMNS = ("invoice_year", "invoice_month")
 
-MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 8_000_000
-
 _PARQUET_OPTIONS = {
     "parquet.bloom.filter.enabled#invoice_no": "true",
     "parquet.bloom.filter.enabled#customer_id": "true",
@@ -72,7 +68,7 @@ class LineTable(StoredTable):
         ranges = [*PARTITION_COLUMNS, SALE_DATE, "country", "customer_id", "stock_code", "_origin"]
         (
             rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(_writing_tasks(rows), *ranges)
+            .repartitionByRange(tasks_for(self.spark, rows.count()), *ranges)
             .drop("_origin")
             .sortWithinPartitions(*PARTITION_COLUMNS, "stock_code")
             .write.partitionBy(*PARTITION_COLUMNS)
@@ -81,12 +77,6 @@ class LineTable(StoredTable):
         )
 
 
-def _writing_tasks(rows: DataFrame) -> int:
-    """Size the write by rows. Spark would go by bytes, and equal lines compress to nothing."""
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, count // MIN_ROWS_PER_TASK), math.ceil(count / MAX_ROWS_PER_TASK))
-
-
 def _as_stored(lines: DataFrame, sent_at: Column) -> DataFrame:
     return require_columns(lines, LINE_COLUMNS, "the lines to store").select(
         *LINE_COLUMNS,
