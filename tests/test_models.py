@@ -14,6 +14,7 @@ from tillroll.models import clustering, customer_outlook, demand, recommendation
 from tillroll.queries import models
 from tillroll.queries.models import CUSTOMER_CUTOFF, DEMAND_CUTOFF
 from tillroll.queries.tables import posted_lines
+from tillroll.workspace import materialize
 
 
 @pytest.fixture(scope="module")
@@ -219,3 +220,24 @@ def test_thin_or_odd_history_gives_finite_answers(spark, tmp_path, query, sold):
     for row in rows(result):
         assert None not in row
         assert all(np.isfinite(value) for value in row if isinstance(value, float))
+
+
+def test_themes_are_stored_per_basket_and_not_per_line(spark, monkeypatch):
+    sizes = []
+
+    def counting(frame):
+        stored = materialize(frame)
+        if "theme" in frame.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(recommendations, "materialize", counting)
+    baskets = {"1": "ABCD", "2": "ABC", None: "AB"}
+    sold = [
+        line(customer_id=f"c{number}", invoice_no=number, stock_code=code)
+        for number, codes in baskets.items()
+        for code in codes * 2
+    ]
+    offers = recommendations.recommend_products(line_frame(spark, sold), "2011-02-01", n=1)
+    assert sorted(rows(offers, "customer_id", "stock_code")) == [("c2", "D"), ("cNone", "C")]
+    assert set(sizes) == {3}

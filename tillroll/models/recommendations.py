@@ -33,15 +33,20 @@ def recommend_products(lines: DataFrame, cutoff: str, n: int = 10, themes: int =
     """
     coded = lines.where(F.col("stock_code").isNotNull())
     is_history = F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz")
-    items = materialize(coded.where(is_history).select(*_BASKET, "stock_code").distinct())
-    owned = materialize(items.select(*_PURCHASE).distinct())
+    baskets = materialize(
+        coded.where(is_history)
+        .groupBy(*_BASKET)
+        .agg(F.collect_set("stock_code").alias("codes"))
+        .select(F.monotonically_increasing_id().alias("basket"), "customer_id", "codes")
+    )
+    owned = materialize(_items(baskets).select(*_PURCHASE).distinct())
 
-    themed = materialize(join_groups(items, _first_themes(items, themes), _BASKET))
+    themed = materialize(baskets.join(_first_themes(_items(baskets), themes), "basket"))
     for _ in range(REFINEMENTS):
-        themed = materialize(join_groups(items, _better_themes(themed), _BASKET))
+        themed = materialize(baskets.join(_better_themes(_items(themed), themes), "basket"))
 
     related = materialize(
-        _theme_best_sellers(themed, owned, n)
+        _theme_best_sellers(_items(themed), owned, n)
         .join(owned, _PURCHASE, "left_anti")
         .transform(first_in_groups, "customer_id", n, F.desc("score"), "stock_code")
     )
@@ -61,6 +66,11 @@ def recommend_products(lines: DataFrame, cutoff: str, n: int = 10, themes: int =
     )
 
 
+def _items(baskets: DataFrame) -> DataFrame:
+    """A row for each of the ``codes`` of a basket, which are at most the codes of the range."""
+    return baskets.withColumn("stock_code", F.explode("codes")).drop("codes")
+
+
 def _millionths(share: Column) -> Column:
     """Shares are summed as whole numbers, so that no choice depends on the order of summing."""
     return F.ceil(share * 1e6)
@@ -73,10 +83,10 @@ def _first_themes(items: DataFrame, themes: int) -> DataFrame:
         "stock_code", F.row_number().over(Window.orderBy(*by_baskets)).alias("theme")
     )
     theme = F.coalesce(F.max("theme"), F.lit(1)).alias("theme")
-    return items.join(seeds, "stock_code", "left").groupBy(*_BASKET).agg(theme)
+    return items.join(F.broadcast(seeds), "stock_code", "left").groupBy("basket").agg(theme)
 
 
-def _better_themes(themed: DataFrame) -> DataFrame:
+def _better_themes(themed: DataFrame, themes: int) -> DataFrame:
     """Move each basket to the theme in which other baskets hold its codes most above chance."""
     counts = materialize(themed.groupBy(F.col("theme").alias("choice"), "stock_code").count())
     chance = F.sum("count") / counts.agg(F.sum("count")).scalar()
@@ -84,15 +94,30 @@ def _better_themes(themed: DataFrame) -> DataFrame:
         counts.withColumn("baskets", F.sum("count").over(Window.partitionBy("stock_code")))
         .transform(first_in_groups, "stock_code", THEMES_PER_CODE, F.desc("count"), "choice")
         .transform(join_groups, counts.groupBy("choice").agg(chance.alias("chance")), ["choice"])
+        .groupBy("stock_code")
+        .agg(F.collect_list(F.struct("choice", "count", "baskets", "chance")).alias("leanings"))
     )
-    others = F.col("count") - (F.col("choice") == F.col("theme")).cast("int")
-    vote = _millionths(others / (F.col("baskets") + SMOOTHING_BASKETS) - F.col("chance"))
+    # A ballot is one number that sorts by its votes and then by the theme that they go to.
+    base = themes + 1
+
+    def ballot(leaning: Column) -> Column:
+        others = leaning["count"] - (leaning["choice"] == F.col("theme")).cast("int")
+        vote = _millionths(others / (leaning["baskets"] + SMOOTHING_BASKETS) - leaning["chance"])
+        return vote * base + leaning["choice"]
+
+    ballots = F.array(*(ballot(F.get("leanings", place)) for place in range(THEMES_PER_CODE)))
+    choice = F.pmod("ballot", F.lit(base))
     return (
         themed.join(leanings, "stock_code")
-        .groupBy(*_BASKET, "choice")
-        .agg(F.sum(vote).alias("votes"))
-        .groupBy(*_BASKET)
-        .agg(F.max_by("choice", F.struct("votes", "choice")).alias("theme"))
+        .select("basket", ballots.alias("ballots"))
+        .repartition("basket")
+        .select("basket", F.explode_outer("ballots").alias("ballot"))
+        .where(F.col("ballot").isNotNull())
+        .groupBy("basket", choice.alias("choice"))
+        .agg(F.sum(F.col("ballot") - choice).alias("votes"))
+        .groupBy("basket")
+        .agg(F.max(F.col("votes") + F.col("choice")).alias("ballot"))
+        .select("basket", choice.cast("int").alias("theme"))
     )
 
 
