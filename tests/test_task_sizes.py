@@ -50,3 +50,11 @@ def test_a_large_table_is_sorted_in_more_tasks_than_there_are_cores(spark, tmp_p
     per_file = publish_lines(lines, str(tmp_path)).groupBy(F.input_file_name()).count()
     sizes = [size for _, size in rows(per_file)]
     assert sum(sizes) == MANY and max(sizes) < 500_000
+
+
+def test_the_funnel_deals_out_many_lines_before_it_compares_them(spark, steps_of):
+    refused = repeated(raw_frame(spark, [raw(quantity=0)]), 9_000)
+    funnel = quality.cleaning_funnel(repeated(raw_frame(spark, [raw()])).union(refused))
+    steps = steps_of(funnel)
+    assert (steps[0], steps.count("Exchange")) == ("Exchange", 2)
+    assert [count for (count,) in rows(funnel, "rows_removed")] == [0, 0, 0, 9_000, 0, 10_000]
