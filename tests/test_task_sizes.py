@@ -58,3 +58,15 @@ def test_the_funnel_deals_out_many_lines_before_it_compares_them(spark, steps_of
     steps = steps_of(funnel)
     assert (steps[0], steps.count("Exchange")) == ("Exchange", 2)
     assert [count for (count,) in rows(funnel, "rows_removed")] == [0, 0, 0, 9_000, 0, 10_000]
+
+
+def test_the_reconciliation_deals_out_many_lines_before_it_compares_them(spark, steps_of):
+    refused = repeated(raw_frame(spark, [raw(quantity=-1)]), 9_000)
+    report = quality.excluded_revenue(repeated(raw_frame(spark, [raw()])).union(refused))
+    steps = steps_of(report)
+    assert (steps[0], steps.count("Exchange")) == ("Exchange", 2)
+    assert sorted(rows(report, "outcome", "line_count", "amount")) == [
+        ("kept", DISTINCT, 2.5 * DISTINCT),
+        ("not_positive", 9_000, -22_500),
+        ("repeated", 10_000, 25_000),
+    ]
