@@ -70,3 +70,10 @@ def test_the_reconciliation_deals_out_many_lines_before_it_compares_them(spark,
         ("not_positive", 9_000, -22_500),
         ("repeated", 10_000, 25_000),
     ]
+
+
+def test_cleaning_deals_out_many_lines_before_it_compares_them(spark, steps_of):
+    respelled = raw_frame(spark, [raw(invoice_no=" 7", description="mug")])
+    clean = cleaning.clean_lines(repeated(raw_frame(spark, [raw()])).union(respelled))
+    assert steps_of(clean) == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert clean.count() == DISTINCT

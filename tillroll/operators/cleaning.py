@@ -6,6 +6,7 @@ half a unit is a positive quantity. Repeats are looked for last, once spellings
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -160,15 +161,17 @@ def accepted_lines(raw: DataFrame, time_format: str | None = None) -> DataFrame:
     )
 
 
-def clean_lines(raw: DataFrame, time_format: str | None = None) -> DataFrame:
+def clean_lines(
+    raw: DataFrame, time_format: str | None = None, together: Sequence[str] = RAW_COLUMNS
+) -> DataFrame:
     """Filter, standardise and deduplicate raw lines, and add their value and calendar.
 
     The seven added columns follow from the other eight, so they can't tell repeats apart. They
-    are computed after the one shuffle instead of being carried through it.
+    are computed after the one shuffle instead of being carried through it. ``together`` names
+    some of the eight, as in ``dedupe_lines``.
     """
     return (
-        accepted_lines(raw, time_format)
-        .transform(dedupe_lines)
+        dedupe_lines(raw, together, partial(accepted_lines, time_format=time_format))
         .transform(add_line_value)
         .transform(add_calendar)
     )
