@@ -154,3 +154,19 @@ def test_a_corpus_without_words_holds_only_end_tokens(spark, tokenizer_file, tex
 def test_a_tokenizer_that_keeps_spaces_is_refused(spark):
     with pytest.raises(ValueError, match="word by word"):
         packing.pack_documents(documents(spark, []), vocabulary_file("byte_bpe_50k.json"), END)
+
+
+def test_a_search_takes_wanted_texts_shard_by_shard_for_many_seeds(spark):
+    words = split_words(pa.array([f"topic{key % 70} own{key}" for key in range(210)]))
+    idf = np.ones(len(words.vocabulary))
+    weighted = retrieval.weighted_bags(words, hash_strings(words.vocabulary), idf, 2)
+    index = spark.createDataFrame(pa.table({"row_id": np.arange(210), **weighted}))
+    pages = retrieval.search(index, np.arange(70), np.full(70, -1), np.arange(210) >= 70, 5)
+    found = [retrieval.row_ids_of(hits).tolist() for hits in pages]
+    assert found == [[seed + 70, seed + 140] for seed in range(70)]
+
+
+def test_the_index_stores_only_terms_that_can_link_two_texts(spark, tokenizer_file):
+    texts = documents(spark, ["cat sea sea", "cat tax", "red", "blue one", "blue one"])
+    index = packing._index(texts, packing._TermEncoder(tokenizer_file), 10)
+    assert [len(row.terms) for row in index.bags.orderBy("row_id").collect()] == [1, 1, 0, 2, 2]
