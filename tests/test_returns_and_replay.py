@@ -16,6 +16,7 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.schema import RAW_COLUMNS
 from tillroll.sources.line_table import read_lines
 from tillroll.sources.stored_table import StoredTable
+from tillroll.workspace import materialize
 
 FORMATS = ("dd/MM/yyyy HH:mm", "M/d/yyyy H:mm")
 
@@ -103,3 +104,16 @@ def test_a_stopped_replay_is_finished_by_the_next(spark, tmp_path, stop_at_commi
         rows(StoredTable(spark, quarantine).read(), "invoice_date", "reason"),
         [(recovered[1], "not_positive"), *((time, "bad_date") for time in hopeless)],
     )
+
+
+def test_sales_are_joined_to_returns_only_once(spark, capsys, monkeypatch, as_on_a_cluster):
+    def explained(frame):
+        frame.explain()
+        return materialize(frame)
+
+    for module in ("operators.cancellations", "plans.ranking"):
+        monkeypatch.setattr(f"tillroll.{module}.materialize", explained)
+    entered = [raw(quantity=3), raw(stock_code=None), raw(invoice_no="C1", quantity=-1)]
+    net = explained(cancellations.settle_returns(raw_frame(spark, entered)).net_sales)
+    assert capsys.readouterr().out.count("Join [customer_id") == 1
+    assert_same_rows(rows(net, "stock_code", "returned_units"), [("10A", 1), (None, 0)])

@@ -71,11 +71,15 @@ def settle_returns(raw: DataFrame) -> Settlement:
     units sold less units returned, a sale keeps what lies under the lowest level from then on, and
     a return goes unsettled as far as it sets a new low below zero.
     """
-    sales, returns = materialize(cleaning.clean_lines(raw)), materialize(returned_lines(raw))
-    returned = returns.select(*_PURCHASE).distinct()
+    returns = materialize(returned_lines(raw))
+    returned = returns.select(*_PURCHASE, F.lit(True).alias("has_returns")).distinct()
+    # Value and calendar follow from the entered columns, and are added when the rows are final.
+    clean = cleaning.clean_lines(raw, together=_PURCHASE).select(*RAW_COLUMNS)
+    sales = materialize(clean.join(returned.hint("shuffle_hash"), _PURCHASE, "left"))
     units = F.col("quantity").cast("bigint")
     moves = (
-        sales.join(returned, _PURCHASE, "left_semi")
+        sales.where("has_returns")
+        .drop("has_returns")
         .withColumns({"is_return": F.lit(False), "change": units})
         .unionByName(
             returns.withColumns({"is_return": F.lit(True), "change": -F.abs(units)}),
@@ -90,12 +94,13 @@ def settle_returns(raw: DataFrame) -> Settlement:
 
     level = F.col("level")
     lost = F.least(level - F.col("lowest_from"), units).cast("int")
-    settled = levels.where(~is_return).select(*LINE_COLUMNS, lost.alias("returned_units"))
-    untouched = sales.join(returned, _PURCHASE, "left_anti").select(*LINE_COLUMNS, F.lit(0))
+    settled = levels.where(~is_return).select(*RAW_COLUMNS, lost.alias("returned_units"))
+    untouched = sales.where(F.isnull("has_returns")).select(*RAW_COLUMNS, F.lit(0))
+    lines = cleaning.add_calendar(cleaning.add_line_value(settled.union(untouched)))
     net_value = line_value(F.col("quantity") - F.col("returned_units"), F.col("unit_price"))
     shortfall = (F.least("lowest_before", F.lit(0)) - level).alias("unsettled_units")
     return Settlement(
-        settled.union(untouched).withColumn("net_value", net_value),
+        lines.select(*LINE_COLUMNS, "returned_units", net_value.alias("net_value")),
         levels.select(*RAW_COLUMNS, shortfall).where(F.col("unsettled_units") > 0),
     )
 
