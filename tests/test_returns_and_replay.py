@@ -117,3 +117,21 @@ def test_sales_are_joined_to_returns_only_once(spark, capsys, monkeypatch, as_on
     net = explained(cancellations.settle_returns(raw_frame(spark, entered)).net_sales)
     assert capsys.readouterr().out.count("Join [customer_id") == 1
     assert_same_rows(rows(net, "stock_code", "returned_units"), [("10A", 1), (None, 0)])
+
+
+def test_a_replay_thins_the_table_before_any_shuffle(
+    spark, tmp_path, capsys, monkeypatch, as_on_a_cluster
+):
+    def explained(frame):
+        frame.explain()
+        return materialize(frame)
+
+    monkeypatch.setattr("tillroll.jobs.incremental.materialize", explained)
+    stored = [raw(), raw(invoice_no=None), raw(invoice_no="200")]
+    late = [row | {"invoice_date": "03/01/2011 10:00"} for row in (*stored[:2], raw(quantity=5))]
+    entered = raw_frame(spark, stored + late)
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    publish_lines(clean_lines(entered), table)
+    quarantine_rejected_lines(entered, quarantine)
+    assert rows(replay_quarantine(spark, table, quarantine, FORMATS)) == [(3, 1, 0)]
+    assert "BroadcastHashJoin [xxhash64(" in capsys.readouterr().out

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.jobs.load import publish_lines
 from tillroll.operators import cancellations, cleaning, quality
 from tillroll.schema import RAW_COLUMNS
 from tillroll.sources.csv_lines import write_csv
@@ -66,6 +67,17 @@ def export_clean_lines(
     return CleanOutput(csv_folder, saved)
 
 
+def publish_clean_lines(raw: DataFrame, table_path: str) -> DataFrame:
+    """Make the clean lines the whole analysis table, and return them as stored.
+
+    The table's writer reads its input three times, so the entered columns are written down first.
+    Lines of one time stay together there, which makes them compress as well as they did in ``raw``.
+    """
+    clean = cleaning.clean_lines(raw, together=["invoice_date"])
+    entered = materialize(clean.select(*RAW_COLUMNS))
+    return publish_lines(cleaning.add_calendar(cleaning.add_line_value(entered)), table_path)
+
+
 def quarantine_rejected_lines(raw: DataFrame, path: str) -> DataFrame:
     """Store the lines that cleaning refuses, with their reasons, in place of earlier ones."""
     quarantine = StoredTable(raw.sparkSession, path)

@@ -22,6 +22,8 @@ UNNUMBERED = "_unnumbered"
 
 # A delivery that touches more days than this is compared with the whole table.
 MAX_FILTER_DAYS = 1_000
+# Up to so many lines, the hashes of a delivery go to every task that scans the table.
+MAX_FILTER_LINES = 1_000_000
 
 _MONTH = list(PARTITION_COLUMNS)
 _COVERED_VERSION = "line_table_version"
@@ -37,6 +39,7 @@ def append_new_lines(delivery: DataFrame, table_path: str) -> DataFrame:
     lines = materialize(cleaning.clean_lines(delivery))
     if table.exists:
         nearby = table.lines(SALE_DATE).where(_on_the_days_of(lines)).select(*RAW_COLUMNS)
+        nearby = _possible_matches(nearby, lines)
         # In this direction a small delivery is broadcast, and the table is never shuffled.
         known = join_groups(nearby, lines.select(*RAW_COLUMNS), RAW_COLUMNS, "left_semi").distinct()
         lines = materialize(join_groups(lines, known, RAW_COLUMNS, "left_anti"))
@@ -44,6 +47,19 @@ def append_new_lines(delivery: DataFrame, table_path: str) -> DataFrame:
     return table.last_batch().select(*LINE_COLUMNS)
 
 
+def _possible_matches(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pass over the stored lines whose invoice, code and customer none of ``lines`` has.
+
+    Hashes can still be broadcast when whole lines can't, which spares the table a shuffle.
+    """
+    if lines.count() > MAX_FILTER_LINES:
+        return stored
+    fields = stored.select("invoice_no", "stock_code", "customer_id").schema
+    digest = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+    wanted = F.broadcast(lines.select(digest.alias("digest")))
+    return stored.join(wanted, digest == F.col("digest"), "left_semi")
+
+
 def _on_the_days_of(lines: DataFrame) -> Column:
     """A filter for the stored lines of the days on which ``lines`` were sold."""
     day = F.col("invoice_date").cast("date").cast("string")
