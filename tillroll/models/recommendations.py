@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.joins import join_groups
 from tillroll.plans.ranking import first_in_groups, first_rows, with_running_totals
+from tillroll.plans.sizing import tasks_for
 from tillroll.workspace import materialize
 
 REFINEMENTS = 3
@@ -106,11 +107,12 @@ def _better_themes(themed: DataFrame, themes: int) -> DataFrame:
         return vote * base + leaning["choice"]
 
     ballots = F.array(*(ballot(F.get("leanings", place)) for place in range(THEMES_PER_CODE)))
+    n_ballots = THEMES_PER_CODE * (counts.agg(F.sum("count")).first()[0] or 0)
     choice = F.pmod("ballot", F.lit(base))
     return (
         themed.join(leanings, "stock_code")
         .select("basket", ballots.alias("ballots"))
-        .repartition("basket")
+        .repartition(tasks_for(themed.sparkSession, n_ballots), "basket")
         .select("basket", F.explode_outer("ballots").alias("ballot"))
         .where(F.col("ballot").isNotNull())
         .groupBy("basket", choice.alias("choice"))
