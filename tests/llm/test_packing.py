@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,9 +9,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows
-from tillroll.llm import packing, retrieval
+from tillroll.llm import frames, packing, retrieval
 from tillroll.llm.queries import vocabulary_file
-from tillroll.llm.words import hash_strings, split_words
+from tillroll.llm.words import hash_strings, number_words, split_words
 
 END, PAD = 2, 7
 
@@ -170,3 +171,40 @@ def test_the_index_stores_only_terms_that_can_link_two_texts(spark, tokenizer_fi
     texts = documents(spark, ["cat sea sea", "cat tax", "red", "blue one", "blue one"])
     index = packing._index(texts, packing._TermEncoder(tokenizer_file), 10)
     assert [len(row.terms) for row in index.bags.orderBy("row_id").collect()] == [1, 1, 0, 2, 2]
+
+
+def test_long_seeds_are_scored_in_little_memory():
+    terms = [np.arange(key % 50, 5000, 50) for key in range(2000)]
+    weights = [np.full(100, 1 + key, np.float32) for key in range(2000)]
+    bags = pa.record_batch({"row_id": np.arange(2000), "terms": terms, "weights": weights})
+    seeds = number_words(pa.array(np.tile(np.arange(5000), 64)), 5000 * np.arange(65))
+    tracemalloc.start()
+    try:
+        best = retrieval._best_hits([bags], retrieval._Request(seeds, np.full(64, -1)), 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert retrieval.row_ids_of(best).tolist() == [[1999, 1998, 1997]] * 64
+    assert peak < 50 * 2**20
+
+
+def test_equal_scores_go_by_input_order_whichever_shard_comes_first():
+    shards = [
+        pa.record_batch({"row_id": row_ids, "terms": [[7]] * 3, "weights": [[1.0]] * 3})
+        for row_ids in ([6, 7, 8], [0, 1, 2], [3, 4, 5])
+    ]
+    request = retrieval._Request(number_words(pa.array([7]), np.arange(2)), np.array([-1]))
+    assert retrieval.row_ids_of(retrieval._best_hits(shards, request, 2)).tolist() == [[0, 1]]
+
+
+def test_tasks_receive_long_rows_in_batches_of_bounded_size(spark):
+    rows = spark.range(0, 1000, 1, 1).selectExpr("sequence(id, id + 99) AS terms")
+
+    def count(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    with frames.arrow_batches_of(spark, 8000):
+        sizes = [row.n for row in rows.mapInArrow(count, "n long").collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) <= 11
+    assert [row.n for row in rows.mapInArrow(count, "n long").collect()] == [1000]
