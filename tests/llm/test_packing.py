@@ -208,3 +208,48 @@ def test_tasks_receive_long_rows_in_batches_of_bounded_size(spark):
     assert sum(sizes) == 1000
     assert max(sizes) <= 11
     assert [row.n for row in rows.mapInArrow(count, "n long").collect()] == [1000]
+
+
+def test_seeds_pass_through_the_application_in_bounded_parts(spark, tokenizer_file, monkeypatch):
+    texts = [" ".join(f"{word}{key % 5}" for word in "abcdefgh") for key in range(40)]
+    corpus, sent, broadcast = documents(spark, texts), [], spark.sparkContext.broadcast
+
+    def note_terms(value):
+        if isinstance(value, retrieval._Request):
+            sent.append(len(value.queries.codes))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", note_terms)
+    monkeypatch.setattr(packing, "OPEN_ONE_IN", 2)
+    at_once = packing.pack_documents(corpus, tokenizer_file, END, 50).collect()
+    assert max(sent) > 24
+    sent.clear()
+    monkeypatch.setattr(retrieval, "TERMS_PER_SEARCH", 24, raising=False)
+    in_parts = packing.pack_documents(corpus, tokenizer_file, END, 50).collect()
+    assert max(sent) == 24
+    assert sorted(in_parts) == sorted(at_once)
+
+
+def test_only_wanted_texts_are_handed_to_the_search(spark):
+    bags = spark.range(200).selectExpr("id AS row_id", "array(id) AS terms", "array(1F) AS weights")
+    wanted = [0, 31, 32, 63, 64, 127, 199]
+    found = retrieval._wanted(bags, np.isin(np.arange(200), wanted))
+    assert sorted(row.row_id for row in found.collect()) == wanted
+
+
+def test_a_search_shares_the_texts_evenly_among_the_cores(spark, tmp_path, configure, monkeypatch):
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    terms = "transform(sequence(1, 100), n -> xxhash64(id, n)) AS terms"
+    bags = spark.range(0, 100 * n_files, 1, n_files)
+    bags = bags.selectExpr("id AS row_id", terms, "array_repeat(1F, 100) AS weights")
+    bags.write.parquet(str(tmp_path / "bags"))
+    file_bytes = max(file.stat().st_size for file in tmp_path.glob("bags/*.parquet"))
+    configure({"spark.sql.files.maxPartitionBytes": str(file_bytes * 2 // 3)})
+
+    def count_texts(batches, request, page):
+        return np.array([[sum(map(len, batches))]])
+
+    monkeypatch.setattr(retrieval, "_best_hits", count_texts)
+    stored, is_wanted = spark.read.parquet(str(tmp_path / "bags")), np.ones(100 * n_files, bool)
+    (per_task,) = retrieval.search(stored, np.array([0]), np.array([-1]), is_wanted, 1000)
+    assert per_task.tolist() == [200] * (n_files // 2)
