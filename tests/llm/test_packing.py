@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -253,3 +254,73 @@ def test_a_search_shares_the_texts_evenly_among_the_cores(spark, tmp_path, confi
     stored, is_wanted = spark.read.parquet(str(tmp_path / "bags")), np.ones(100 * n_files, bool)
     (per_task,) = retrieval.search(stored, np.array([0]), np.array([-1]), is_wanted, 1000)
     assert per_task.tolist() == [200] * (n_files // 2)
+
+
+@pytest.mark.parametrize("page", [1, 40, 2000])
+def test_pages_equal_brute_force_for_common_and_rare_terms_and_ties(page):
+    draw = np.random.default_rng(0)
+    holds = draw.random((1500, 900)) < draw.random((1500, 1)) * 80 / np.arange(1, 901)
+    holds[::50] = False
+    weights = (holds * draw.integers(1, 4, holds.shape)).astype(np.float32)
+    row_ids = draw.permutation(1500)
+    bags = pa.record_batch(
+        {
+            "row_id": row_ids,
+            "terms": [np.flatnonzero(row) for row in holds],
+            "weights": [row[row > 0] for row in weights],
+        }
+    )
+    asks = holds[:600] & (np.arange(900) % 7 > 0)
+    seeds = number_words(pa.array(asks.nonzero()[1]), np.append(0, asks.sum(axis=1).cumsum()))
+    batches = [bags[:1], bags[1:1], bags[1:1100], bags[1100:]]
+
+    first = retrieval._best_hits(batches, retrieval._Request(seeds, np.full(600, -1)), page)
+    second = retrieval._best_hits(batches, retrieval._Request(seeds, first[:, -1]), page)
+    for scores, hits in zip(asks @ weights.T, np.hstack([first, second])):
+        expected = row_ids[np.lexsort((row_ids, -scores))][: np.count_nonzero(scores)]
+        found = retrieval.row_ids_of(hits[hits < retrieval._NO_HIT])
+        assert found.tolist() == expected[: 2 * page].tolist()
+
+
+def test_a_batch_of_texts_is_scored_without_an_index_of_its_own():
+    terms, weights = [np.arange(500)] * 2000, [np.ones(500, np.float32)] * 2000
+    bags = pa.record_batch({"row_id": np.arange(2000), "terms": terms, "weights": weights})
+    seeds = number_words(pa.array(np.arange(500)), np.array([0, 500]))
+    tracemalloc.start()
+    try:
+        best = retrieval._best_hits([bags], retrieval._Request(seeds, np.array([-1])), 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert retrieval.row_ids_of(best).tolist() == [[0, 1]]
+    assert peak < bags.nbytes / 2
+
+
+def test_a_page_that_is_asked_for_twice_is_searched_once(spark, monkeypatch):
+    bags = spark.range(6).selectExpr("id AS row_id", "array(id % 2) terms", "array(1F) weights")
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def note_seeds(value):
+        if isinstance(value, retrieval._Request):
+            sent.append(len(value.after))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", note_seeds)
+    ((seen,),) = retrieval.search(bags, np.array([1]), np.array([-1]), np.ones(6, bool), 1)
+    seeds, after = np.array([1, 1, 0, 1]), np.array([seen, -1, -1, -1])
+    pages = retrieval.search(bags, seeds, after, np.ones(6, bool), 2)
+    found = [retrieval.row_ids_of(hits).tolist() for hits in pages]
+    assert found == [[3, 5], [1, 3], [0, 2], [1, 3]]
+    assert sent == [1, 3]
+
+
+def test_a_large_vocabulary_is_stored_in_few_bytes_per_term(spark, tokenizer_file):
+    rows = spark.range(0, 1000, 1, 1).selectExpr(
+        "id AS doc_id", "array_join(sequence(id div 5 * 1000, id div 5 * 1000 + 999), ' ') AS text"
+    )
+    index = packing._index(rows, packing._TermEncoder(tokenizer_file), packing.BLOCK_BYTES)
+    files = [pq.read_metadata(file) for file in index.bags.inputFiles()]
+    groups = [file.row_group(group) for file in files for group in range(file.num_row_groups)]
+    chunks = [group.column(index.bags.columns.index("terms")) for group in groups]
+    assert sum(chunk.num_values for chunk in chunks) == 1_000_000
+    assert sum(chunk.total_uncompressed_size for chunk in chunks) < 4_000_000
