@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import tracemalloc
 from collections import Counter, defaultdict
@@ -10,9 +11,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows
-from tillroll.llm import frames, packing, retrieval
+from tillroll.llm import blocks, frames, packing, retrieval
 from tillroll.llm.queries import vocabulary_file
 from tillroll.llm.words import hash_strings, number_words, split_words
+from tillroll.sources import folders
 
 END, PAD = 2, 7
 
@@ -324,3 +326,69 @@ def test_a_large_vocabulary_is_stored_in_few_bytes_per_term(spark, tokenizer_fil
     chunks = [group.column(index.bags.columns.index("terms")) for group in groups]
     assert sum(chunk.num_values for chunk in chunks) == 1_000_000
     assert sum(chunk.total_uncompressed_size for chunk in chunks) < 4_000_000
+
+
+def test_the_corpus_is_read_once_for_seeds_that_are_sent_in_parts(spark, monkeypatch):
+    terms = [[key % 7, 10 + key % 5, 20 + key // 3] if key < 18 else [] for key in range(20)]
+    rows = [(key, own, [1.0 + key] * len(own)) for key, own in enumerate(terms)]
+    bags = spark.createDataFrame(rows, "row_id long, terms array<long>, weights array<float>")
+    readings, wanted = [], retrieval._wanted
+
+    def note_reading(*arguments):
+        readings.append(wanted(*arguments))
+        return readings[-1]
+
+    monkeypatch.setattr(retrieval, "_wanted", note_reading)
+    monkeypatch.setattr(retrieval, "TERMS_PER_SEARCH", 18)
+    n_terms, seeds = np.array([*map(len, terms)]), np.arange(20)[::-1]
+    pages = retrieval.search_in_parts(bags, n_terms, seeds, np.full(20, -1), np.ones(20, bool), 20)
+    for seed, hits in zip(seeds, pages, strict=True):
+        scores = np.array([len({*terms[seed]} & {*own}) for own in terms]) * np.arange(1, 21)
+        expected = np.argsort(-scores, kind="stable")[: np.count_nonzero(scores)]
+        assert retrieval.row_ids_of(hits).tolist() == expected.tolist()
+    assert sum(reading.count() for reading in readings) == 20
+
+
+def test_seeds_are_sent_in_few_bytes_per_term(spark, monkeypatch):
+    terms = "shuffle(sequence(id % 5, 4999, 5)) AS terms"
+    bags = spark.range(200).selectExpr("id AS row_id", terms, "array_repeat(1F, 1000) AS weights")
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def note_bytes(value):
+        if isinstance(value, retrieval._Request):
+            sent.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", note_bytes)
+    pages = retrieval.search(bags, np.arange(200), np.full(200, -1), np.ones(200, bool), 2)
+    found = [retrieval.row_ids_of(hits).tolist() for hits in pages]
+    assert found == [[seed % 5, seed % 5 + 5] for seed in range(200)]
+    assert 0 < sum(sent) < 2 * 200_000
+
+
+def test_only_the_search_index_is_removed_once_it_has_served(spark, tokenizer_file, monkeypatch):
+    corpus = frames.settle(documents(spark, ["cat sea", "cat tax", "sea tax"]))
+    index_files, plan = [], packing._plan
+
+    def note_files(index, window):
+        index_files.extend(index.bags.inputFiles())
+        return plan(index, window)
+
+    monkeypatch.setattr(packing, "_plan", note_files)
+    pieces = packing.pack_documents(corpus, tokenizer_file, END)
+    assert index_files
+    assert not any(folders.exists(spark, file) for file in index_files)
+    assert pieces.count() == len(pieces.collect()) == corpus.count() == 3
+
+
+def test_token_ids_are_shuffled_to_their_blocks_only_once(spark, tokenizer_file, monkeypatch):
+    shuffled, map_answered = [], packing.map_answered
+
+    def note_arrays(word_blocks, answers, *arguments, **options):
+        shuffled.extend(blocks.expand(array) for frame in answers for array in frame.first().arrays)
+        return map_answered(word_blocks, answers, *arguments, **options)
+
+    monkeypatch.setattr(packing, "map_answered", note_arrays)
+    pieces = packing.pack_documents(documents(spark, ["cat sea", "cat tax"]), tokenizer_file, END)
+    assert [piece.length for piece in pieces.collect()] == [3, 3]
+    assert sum(isinstance(array, pa.Array) for array in shuffled) == 1
